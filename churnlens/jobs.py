@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import features
+from churnlens.plans import features, operations, reports
 from churnlens.sources import output_dir, publish_and_read, read_table, read_tables
 
 
@@ -71,3 +71,141 @@ def churn_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_table(spark, data_dir)
+
+
+# --- base-table reports ---------------------------------------------------------------
+
+
+def _base_and_complaints(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS):
+    t = _raw(spark, data_dir)
+    base = features.churn_base_table(
+        t["subscribers"], t["meal_plans"], t["subscriptions"], t["deliveries"], t["complaints"], params
+    )
+    return t, base
+
+
+def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, base = _base_and_complaints(spark, data_dir)
+    return reports.churn_rate_by_region(base, t["subscribers"])
+
+
+def churn_rate_by_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_rate_by_plan_type(build_base_table(spark, data_dir))
+
+
+def churn_rate_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_rate_by_start_cohort(build_base_table(spark, data_dir))
+
+
+def churn_label_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_label_at_cutoffs(build_base_table(spark, data_dir))
+
+
+def complaint_recency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, base = _base_and_complaints(spark, data_dir)
+    return reports.complaint_recency_buckets(base, features.complaint_features(t["complaints"]))
+
+
+def complaints_before_coverage_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, base = _base_and_complaints(spark, data_dir)
+    return reports.complaints_before_coverage_end(base, t["complaints"])
+
+
+def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_spenders(build_base_table(spark, data_dir))
+
+
+def base_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.base_table_preview(build_base_table(spark, data_dir))
+
+
+def top_complainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_complainers(features.complaint_features(read_table(spark, data_dir, "complaints")))
+
+
+def heuristic_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.heuristic_ranking_quality(build_base_table(spark, data_dir))
+
+
+def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feature_means_by_label(build_model_table(spark, data_dir))
+
+
+def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.feature_label_correlation(build_model_table(spark, data_dir))
+
+
+def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_column_quartiles(build_model_table(spark, data_dir))
+
+
+def approx_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, base = _base_and_complaints(spark, data_dir)
+    return reports.approx_spend_quartiles(base, t["subscribers"])
+
+
+# --- operational reports --------------------------------------------------------------
+
+
+def delivery_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delivery_health_by_month(read_table(spark, data_dir, "deliveries"))
+
+
+def abnormal_delivery_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.abnormal_delivery_leaders(delivery_features(spark, data_dir))
+
+
+def fulfilment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.fulfilment_ratio(read_table(spark, data_dir, "subscriptions"), delivery_features(spark, data_dir))
+
+
+def delivery_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delivery_count_distribution(read_table(spark, data_dir, "deliveries"))
+
+
+def complaint_reason_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.complaint_reason_by_product(read_table(spark, data_dir, "complaints"))
+
+
+def complaint_resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.complaint_resolution_matrix(read_table(spark, data_dir, "complaints"))
+
+
+def region_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.region_plan_mix(subscription_facts(spark, data_dir), read_table(spark, data_dir, "subscribers"))
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.monthly_revenue(subscription_facts(spark, data_dir))
+
+
+def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    plans = features.meal_plan_dimension(read_table(spark, data_dir, "meal_plans"))
+    return operations.revenue_by_plan(plans, subscription_facts(spark, data_dir))
+
+
+def renewal_rate_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.renewal_rate_by_duration(subscription_facts(spark, data_dir))
+
+
+def discount_usage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = subscription_facts(spark, data_dir)
+    return operations.discount_usage_by_region(facts, read_table(spark, data_dir, "subscribers"))
+
+
+def unpaid_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.unpaid_exposure(read_table(spark, data_dir, "subscriptions"))
+
+
+def approx_distinct_complainers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.approx_distinct_complainers_by_month(read_table(spark, data_dir, "complaints"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.late_arrival_report(
+        read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "complaints")
+    )
+
+
+def epoch_seconds_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.epoch_seconds_dates(read_table(spark, data_dir, "subscriptions"))

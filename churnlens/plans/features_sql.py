@@ -14,7 +14,7 @@ _YEARS = config.DEFAULT_YEARS
 _REGIONS = config.DEFAULT_REGIONS
 
 
-def _money(c: str) -> str:
+def money_sql(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') "
         f"THEN CAST(trim({c}) AS DECIMAL(18,2)) END"
@@ -56,7 +56,7 @@ FROM (SELECT DISTINCT * FROM meal_plans) p
 WHERE NOT (formula_id IS NULL AND formula_type IS NULL AND duration_months IS NULL)
 """
 
-_FACTS_CTES = f"""
+FACTS_CTES = f"""
 plan_dim AS ({MEAL_PLAN_DIMENSION_SQL}),
 delivery_counts AS ({DELIVERY_FEATURES_SQL}),
 subs AS (
@@ -81,14 +81,14 @@ facts AS (
          CAST(CASE WHEN s.payment_status = 'Paid' THEN 1 ELSE 0 END AS INTEGER) AS paid,
          CAST(CASE WHEN s.payment_status = 'Not Paid' THEN 1 ELSE 0 END AS INTEGER) AS not_paid,
          s.meals_regular, s.meals_exceptional,
-         {", ".join(f"{_money('s.' + c)} AS {c}" for c in config.FACT_MONEY_COLUMNS)},
+         {", ".join(f"{money_sql('s.' + c)} AS {c}" for c in config.FACT_MONEY_COLUMNS)},
          {", ".join(f"CAST(coalesce(d.{c}, 0) AS BIGINT) AS {c}" for c in _DELIVERY_COLS)}
   FROM parsed s
   LEFT JOIN (SELECT * FROM plan_dim WHERE formula_id IS NOT NULL) p ON s.formula_id = p.formula_id
   LEFT JOIN delivery_counts d ON s.subscription_id = d.subscription_id
 )"""
 
-SUBSCRIPTION_FACTS_SQL = f"WITH {_FACTS_CTES}\nSELECT * FROM facts"
+SUBSCRIPTION_FACTS_SQL = f"WITH {FACTS_CTES}\nSELECT * FROM facts"
 
 
 def _avg(c: str) -> str:
@@ -139,7 +139,7 @@ _ROLLUP_SELECT = ",\n".join(
 
 _ROLLUP_CTE = f"rollup AS (SELECT {_ROLLUP_SELECT} FROM facts WHERE customer_id IS NOT NULL GROUP BY customer_id)"
 
-SUBSCRIPTION_ROLLUP_SQL = f"WITH {_FACTS_CTES},\n{_ROLLUP_CTE}\nSELECT * FROM rollup"
+SUBSCRIPTION_ROLLUP_SQL = f"WITH {FACTS_CTES},\n{_ROLLUP_CTE}\nSELECT * FROM rollup"
 
 _FAMILIES = [
     ("product", "product_name", "product_id", config.PRODUCT_NAMES),
@@ -161,7 +161,7 @@ CLEAN_COMPLAINTS_CTE = (
     + "))"
 )
 
-_COMPLAINT_CTE = (
+COMPLAINT_BLOCK_CTE = (
     "complaint_block AS (SELECT customer_id, CAST(count(complaint_id) AS BIGINT) AS n_complaints, "
     "CAST(min(DATE '2019-07-01' - complaint_date) AS INTEGER) AS complaint_recency_days, "
     + ", ".join(
@@ -172,7 +172,7 @@ _COMPLAINT_CTE = (
     + " FROM clean_complaints WHERE customer_id IS NOT NULL GROUP BY customer_id)"
 )
 
-COMPLAINT_FEATURES_SQL = f"WITH {CLEAN_COMPLAINTS_CTE},\n{_COMPLAINT_CTE}\nSELECT * FROM complaint_block"
+COMPLAINT_FEATURES_SQL = f"WITH {CLEAN_COMPLAINTS_CTE},\n{COMPLAINT_BLOCK_CTE}\nSELECT * FROM complaint_block"
 
 _ROLLUP_NUMERIC = [
     c.split(" AS ")[-1].strip()
@@ -200,10 +200,10 @@ _BASE_SELECT = ",\n".join(
     + ["CAST(CASE WHEN coverage_end > DATE '2019-01-01' THEN 0 ELSE 1 END AS INTEGER) AS churn"]
 )
 
-BASE_TABLE_CTES = f"""{_FACTS_CTES},
+BASE_TABLE_CTES = f"""{FACTS_CTES},
 {_ROLLUP_CTE},
 {CLEAN_COMPLAINTS_CTE},
-{_COMPLAINT_CTE},
+{COMPLAINT_BLOCK_CTE},
 region_block AS ({SUBSCRIBER_FEATURES_SQL} WHERE customer_id IS NOT NULL),
 base AS (
   SELECT {_BASE_SELECT}
