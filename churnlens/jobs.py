@@ -10,11 +10,22 @@ committed version and return the stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import features, operations, reports
-from churnlens.sources import output_dir, publish_and_read, read_table, read_tables
+from churnlens.plans import features, operations, quality, reports
+from churnlens.sources import (
+    TABLE_NAMES,
+    output_dir,
+    publish_and_read,
+    publish_table,
+    read_table,
+    read_tables,
+    reliable_checkpoint,
+)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -209,3 +220,57 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_seconds_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.epoch_seconds_dates(read_table(spark, data_dir, "subscriptions"))
+
+
+# --- data quality ---------------------------------------------------------------------
+
+
+def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cleaning_row_counts(_raw(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_counts(_raw(spark, data_dir))
+
+
+def column_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_describe(_raw(spark, data_dir))
+
+
+def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_quartiles(read_table(spark, data_dir, "subscriptions"))
+
+
+def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_value_counts(_raw(spark, data_dir))
+
+
+def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.grain_check(_raw(spark, data_dir))
+
+
+def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_report(_raw(spark, data_dir))
+
+
+def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_reference_report(_raw(spark, data_dir))
+
+
+def raw_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the five sources; publish quarantined and accepted rows; return counts.
+
+    Each source's validated rows are checkpointed once, then written twice
+    (quarantine with reason and copy count, accepted rows as the clean table)
+    and counted, so the checks run once per source.
+    """
+    tables = _raw(spark, data_dir)
+    root = output_dir(spark, "validation")
+    counts = []
+    for name in TABLE_NAMES:
+        validated = reliable_checkpoint(quality.validate_source(name, tables))
+        cols = tables[name].columns
+        publish_table(validated.where(F.col("reason") != "ok"), f"{root}/quarantine/{name}")
+        publish_table(validated.where(F.col("reason") == "ok").select(*cols), f"{root}/clean/{name}")
+        counts.append(quality.validation_counts(name, validated))
+    return reduce(lambda a, b: a.unionByName(b), counts)
