@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import features, operations, quality, reports
+from churnlens.plans import features, modeling, operations, quality, reports
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -25,6 +25,7 @@ from churnlens.sources import (
     read_table,
     read_tables,
     reliable_checkpoint,
+    save_model,
 )
 
 
@@ -274,3 +275,86 @@ def raw_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_table(validated.where(F.col("reason") == "ok").select(*cols), f"{root}/clean/{name}")
         counts.append(quality.validation_counts(name, validated))
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+# --- models and risk lists ------------------------------------------------------------
+
+
+def _fitting_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table written once to the shared folder and cached for repeated fits."""
+    return modeling.materialize(build_model_table(spark, data_dir))
+
+
+def _half(model: DataFrame, half: str) -> DataFrame:
+    return modeling.with_half(model).where(F.col("half") == half).drop("half")
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.train_test_split(build_model_table(spark, data_dir))
+
+
+def feature_vectors_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.feature_vectors_long(build_model_table(spark, data_dir))
+
+
+def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the logistic regression on the training half; save the refitted best model."""
+    tuned = modeling.logistic_regression_cv(_half(_fitting_table(spark, data_dir), "train"))
+    save_model(tuned.model, output_dir(spark, "models", "logistic_regression"))
+    return tuned.results
+
+
+def gbt_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    tuned = modeling.gbt_classifier_cv(_half(_fitting_table(spark, data_dir), "train"))
+    save_model(tuned.model, output_dir(spark, "models", "gradient_boosted_trees"))
+    return tuned.results
+
+
+def random_forest_regressor_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    tuned = modeling.random_forest_regressor_cv(_half(_fitting_table(spark, data_dir), "train"))
+    save_model(tuned.model, output_dir(spark, "models", "random_forest_regressor"))
+    return tuned.results
+
+
+def cross_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.cross_fit_scores(_fitting_table(spark, data_dir))
+
+
+def build_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fitted scores ranked and joined to the base table (not written)."""
+    base = build_base_table(spark, data_dir)
+    fitting = modeling.materialize(features.model_table(base))
+    scores = reliable_checkpoint(modeling.cross_fit_scores(fitting))
+    return modeling.churn_risk_report(scores, base)
+
+
+def churn_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the scored report and the three nested top lists; return the stored report."""
+    root = output_dir(spark, "risk")
+    report = publish_and_read(build_risk_report(spark, data_dir), f"{root}/report")
+    for p in modeling.RISK_PERCENTS:
+        publish_table(report.where(F.col(f"in_top_{p}")), f"{root}/top_{p}")
+    return report
+
+
+def risk_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.risk_lift_table(reliable_checkpoint(build_risk_report(spark, data_dir)))
+
+
+def risk_deciles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reliable_checkpoint(build_risk_report(spark, data_dir))
+    return modeling.risk_deciles_by_region(report, read_table(spark, data_dir, "subscribers"))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out areas of the three tuned models; each refitted model is saved."""
+    result, models = modeling.model_comparison(_fitting_table(spark, data_dir))
+    for name, model in models.items():
+        save_model(model, output_dir(spark, "models", "comparison", name))
+    return result
+
+
+def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    train = _half(build_model_table(spark, data_dir), "train")
+    long = modeling.feature_vectors_long(train).join(train.select("customer_id", "label"), "customer_id")
+    return modeling.chi_square_feature_ranking(long.select("feature", "value", "label"))
