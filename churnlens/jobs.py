@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import features, modeling, operations, quality, reports
+from churnlens.plans import coverage, features, modeling, operations, quality, reports
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -358,3 +358,23 @@ def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _half(build_model_table(spark, data_dir), "train")
     long = modeling.feature_vectors_long(train).join(train.select("customer_id", "label"), "customer_id")
     return modeling.chi_square_feature_ranking(long.select("feature", "value", "label"))
+
+
+# --- coverage over time ---------------------------------------------------------------
+
+
+def monthly_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.monthly_active_subscribers(subscription_facts(spark, data_dir))
+
+
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.cohort_retention_curve(subscription_facts(spark, data_dir))
+
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.subscription_spells(subscription_facts(spark, data_dir))
+
+
+def coverage_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    spells = reliable_checkpoint(coverage.subscription_spells(subscription_facts(spark, data_dir)))
+    return coverage.coverage_gap_stats(spells)

@@ -98,7 +98,9 @@ def running_totals(
     local = reliable_checkpoint(local)
 
     # One row per physical partition: its totals become the next partitions' offsets.
-    totals = local.groupBy(_PART).agg(*[F.max(f"_lcum_{v}").alias(f"_tot_{v}") for v in values_all])
+    totals = local.groupBy(_PART).agg(
+        *[F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_tot_{v}") for v in values_all]
+    )
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PART, *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values_all]

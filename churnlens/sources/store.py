@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="churnlens-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
     return folder
 
 
