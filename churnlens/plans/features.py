@@ -222,17 +222,13 @@ def clean_complaints(complaints: DataFrame) -> DataFrame:
     return clean_rows(complaints)
 
 
-def complaint_features(
-    complaints: DataFrame,
-    as_of: dt.date = DEFAULT_PARAMS.as_of,
-    params: ChurnParams = DEFAULT_PARAMS,
-) -> DataFrame:
-    """Per complaining customer: total, recency and counts per category.
+def complaint_feature_aggregates(as_of: dt.date = DEFAULT_PARAMS.as_of, params: ChurnParams = DEFAULT_PARAMS) -> list:
+    """The per-customer complaint aggregates: total, recency and one count per category.
 
     Category counts compare the description text exactly; ``NA`` is a category.
-    Each family counts its code column (non-NULL codes only), like the count
-    pivots of the original analysis, but computed as conditional aggregates of
-    one grouping so that the column set is fixed and no extra job runs.
+    Each family counts its code column (non-NULL codes only), like a count
+    pivot, but as conditional aggregates of one grouping, so the column set is
+    fixed and no value-discovery job runs. Batch and streaming jobs share them.
     """
     families = [
         ("product", "product_name", "product_id", params.products),
@@ -244,15 +240,24 @@ def complaint_features(
     for prefix, desc, code, values in families:
         for value, name in category_columns(prefix, values):
             counts.append(F.count(F.when(F.col(desc) == F.lit(value), F.col(code))).alias(name))
+    return [
+        F.count("complaint_id").alias("n_complaints"),
+        F.min(days_between(F.lit(as_of), "complaint_date")).alias("complaint_recency_days"),
+        *counts,
+    ]
+
+
+def complaint_features(
+    complaints: DataFrame,
+    as_of: dt.date = DEFAULT_PARAMS.as_of,
+    params: ChurnParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Per complaining customer: total, recency and counts per category, after cleaning."""
     return (
         clean_complaints(complaints)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(
-            F.count("complaint_id").alias("n_complaints"),
-            F.min(days_between(F.lit(as_of), "complaint_date")).alias("complaint_recency_days"),
-            *counts,
-        )
+        .agg(*complaint_feature_aggregates(as_of, params))
     )
 
 
