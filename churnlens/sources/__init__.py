@@ -1,6 +1,6 @@
 """Sources and sinks: raw table readers, CSV exports and the versioned store."""
 
-from churnlens.sources.csv import read_csv_export, write_csv_export
+from churnlens.sources.csv import read_csv_export
 from churnlens.sources.raw import KEY_COLUMNS, SCHEMAS, TABLE_NAMES, read_table, read_tables
 from churnlens.sources.store import (
     output_dir,
@@ -26,5 +26,4 @@ __all__ = [
     "reliable_checkpoint",
     "save_model",
     "shared_dir",
-    "write_csv_export",
 ]

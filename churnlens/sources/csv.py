@@ -1,11 +1,12 @@
-"""CSV exports: writing and reading them with a declared schema.
+"""Reading CSV exports with a declared schema.
 
 The raw exports of the business are CSV files with a header line. Reading them
 with the table's declared schema avoids the extra pass of type inference and
-keeps money and date text exactly as exported (``NA`` stays text; an empty,
-unquoted field is NULL). Quoted fields may hold commas, doubled quotes and line
-breaks, so the reader runs in multi-line mode with ``"`` as both quote and
-escape character.
+keeps money and date text exactly as exported: ``NA`` stays text, an
+unquoted empty field is NULL and a quoted empty field is empty text. Quoted
+fields may hold commas, doubled quotes, tabs and line breaks, so the reader
+runs in multi-line mode with ``"`` as both quote and escape character, and
+keeps leading and trailing spaces.
 """
 
 from __future__ import annotations
@@ -15,48 +16,28 @@ from pyspark.sql import types as T
 
 from churnlens.sources.raw import SCHEMAS
 
-# Reader and writer options of the export format. ``emptyValue`` keeps an empty
-# quoted text as empty text, while ``nullValue`` maps an unquoted empty field
-# to NULL; ``ignore*WhiteSpace`` are off so padding inside comments survives.
-_CSV_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    # The parser hands an unquoted empty field over as ``nullValue`` and a quoted
+    # empty field as ``emptyValue``. A NUL character, which text never holds,
+    # keeps the two apart: the first becomes NULL, the second empty text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "encoding": "UTF-8",
+    "mode": "FAILFAST",
 }
 
 
-def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a table the way the source system exports it.
-
-    Every text field is quoted, a quote inside a field is doubled, and NULL is
-    an unquoted empty field. The folder must not exist yet.
-    """
-    (
-        df.write.mode("errorifexists")
-        .options(**_CSV_OPTIONS)
-        .option("quoteAll", "true")
-        .csv(path)
-    )
-
-
-def read_csv_export(
-    spark: SparkSession, path: str, schema: T.StructType | str
-) -> DataFrame:
-    """Read a CSV export with a declared schema (a StructType or a table name)."""
-    if isinstance(schema, str):
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a CSV export with a declared schema: a StructType, a DDL string or a raw table name."""
+    if isinstance(schema, str) and schema in SCHEMAS:
         schema = SCHEMAS[schema]
-    return (
-        spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
