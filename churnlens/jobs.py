@@ -10,13 +10,14 @@ committed version and return the stored rows.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import coverage, features, modeling, operations, quality, reports
+from churnlens.plans import coverage, features, modeling, operations, quality, refresh, reports
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -378,3 +379,16 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     spells = reliable_checkpoint(coverage.subscription_spells(subscription_facts(spark, data_dir)))
     return coverage.coverage_gap_stats(spells)
+
+
+# --- nightly entry point --------------------------------------------------------------
+
+
+def nightly_churn_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, rebuild, retrain, rescore and publish; a rerun the same day resumes.
+
+    Runs are kept apart per source folder, so two sources refreshed on one day
+    never share outputs.
+    """
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.nightly_churn_refresh(spark, data_dir, output_dir(spark, "nightly", source))
