@@ -392,3 +392,7 @@ def nightly_churn_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return refresh.nightly_churn_refresh(spark, data_dir, output_dir(spark, "nightly", source))
+
+
+def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.renewal_chains(subscription_facts(spark, data_dir))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions import quarter_start, safe_ratio
 from churnlens.operators.ordered import global_rank, running_totals
+from churnlens.sources.store import reliable_checkpoint
 
 ACTIVITY_FIRST_MONTH = dt.date(2014, 1, 1)
 ACTIVITY_LAST_MONTH = dt.date(2019, 6, 1)
@@ -170,3 +171,106 @@ def coverage_gap_stats(spells: DataFrame) -> DataFrame:
         F.max(gap).cast(T.IntegerType()).alias("longest_gap_days"),
         F.sum("spell_days").cast(T.LongType()).alias("covered_days"),
     )
+
+
+RENEWAL_GAP_DAYS = 31
+MAX_MERGE_ROUNDS = 50
+
+
+def merge_chains_sharing_ids(labelled: DataFrame, max_rounds: int = MAX_MERGE_ROUNDS) -> DataFrame:
+    """Give every row the smallest chain label reachable through shared subscription ids.
+
+    Rows of one subscription id are one node, so chains sharing an id are one
+    chain. Each round moves every chain to the smallest label among the chains
+    its ids touch, and stops when no row changes; each round is checkpointed
+    so the plan does not grow with the rounds. Most ids have one row, so this
+    usually ends after the first round.
+    """
+    for _ in range(max_rounds):
+        per_id = labelled.groupBy("subscription_id").agg(F.min("chain").alias("_id_chain"))
+        per_chain = labelled.join(per_id, "subscription_id").groupBy("chain").agg(
+            F.min("_id_chain").alias("_merged")
+        )
+        moved = reliable_checkpoint(labelled.join(per_chain, "chain"))
+        changed = moved.where(F.col("_merged") != F.col("chain")).limit(1).count()
+        labelled = moved.drop("chain").withColumnRenamed("_merged", "chain")
+        if changed == 0:
+            return labelled
+    raise RuntimeError("renewal chains did not settle; raise max_rounds")
+
+
+def renewal_chains(facts: DataFrame, gap_days: int = RENEWAL_GAP_DAYS) -> DataFrame:
+    """Link each customer's subscriptions into renewal chains.
+
+    B follows A when B starts after A starts and at most ``gap_days`` after A's
+    end (coverage end, else end date); chains are the connected groups. In
+    start order this has a simple shape, found with one sweep over start days:
+
+    * a start day that no earlier subscription reaches opens a new run;
+    * inside a run everything is one chain, except subscriptions on the run's
+      first day that do not reach its second start day (subscriptions starting
+      on the same day never follow each other), which stay alone.
+
+    The sweep counts, per customer and day, how many earlier start days still
+    reach it (+1 on a start day, -1 the day after its furthest reach), using the
+    distributed running totals; a subscription id with several rows joins the
+    chains of all its rows.
+    """
+    rows = facts.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()).select(
+        "subscription_id",
+        "customer_id",
+        "start_date",
+        F.date_add(F.coalesce("coverage_end", "end_date"), gap_days).alias("reach"),
+    )
+    days = rows.groupBy("customer_id", "start_date").agg(F.max("reach").alias("reach"))
+    events = days.select(
+        "customer_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("start_date").alias("day"), F.lit(1).alias("kind"), F.lit(0).alias("delta"),
+                         F.col("start_date").alias("start_date")),
+                F.struct(F.col("start_date").alias("day"), F.lit(2).alias("kind"), F.lit(1).alias("delta"),
+                         F.col("start_date").alias("start_date")),
+                F.struct(F.date_add("reach", 1).alias("day"), F.lit(0).alias("kind"), F.lit(-1).alias("delta"),
+                         F.col("start_date").alias("start_date")),
+            )
+        ),
+    ).where(F.col("reach").isNotNull() | (F.col("kind") != 0))
+    order = ["customer_id", "day", "kind", "start_date"]
+    swept = running_totals(events, order, ["delta"]).drop("_position")
+    starts = swept.withColumn(
+        "opens_run", ((F.col("kind") == 1) & (F.col("prev_cum_delta") == 0)).cast(T.LongType())
+    )
+    numbered = running_totals(starts, order, ["opens_run"]).where(F.col("kind") == 1).select(
+        "customer_id", "start_date", F.col("cum_opens_run").alias("run_no")
+    )
+    first_day = numbered.groupBy("run_no").agg(F.min("start_date").alias("run_first"))
+    second_day = (
+        numbered.join(first_day, "run_no")
+        .groupBy("run_no", "run_first")
+        .agg(F.min(F.when(F.col("start_date") > F.col("run_first"), F.col("start_date"))).alias("run_second"))
+    )
+    placed = rows.join(numbered, ["customer_id", "start_date"]).join(second_day, "run_no")
+    alone = (F.col("start_date") == F.col("run_first")) & (
+        F.col("run_second").isNull() | (F.col("reach") < F.col("run_second"))
+    )
+    labelled = placed.select(
+        "subscription_id",
+        "customer_id",
+        "start_date",
+        F.when(alone, F.concat(F.lit("s"), F.col("subscription_id").cast("string")))
+        .otherwise(F.concat(F.lit("r"), F.col("run_no").cast("string")))
+        .alias("chain"),
+    )
+    labelled = merge_chains_sharing_ids(labelled)
+    chains = labelled.groupBy("chain").agg(
+        F.min("subscription_id").alias("chain_id"),
+        F.countDistinct("subscription_id").alias("chain_length"),
+        F.min("start_date").alias("chain_start"),
+    )
+    return (
+        labelled.groupBy("subscription_id")
+        .agg(F.min("customer_id").alias("customer_id"), F.min("chain").alias("chain"))
+        .join(chains, "chain")
+        .select("subscription_id", "customer_id", "chain_id", "chain_length", "chain_start")
+    )

@@ -59,3 +59,25 @@ gaps AS (
 SELECT customer_id, CAST(count(*) AS BIGINT) AS n_spells, CAST(count(*) - 1 AS BIGINT) AS n_gaps,
        CAST(max(gap) AS INTEGER) AS longest_gap_days, CAST(sum(spell_days) AS BIGINT) AS covered_days
 FROM gaps GROUP BY customer_id"""
+
+RENEWAL_CHAINS_SQL = f"""WITH RECURSIVE {FACTS_CTES.lstrip()},
+r AS (SELECT subscription_id, customer_id, start_date, coalesce(coverage_end, end_date) AS e
+      FROM facts WHERE customer_id IS NOT NULL AND start_date IS NOT NULL),
+edges AS (
+  SELECT DISTINCT a.subscription_id AS src, b.subscription_id AS dst FROM r a JOIN r b
+    ON a.customer_id = b.customer_id AND a.subscription_id <> b.subscription_id
+   AND b.start_date > a.start_date AND b.start_date <= a.e + 31
+  UNION
+  SELECT DISTINCT b.subscription_id, a.subscription_id FROM r a JOIN r b
+    ON a.customer_id = b.customer_id AND a.subscription_id <> b.subscription_id
+   AND b.start_date > a.start_date AND b.start_date <= a.e + 31),
+reach(node, label) AS (
+  SELECT DISTINCT subscription_id, subscription_id FROM r
+  UNION
+  SELECT e.dst, reach.label FROM reach JOIN edges e ON reach.node = e.src),
+comp AS (SELECT node, min(label) AS chain_id FROM reach GROUP BY node),
+sizes AS (SELECT c.chain_id, CAST(count(DISTINCT c.node) AS BIGINT) AS chain_length, min(r.start_date) AS chain_start
+          FROM comp c JOIN r ON r.subscription_id = c.node GROUP BY c.chain_id)
+SELECT c.node AS subscription_id, (SELECT min(customer_id) FROM r WHERE r.subscription_id = c.node) AS customer_id,
+       c.chain_id, s.chain_length, s.chain_start
+FROM comp c JOIN sizes s USING (chain_id)"""

@@ -14,6 +14,7 @@ CASES = {
     "cohort_retention_curve": coverage_sql.COHORT_RETENTION_CURVE_SQL,
     "subscription_spells": coverage_sql.SUBSCRIPTION_SPELLS_SQL,
     "coverage_gap_stats": coverage_sql.COVERAGE_GAP_STATS_SQL,
+    "renewal_chains": coverage_sql.RENEWAL_CHAINS_SQL,
 }
 
 
