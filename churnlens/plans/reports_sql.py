@@ -127,3 +127,23 @@ FEATURE_MEANS_BY_LABEL_SQL = f"""WITH model AS ({MODEL_TABLE_SQL}),
 long AS (UNPIVOT model ON COLUMNS(* EXCLUDE (customer_id, label)) INTO NAME feature VALUE value)
 SELECT feature, label, CAST(count(*) AS BIGINT) AS n, avg(CAST(value AS DOUBLE)) AS mean
 FROM long GROUP BY feature, label"""
+
+FEATURE_VECTORS_LONG_SQL = f"""WITH model AS ({MODEL_TABLE_SQL}),
+long AS (UNPIVOT model ON COLUMNS(* EXCLUDE (customer_id, label)) INTO NAME feature VALUE value),
+positions AS (
+  SELECT column_name AS feature, CAST(row_number() OVER () - 2 AS INTEGER) AS position
+  FROM (DESCRIBE SELECT * FROM model)
+)
+SELECT customer_id, feature, position, CAST(value AS DOUBLE) AS value
+FROM long JOIN positions USING (feature)"""
+
+FEATURE_LABEL_CORRELATION_SQL = f"""WITH model AS ({MODEL_TABLE_SQL}),
+long AS (UNPIVOT model ON COLUMNS(* EXCLUDE (customer_id, label)) INTO NAME feature VALUE value),
+c AS (
+  SELECT feature,
+         CASE WHEN var_samp(CAST(value AS DOUBLE)) > 0 AND var_samp(label) > 0
+              THEN corr(CAST(value AS DOUBLE), label) END AS correlation
+  FROM long GROUP BY feature)
+SELECT feature, correlation,
+       CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature) AS INTEGER) AS abs_rank
+FROM c"""

@@ -21,6 +21,8 @@ CASES = {
     "top_complainers": reports_sql.TOP_COMPLAINERS_SQL,
     "heuristic_ranking_quality": reports_sql.HEURISTIC_RANKING_QUALITY_SQL,
     "feature_means_by_label": reports_sql.FEATURE_MEANS_BY_LABEL_SQL,
+    "feature_vectors_long": reports_sql.FEATURE_VECTORS_LONG_SQL,
+    "feature_label_correlation": reports_sql.FEATURE_LABEL_CORRELATION_SQL,
     "delivery_health_by_month": operations_sql.DELIVERY_HEALTH_BY_MONTH_SQL,
     "abnormal_delivery_leaders": operations_sql.ABNORMAL_DELIVERY_LEADERS_SQL,
     "fulfilment_ratio": operations_sql.FULFILMENT_RATIO_SQL,
