@@ -13,15 +13,12 @@ from pyspark.sql import types as T
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def drop_repeated_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """Keep one of each set of rows equal in every column (NULLs compare equal).
 
-    With ``key``, rows are first hash-partitioned on that column. Repeats share
-    their key, so the deduplication then runs without a second shuffle and the
-    output stays partitioned on ``key`` for a following join or aggregation.
+    Spark deduplicates partially inside each task before shuffling on all
+    columns, so copies collapse where they are read.
     """
-    if key is not None:
-        df = df.repartition(key)
     return df.dropDuplicates()
 
 
@@ -30,9 +27,9 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="all")
 
 
-def clean_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+def clean_rows(df: DataFrame) -> DataFrame:
     """The cleaning of the churn jobs: drop repeated rows, then all-NULL rows."""
-    return drop_empty_rows(drop_repeated_rows(df, key))
+    return drop_empty_rows(drop_repeated_rows(df))
 
 
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:

@@ -12,9 +12,9 @@ The chain, from raw exports to one row per customer:
                   -> model_table           (label as double, no dates)
 
 Shuffle plan: deliveries are aggregated per subscription with map-side
-partial aggregation (the hot catering contract collapses inside each task),
-subscriptions are hash-partitioned on ``subscription_id`` once, and the
-deduplication and the delivery join reuse that partitioning. The plan table is
+partial aggregation (the hot catering contract collapses inside each task);
+repeated subscription rows are collapsed map-side too, before any shuffle, so
+even a large group of copies never reaches one task whole. The plan table is
 small by nature (it grows with the product range, not with the data) and is
 broadcast by Spark's size check. Per-customer blocks are aggregated once each;
 every category count is a conditional aggregate in the same pass instead of a
@@ -110,7 +110,7 @@ def deduplicated_subscriptions(subscriptions: DataFrame) -> DataFrame:
     first, so such repeats collapse too.
     """
     reduced = subscriptions.drop(*config.SUBSCRIPTION_VOLATILE_COLUMNS)
-    return drop_repeated_rows(reduced, key="subscription_id")
+    return drop_repeated_rows(reduced)
 
 
 def subscription_facts(

@@ -345,9 +345,10 @@ def chi_square_statistics(long_rows: DataFrame) -> DataFrame:
     cells = long_rows.groupBy("feature", "value").agg(
         F.count_if(F.col("label") == 1).alias("o1"), F.count_if(F.col("label") != 1).alias("o0")
     )
-    per_feature = Window.partitionBy("feature")
-    n1 = F.sum("o1").over(per_feature)
-    n0 = F.sum("o0").over(per_feature)
+    # Class totals per feature: one row per feature, joined back by broadcast.
+    totals = cells.groupBy("feature").agg(F.sum("o1").alias("_n1"), F.sum("o0").alias("_n0"))
+    cells = cells.join(F.broadcast(totals), "feature")
+    n1, n0 = F.col("_n1"), F.col("_n0")
     total = n1 + n0
     row_total = F.col("o1") + F.col("o0")
     e1 = row_total * n1 / total

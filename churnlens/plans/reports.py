@@ -131,19 +131,22 @@ def complaint_recency_buckets(base: DataFrame, complaint_block: DataFrame) -> Da
 def complaints_before_coverage_end(base: DataFrame, complaints: DataFrame, days: int = 90) -> DataFrame:
     """Complaints in the ``days`` before coverage ended, for churned and retained customers."""
     covered = base.where(F.col("coverage_end").isNotNull()).select("customer_id", "coverage_end", "churn")
-    dated = (
+    # Complaints are first counted per customer and day, so a customer with
+    # very many complaints brings at most one row per day into the join.
+    per_day = (
         clean_complaints(complaints)
         .where(F.col("customer_id").isNotNull() & F.col("complaint_date").isNotNull())
-        .select("customer_id", "complaint_date")
+        .groupBy("customer_id", "complaint_date")
+        .agg(F.count(F.lit(1)).alias("_k"))
     )
     window_hits = (
-        dated.join(covered.select("customer_id", "coverage_end"), "customer_id")
+        per_day.join(covered.select("customer_id", "coverage_end"), "customer_id")
         .where(
             (F.col("complaint_date") >= F.date_sub("coverage_end", days))
             & (F.col("complaint_date") <= F.col("coverage_end"))
         )
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_k").alias("_n"))
     )
     per_customer = covered.join(window_hits, "customer_id", "left").select(
         "churn", F.coalesce("_n", F.lit(0)).alias("_n")
