@@ -36,8 +36,14 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a CSV export with a declared schema: a StructType, a DDL string or a raw table name."""
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | str | None) -> DataFrame:
+    """Read a CSV export with a declared schema: a StructType, a DDL string or a raw table name.
+
+    ``schema=None`` infers the types from the data instead, at the cost of an
+    extra pass over the files; production jobs declare their schemas.
+    """
+    if schema is None:
+        return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
     if isinstance(schema, str) and schema in SCHEMAS:
         schema = SCHEMAS[schema]
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
