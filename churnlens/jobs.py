@@ -110,6 +110,14 @@ def churn_rate_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.churn_rate_by_start_cohort(build_base_table(spark, data_dir))
 
 
+def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_rate_by_tenure_band(build_base_table(spark, data_dir))
+
+
+def churn_rate_by_payment_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.churn_rate_by_payment_band(build_base_table(spark, data_dir))
+
+
 def churn_label_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.churn_label_at_cutoffs(build_base_table(spark, data_dir))
 

@@ -265,3 +265,34 @@ def approx_spend_quartiles(base: DataFrame, subscribers: DataFrame, accuracy: in
         F.col("_q")[1].alias("q50"),
         F.col("_q")[2].alias("q75"),
     )
+
+
+TENURE_BANDS = ((0, 90, "0-90"), (91, 365, "91-365"), (366, 730, "366-730"))
+
+
+def tenure_band(days: str = "tenure_days", subscriptions: str = "n_subscriptions") -> F.Column:
+    d = F.col(days)
+    band = F.lit("731+")
+    for low, high, name in reversed(TENURE_BANDS):
+        band = F.when((d >= low) & (d <= high), F.lit(name)).otherwise(band)
+    return F.when(F.col(subscriptions) == 0, F.lit("no subscription")).otherwise(band)
+
+
+def churn_rate_by_tenure_band(base: DataFrame) -> DataFrame:
+    """Churn rate by length of the customer relationship (first start to last end)."""
+    return _churn_counts(base.groupBy(tenure_band().alias("tenure_band")))
+
+
+def payment_band(unpaid: str = "n_not_paid", subscriptions: str = "n_subscriptions") -> F.Column:
+    share = safe_ratio(unpaid, subscriptions)
+    return (
+        F.when(F.col(subscriptions) == 0, "no subscription")
+        .when(F.col(unpaid) == 0, "always paid")
+        .when(share < 0.5, "some unpaid")
+        .otherwise("mostly unpaid")
+    )
+
+
+def churn_rate_by_payment_band(base: DataFrame) -> DataFrame:
+    """Churn rate by how reliably customers paid their subscriptions."""
+    return _churn_counts(base.groupBy(payment_band().alias("payment_band")))

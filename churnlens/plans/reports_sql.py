@@ -147,3 +147,25 @@ c AS (
 SELECT feature, correlation,
        CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature) AS INTEGER) AS abs_rank
 FROM c"""
+
+CHURN_RATE_BY_TENURE_BAND_SQL = _with_base(
+    """SELECT CASE WHEN n_subscriptions = 0 THEN 'no subscription'
+            WHEN tenure_days BETWEEN 0 AND 90 THEN '0-90'
+            WHEN tenure_days BETWEEN 91 AND 365 THEN '91-365'
+            WHEN tenure_days BETWEEN 366 AND 730 THEN '366-730' ELSE '731+' END AS tenure_band,
+       CAST(count(*) AS BIGINT) AS n_customers,
+       CAST(count(*) FILTER (WHERE churn = 1) AS BIGINT) AS n_churned,
+       CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / count(*) AS churn_rate
+FROM base GROUP BY 1"""
+)
+
+CHURN_RATE_BY_PAYMENT_BAND_SQL = _with_base(
+    """SELECT CASE WHEN n_subscriptions = 0 THEN 'no subscription'
+            WHEN n_not_paid = 0 THEN 'always paid'
+            WHEN CAST(n_not_paid AS DOUBLE) / n_subscriptions < 0.5 THEN 'some unpaid'
+            ELSE 'mostly unpaid' END AS payment_band,
+       CAST(count(*) AS BIGINT) AS n_customers,
+       CAST(count(*) FILTER (WHERE churn = 1) AS BIGINT) AS n_churned,
+       CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / count(*) AS churn_rate
+FROM base GROUP BY 1"""
+)

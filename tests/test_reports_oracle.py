@@ -14,6 +14,8 @@ CASES = {
     "churn_rate_by_plan_type": reports_sql.CHURN_RATE_BY_PLAN_TYPE_SQL,
     "churn_rate_by_start_cohort": reports_sql.CHURN_RATE_BY_START_COHORT_SQL,
     "churn_label_at_cutoffs": reports_sql.CHURN_LABEL_AT_CUTOFFS_SQL,
+    "churn_rate_by_tenure_band": reports_sql.CHURN_RATE_BY_TENURE_BAND_SQL,
+    "churn_rate_by_payment_band": reports_sql.CHURN_RATE_BY_PAYMENT_BAND_SQL,
     "complaint_recency_buckets": reports_sql.COMPLAINT_RECENCY_BUCKETS_SQL,
     "complaints_before_coverage_end": reports_sql.COMPLAINTS_BEFORE_COVERAGE_END_SQL,
     "top_spenders": reports_sql.TOP_SPENDERS_SQL,
