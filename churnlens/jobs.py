@@ -268,21 +268,15 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the five sources; publish quarantined and accepted rows; return counts.
+    """Validate the five sources, publishing quarantined and accepted rows; return counts.
 
-    Each source's validated rows are checkpointed once, then written twice
-    (quarantine with reason and copy count, accepted rows as the clean table)
-    and counted, so the checks run once per source.
+    Each source is written once as a committed version with two folders,
+    ``accepted=false`` (the quarantine, with reason and copy count) and
+    ``accepted=true`` (the clean table).
     """
     tables = _raw(spark, data_dir)
     root = output_dir(spark, "validation")
-    counts = []
-    for name in TABLE_NAMES:
-        validated = reliable_checkpoint(quality.validate_source(name, tables))
-        cols = tables[name].columns
-        publish_table(validated.where(F.col("reason") != "ok"), f"{root}/quarantine/{name}")
-        publish_table(validated.where(F.col("reason") == "ok").select(*cols), f"{root}/clean/{name}")
-        counts.append(quality.validation_counts(name, validated))
+    counts = [quality.publish_validation(name, tables, f"{root}/{name}") for name in TABLE_NAMES]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

@@ -32,7 +32,6 @@ from churnlens.sources.store import (
     latest_version,
     publish_table,
     read_table_version,
-    reliable_checkpoint,
     save_model,
 )
 
@@ -63,13 +62,7 @@ def nightly_churn_refresh(
     raw = read_tables(spark, data_dir)
 
     def validation_counts() -> DataFrame:
-        counts = []
-        for name in TABLE_NAMES:
-            validated = reliable_checkpoint(quality.validate_source(name, raw))
-            publish_table(validated.where(F.col("reason") != "ok"), f"{run_root}/validate/quarantine/{name}")
-            publish_table(validated.where(F.col("reason") == "ok").select(*raw[name].columns),
-                          f"{run_root}/validate/clean/{name}")
-            counts.append(quality.validation_counts(name, validated))
+        counts = [quality.publish_validation(name, raw, f"{run_root}/validate/{name}") for name in TABLE_NAMES]
         return reduce(lambda a, b: a.unionByName(b), counts)
 
     counts = _step(spark, f"{run_root}/validate/counts", validation_counts)

@@ -89,14 +89,18 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, table_dir: str, version: str | None = None) -> str:
+def publish_table(df: DataFrame, table_dir: str, version: str | None = None, partition_by=()) -> str:
     """Write ``df`` as a new committed version of the table at ``table_dir``.
 
     Returns the version label. Data is written before the commit marker, so a
-    reader never sees a half-written version.
+    reader never sees a half-written version. ``partition_by`` lays the rows
+    out in one folder per value, so readers of one value scan only its folder.
     """
     version = version or new_version()
-    df.write.mode("errorifexists").parquet(f"{table_dir}/v={version}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir}/v={version}")
     marker = df.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
     marker.write.mode("errorifexists").text(f"{table_dir}/_commits/{version}")
     return version
