@@ -72,24 +72,30 @@ def subscriber_features(subscribers: DataFrame, regions=config.DEFAULT_REGIONS)
     )
 
 
-def delivery_features(deliveries: DataFrame, years=config.DEFAULT_YEARS) -> DataFrame:
-    """Twelve delivery counts per subscription id of the delivery feed.
+def delivery_count_aggregates(years=config.DEFAULT_YEARS, only: F.Column | None = None) -> list:
+    """The twelve delivery counts as aggregate expressions.
 
-    Every row counts, repeats included. Class and type match exactly, so
-    spelling variants count in no type column; deliveries outside ``years``
-    count in no year column.
+    ``only`` restricts the counts to rows where it holds (for streams that mix
+    deliveries with other rows). Class and type match exactly, so spelling
+    variants count in no type column; other years count in no year column.
     """
+    keep = F.lit(True) if only is None else only
     cls, typ = F.col("delivery_class"), F.col("delivery_type")
     year = F.year("delivery_date")
-    return deliveries.groupBy("subscription_id").agg(
-        F.count_if(cls == config.DELIVERY_NORMAL).alias("deliveries_normal"),
-        F.count_if(cls == config.DELIVERY_ABNORMAL).alias("deliveries_abnormal"),
-        F.count_if(cls.isNull()).alias("deliveries_no_info"),
-        F.count_if(typ == config.DELIVERY_WITH_STAFF).alias("deliveries_with_staff"),
-        F.count_if(typ == config.DELIVERY_WITHOUT_STAFF).alias("deliveries_without_staff"),
-        F.count_if(typ == config.DELIVERY_DROP_OFF).alias("deliveries_drop_off"),
-        *[F.count_if(year == y).alias(f"deliveries_{y}") for y in years],
-    )
+    return [
+        F.count_if(keep & (cls == config.DELIVERY_NORMAL)).alias("deliveries_normal"),
+        F.count_if(keep & (cls == config.DELIVERY_ABNORMAL)).alias("deliveries_abnormal"),
+        F.count_if(keep & cls.isNull()).alias("deliveries_no_info"),
+        F.count_if(keep & (typ == config.DELIVERY_WITH_STAFF)).alias("deliveries_with_staff"),
+        F.count_if(keep & (typ == config.DELIVERY_WITHOUT_STAFF)).alias("deliveries_without_staff"),
+        F.count_if(keep & (typ == config.DELIVERY_DROP_OFF)).alias("deliveries_drop_off"),
+        *[F.count_if(keep & (year == y)).alias(f"deliveries_{y}") for y in years],
+    ]
+
+
+def delivery_features(deliveries: DataFrame, years=config.DEFAULT_YEARS) -> DataFrame:
+    """Twelve delivery counts per subscription id of the delivery feed; every row counts."""
+    return deliveries.groupBy("subscription_id").agg(*delivery_count_aggregates(years))
 
 
 def meal_plan_dimension(meal_plans: DataFrame) -> DataFrame:
@@ -279,11 +285,20 @@ def churn_base_table(
     so scores describe past churn rather than forecast it.
     """
     facts = subscription_facts(subscriptions, meal_plans, deliveries, params.years)
-    rollup = subscription_rollup(facts, params.years)
-    complaint_block = complaint_features(complaints, params.as_of, params)
-    region_block = subscriber_features(subscribers, params.regions).where(F.col("customer_id").isNotNull())
+    return base_table_from_blocks(
+        subscription_rollup(facts, params.years),
+        complaint_features(complaints, params.as_of, params),
+        subscriber_features(subscribers, params.regions),
+        params,
+    )
 
-    merged = rollup.join(complaint_block, "customer_id", "full").join(region_block, "customer_id", "full")
+
+def base_table_from_blocks(
+    rollup: DataFrame, complaint_block: DataFrame, region_block: DataFrame, params: ChurnParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Merge the three per-customer blocks, zero-fill numbers and add the label."""
+    regions = region_block.where(F.col("customer_id").isNotNull())
+    merged = rollup.join(complaint_block, "customer_id", "full").join(regions, "customer_id", "full")
     filled = fill_zero(merged, exclude=["customer_id"])
     return filled.withColumn("churn", churn_label("coverage_end", params.cutoff))
 

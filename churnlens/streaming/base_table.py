@@ -1,22 +1,27 @@
 """Incremental upkeep of the churn base table from the delivery and complaint feeds.
 
-Instead of rebuilding the whole base table, each micro-batch of new deliveries
-and complaints replaces only the rows of the customers it touches:
-
-1. the batch's raw rows are appended (exactly once) to consumed-feed logs;
-2. the affected customers are those who complained in the batch and those who
-   own a subscription delivered to in the batch;
-3. their base rows are recomputed from the whole subscriber, plan and
-   subscription tables plus everything consumed so far, restricted to them by
-   semi-joins, with the same plan as the batch job;
-4. the new rows are committed to the base table's change log.
-
-Before the first batch, a snapshot for every customer without feed rows is
-committed, so customers never touched by the feeds have their final rows from
-the start. The current table (newest row per customer) equals the batch job's
-table once all feed rows are consumed, whatever the batch boundaries. A stop
-anywhere is safe: every log write is guarded by its batch's commit marker, so
-a replayed batch skips what it already committed and recomputes the rest.
+Instead of rebuilding the base table, each micro-batch replaces only the rows
+of the customers it touches, and no step rescans the feeds consumed so far:
+
+1. complaints are deduplicated across batches by a first streaming query
+   (one SHA-256 fingerprint per distinct row in the state store);
+2. a second streaming query reads the delivery feed, attaches each delivery's
+   customer through its subscription (a stream-static join, so a delivery
+   counts for every subscription row that carries its id, as in the batch
+   job), unions the clean complaints, and keeps one running aggregate per
+   customer in the state store: the twelve delivery counts and all complaint
+   features. Each update row therefore holds a customer's complete
+   feed-derived features;
+3. each batch joins its updated customers to a subscription-only rollup
+   computed once per run from the whole subscriber, plan and subscription
+   tables, assembles their base rows with the batch job's own merge, and
+   commits them to the base table's change log.
+
+Before the first batch a snapshot of every customer from the static tables
+is committed, so customers the feeds never touch have their final rows from
+the start. Once all feed rows are consumed, the newest row per customer
+equals the batch job's table, whatever the batch boundaries; stops and
+restarts are covered by Spark's checkpoints and the change-log markers.
 """
 
 from __future__ import annotations
@@ -25,10 +30,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS, ChurnParams
-from churnlens.plans.features import churn_base_table
+from churnlens.operators.cleaning import drop_empty_rows
+from churnlens.plans.features import (
+    base_table_from_blocks,
+    complaint_feature_aggregates,
+    deduplicated_subscriptions,
+    delivery_count_aggregates,
+    delivery_count_columns,
+    subscriber_features,
+    subscription_facts,
+    subscription_rollup,
+)
 from churnlens.sources.raw import SCHEMAS, read_table
-from churnlens.streaming.feeds import read_feed
-from churnlens.streaming.sink import BATCH_COLUMN, commit_batch, read_changes, read_current
+from churnlens.sources.store import reliable_checkpoint
+from churnlens.streaming.feeds import dedupe_feed, read_clean_feed, read_feed
+from churnlens.streaming.sink import commit_batch, read_current
 
 SNAPSHOT_BATCH = -1
 
@@ -37,36 +53,6 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[table])
 
 
-def _consumed(spark: SparkSession, log_dir: str, table: str) -> DataFrame:
-    changes = read_changes(spark, log_dir)
-    if changes is None:
-        return _empty(spark, table)
-    return changes.drop(BATCH_COLUMN).select(*[f.name for f in SCHEMAS[table].fields])
-
-
-def rows_for_customers(
-    customers: DataFrame,
-    subscribers: DataFrame,
-    meal_plans: DataFrame,
-    subscriptions: DataFrame,
-    deliveries: DataFrame,
-    complaints: DataFrame,
-    params: ChurnParams,
-) -> DataFrame:
-    """Base-table rows of the given customers only, computed from their own data."""
-    keys = customers.select("customer_id").distinct()
-    subs = subscriptions.join(keys, "customer_id", "left_semi")
-    sub_ids = subs.select("subscription_id").distinct()
-    return churn_base_table(
-        subscribers.join(keys, "customer_id", "left_semi"),
-        meal_plans,
-        subs,
-        deliveries.join(sub_ids, "subscription_id", "left_semi"),
-        complaints.join(keys, "customer_id", "left_semi"),
-        params,
-    )
-
-
 def stream_base_table_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -82,47 +68,58 @@ def stream_base_table_upsert(
     meal_plans = read_table(spark, data_dir, "meal_plans")
     subscriptions = read_table(spark, data_dir, "subscriptions")
     base_dir = f"{work_dir}/base_table"
-    deliveries_log = f"{work_dir}/consumed_deliveries"
-    complaints_log = f"{work_dir}/consumed_complaints"
-
-    snapshot = churn_base_table(
-        subscribers, meal_plans, subscriptions, _empty(spark, "deliveries"), _empty(spark, "complaints"), params
+    years = params.years
+    count_cols = delivery_count_columns(years)
+
+    # Subscription-only rollup: every delivery count 0 until the feeds fill it in.
+    static_facts = subscription_facts(subscriptions, meal_plans, _empty(spark, "deliveries"), years)
+    static_rollup = reliable_checkpoint(subscription_rollup(static_facts, years))
+    regions = subscriber_features(subscribers, params.regions)
+    no_complaints = _empty(spark, "complaints").groupBy("customer_id").agg(
+        *complaint_feature_aggregates(params.as_of, params)
     )
+    snapshot = base_table_from_blocks(static_rollup, no_complaints, regions, params)
     commit_batch(snapshot, base_dir, SNAPSHOT_BATCH)
 
-    deliveries = read_feed(spark, deliveries_source, "deliveries", max_files_per_trigger)
-    complaints = read_feed(spark, complaints_source, "complaints", max_files_per_trigger)
-    feed = deliveries.withColumn("_feed", F.lit("deliveries")).unionByName(
-        complaints.withColumn("_feed", F.lit("complaints")), allowMissingColumns=True
+    clean_dir = f"{work_dir}/distinct_complaints"
+    dedupe_feed(spark, complaints_source, "complaints", clean_dir, f"{checkpoint_dir}/distinct",
+                max_files_per_trigger)
+    owners = deduplicated_subscriptions(subscriptions).where(F.col("customer_id").isNotNull()).select(
+        "subscription_id", "customer_id"
+    )
+    deliveries = (
+        read_feed(spark, deliveries_source, "deliveries", max_files_per_trigger)
+        .join(owners, "subscription_id")
+        .withColumn("_is_delivery", F.lit(True))
+    )
+    complaints = drop_empty_rows(read_clean_feed(spark, clean_dir, "complaints")).where(
+        F.col("customer_id").isNotNull()
+    ).withColumn("_is_delivery", F.lit(False))
+    feed = deliveries.unionByName(complaints, allowMissingColumns=True)
+    per_customer = feed.groupBy("customer_id").agg(
+        *delivery_count_aggregates(years, only=F.col("_is_delivery")),
+        *complaint_feature_aggregates(params.as_of, params),
+        F.count_if(~F.col("_is_delivery")).alias("_complaint_rows"),
     )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_deliveries = batch.where(F.col("_feed") == "deliveries").select(*SCHEMAS["deliveries"].fieldNames())
-        new_complaints = batch.where(F.col("_feed") == "complaints").select(*SCHEMAS["complaints"].fieldNames())
-        commit_batch(new_deliveries, deliveries_log, batch_id)
-        commit_batch(new_complaints, complaints_log, batch_id)
-        touched = (
-            subscriptions.join(new_deliveries.select("subscription_id").distinct(), "subscription_id", "left_semi")
-            .select("customer_id")
-            .unionByName(new_complaints.select("customer_id"))
-            .where(F.col("customer_id").isNotNull())
-        )
-        rows = rows_for_customers(
-            touched,
-            subscribers,
-            meal_plans,
-            subscriptions,
-            _consumed(spark, deliveries_log, "deliveries"),
-            _consumed(spark, complaints_log, "complaints"),
-            params,
+    def sink(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()
+        keys = updates.select("customer_id")
+        rollup = (
+            static_rollup.join(keys, "customer_id", "left_semi")
+            .drop(*count_cols)
+            .join(updates.select("customer_id", *count_cols), "customer_id", "left")
+            .select(*static_rollup.columns)
         )
+        complaint_block = updates.where(F.col("_complaint_rows") > 0).select(*no_complaints.columns)
+        region_block = regions.join(keys, "customer_id", "left_semi")
+        rows = base_table_from_blocks(rollup, complaint_block, region_block, params).select(*snapshot.columns)
         commit_batch(rows, base_dir, batch_id)
-        batch.unpersist()
+        updates.unpersist()
 
     query = (
-        feed.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/feeds")
+        per_customer.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint_dir}/per_customer")
         .trigger(availableNow=True)
         .foreachBatch(sink)
         .start()
