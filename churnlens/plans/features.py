@@ -224,8 +224,15 @@ def category_columns(prefix: str, values) -> list[tuple[str, str]]:
 
 
 def clean_complaints(complaints: DataFrame) -> DataFrame:
-    """Complaints without repeated rows and all-NULL rows."""
-    return clean_rows(complaints)
+    """Complaints without repeated rows and all-NULL rows, for the feature jobs.
+
+    The free-text comment (up to thousands of characters) takes part in the
+    row comparison only through its SHA-256, so the deduplication shuffle
+    moves 64 characters per row instead of the text; two different comments
+    sharing a hash is not a practical concern. The returned ``comment`` column
+    holds that hash: the feature jobs never read the text.
+    """
+    return clean_rows(complaints.withColumn("comment", F.sha2(F.col("comment"), 256)))
 
 
 def complaint_feature_aggregates(as_of: dt.date = DEFAULT_PARAMS.as_of, params: ChurnParams = DEFAULT_PARAMS) -> list:
