@@ -300,23 +300,26 @@ def feature_vectors_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.feature_vectors_long(build_model_table(spark, data_dir))
 
 
+def _tune_and_save(spark: SparkSession, data_dir: str, tune, name: str) -> DataFrame:
+    """Tune on the training half, save the refitted best model, release the cached table."""
+    fitting = _fitting_table(spark, data_dir)
+    tuned = tune(_half(fitting, "train"))
+    save_model(tuned.model, output_dir(spark, "models", name))
+    fitting.unpersist()
+    return tuned.results
+
+
 def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the logistic regression on the training half; save the refitted best model."""
-    tuned = modeling.logistic_regression_cv(_half(_fitting_table(spark, data_dir), "train"))
-    save_model(tuned.model, output_dir(spark, "models", "logistic_regression"))
-    return tuned.results
+    return _tune_and_save(spark, data_dir, modeling.logistic_regression_cv, "logistic_regression")
 
 
 def gbt_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    tuned = modeling.gbt_classifier_cv(_half(_fitting_table(spark, data_dir), "train"))
-    save_model(tuned.model, output_dir(spark, "models", "gradient_boosted_trees"))
-    return tuned.results
+    return _tune_and_save(spark, data_dir, modeling.gbt_classifier_cv, "gradient_boosted_trees")
 
 
 def random_forest_regressor_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    tuned = modeling.random_forest_regressor_cv(_half(_fitting_table(spark, data_dir), "train"))
-    save_model(tuned.model, output_dir(spark, "models", "random_forest_regressor"))
-    return tuned.results
+    return _tune_and_save(spark, data_dir, modeling.random_forest_regressor_cv, "random_forest_regressor")
 
 
 def cross_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,9 +354,12 @@ def risk_deciles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out areas of the three tuned models; each refitted model is saved."""
-    result, models = modeling.model_comparison(_fitting_table(spark, data_dir))
+    fitting = _fitting_table(spark, data_dir)
+    result, models = modeling.model_comparison(fitting)
     for name, model in models.items():
         save_model(model, output_dir(spark, "models", "comparison", name))
+    result = reliable_checkpoint(result)
+    fitting.unpersist()
     return result
 
 

@@ -75,9 +75,7 @@ def running_totals(
     change the result. With ``partition_by`` the sums restart for every value of
     those columns. NULL values count as 0.
     """
-    spark = df.sparkSession
     values = list(values)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c).asc_nulls_first() for c in partition_by] + [
         _sort_column(s) for s in order_by
     ]
@@ -90,9 +88,16 @@ def running_totals(
         cum_type = T.LongType() if isinstance(dtype, _INTEGRAL) else T.DoubleType()
         out_fields.append(T.StructField(f"_lcum_{v}", cum_type))
 
+    # Without an explicit count, adaptive execution merges neighbouring range
+    # partitions of a small input (order is kept), so a few thousand rows do not
+    # turn into thousands of near-empty tasks on a large cluster.
+    ranged = (
+        counted.repartitionByRange(num_partitions, *order_cols)
+        if num_partitions
+        else counted.repartitionByRange(*order_cols)
+    )
     local = (
-        counted.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
+        ranged.sortWithinPartitions(*order_cols)
         .mapInPandas(_local_running_sums(values_all), T.StructType(out_fields))
     )
     local = reliable_checkpoint(local)
