@@ -328,7 +328,7 @@ def cross_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-fitted scores ranked and joined to the base table (not written)."""
-    base = build_base_table(spark, data_dir)
+    base = reliable_checkpoint(build_base_table(spark, data_dir))
     fitting = modeling.materialize(features.model_table(base))
     scores = reliable_checkpoint(modeling.cross_fit_scores(fitting))
     return modeling.churn_risk_report(scores, base)
