@@ -28,7 +28,7 @@ from churnlens.functions import month_start
 from churnlens.operators.cleaning import drop_empty_rows
 from churnlens.plans.features import complaint_feature_aggregates, delivery_features
 from churnlens.sources.raw import SCHEMAS
-from churnlens.streaming.sink import commit_batch, read_current
+from churnlens.streaming.sink import commit_batch, read_changes, read_current
 
 ON_TIME_DAYS = 4
 ALERT_THRESHOLD = 3
@@ -197,9 +197,9 @@ def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch, counts_dir, batch_id)
         over = batch.where(F.col("n_complaints") >= threshold)
-        earlier = read_current(spark, alerts_dir, ["customer_id", "month"], ["customer_id", "month"])
+        earlier = read_changes(spark, alerts_dir)
         if earlier is not None:
-            over = over.join(earlier, ["customer_id", "month"], "left_anti")
+            over = over.join(earlier.select("customer_id", "month"), ["customer_id", "month"], "left_anti")
         commit_batch(over, alerts_dir, batch_id)
 
     _run(monthly, f"{checkpoint_dir}/monthly", "update", sink=sink)
