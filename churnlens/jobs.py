@@ -89,7 +89,8 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- base-table reports ---------------------------------------------------------------
 
 
-def _base_and_complaints(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS):
+def _tables_and_base(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS):
+    """The raw tables and the base table built from them (so reports reuse the same scans)."""
     t = _raw(spark, data_dir)
     base = features.churn_base_table(
         t["subscribers"], t["meal_plans"], t["subscriptions"], t["deliveries"], t["complaints"], params
@@ -98,7 +99,7 @@ def _base_and_complaints(spark: SparkSession, data_dir: str, params=DEFAULT_PARA
 
 
 def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, base = _base_and_complaints(spark, data_dir)
+    t, base = _tables_and_base(spark, data_dir)
     return reports.churn_rate_by_region(base, t["subscribers"])
 
 
@@ -123,12 +124,12 @@ def churn_label_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_recency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, base = _base_and_complaints(spark, data_dir)
+    t, base = _tables_and_base(spark, data_dir)
     return reports.complaint_recency_buckets(base, features.complaint_features(t["complaints"]))
 
 
 def complaints_before_coverage_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, base = _base_and_complaints(spark, data_dir)
+    t, base = _tables_and_base(spark, data_dir)
     return reports.complaints_before_coverage_end(base, t["complaints"])
 
 
@@ -161,7 +162,7 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, base = _base_and_complaints(spark, data_dir)
+    t, base = _tables_and_base(spark, data_dir)
     return reports.approx_spend_quartiles(base, t["subscribers"])
 
 
