@@ -68,10 +68,25 @@ def row_hash(columns) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
-def distinct_rows_stream(stream: DataFrame) -> DataFrame:
-    """Drop rows equal to one seen before, in this or any earlier batch."""
+def distinct_rows_stream(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop rows equal to one seen before, in this or any earlier batch.
+
+    Without ``horizon`` the fingerprints are kept for ever (exact across the
+    whole feed). With a horizon such as ``"400 days"`` a fingerprint is kept
+    only while its ``recorded_at`` lies within that delay of the newest
+    ``recorded_at`` seen; copies share ``recorded_at``, so the result stays
+    exact as long as replayed copies arrive within the horizon, and the state
+    stops growing with the feed.
+    """
     cols = stream.columns
-    return stream.withColumn("_row_hash", row_hash(cols)).dropDuplicates(["_row_hash"]).drop("_row_hash")
+    hashed = stream.withColumn("_row_hash", row_hash(cols))
+    if horizon is None:
+        return hashed.dropDuplicates(["_row_hash"]).drop("_row_hash")
+    return (
+        hashed.withWatermark("recorded_at", horizon)
+        .dropDuplicatesWithinWatermark(["_row_hash"])
+        .drop("_row_hash")
+    )
 
 
 def read_clean_feed(spark: SparkSession, clean_dir: str, table: str) -> DataFrame:
@@ -84,9 +99,9 @@ def read_clean_feed(spark: SparkSession, clean_dir: str, table: str) -> DataFram
 
 
 def dedupe_feed(spark: SparkSession, source_dir: str, table: str, out_dir: str, checkpoint_dir: str,
-                max_files_per_trigger: int = 1) -> None:
+                max_files_per_trigger: int = 1, horizon: str | None = None) -> None:
     """Write the feed without repeated rows to ``out_dir`` (an exactly-once file sink)."""
-    stream = distinct_rows_stream(read_feed(spark, source_dir, table, max_files_per_trigger))
+    stream = distinct_rows_stream(read_feed(spark, source_dir, table, max_files_per_trigger), horizon)
     _run(stream, checkpoint_dir, "append", path=out_dir)
 
 
