@@ -43,6 +43,7 @@ def build_base_table(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS)
 
 
 def build_model_table(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS) -> DataFrame:
+    """The model table plan (not written)."""
     return features.model_table(build_base_table(spark, data_dir, params))
 
 
@@ -50,10 +51,12 @@ def build_model_table(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS)
 
 
 def subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subscriber with 0/1 flags for the listed regions."""
     return features.subscriber_features(read_table(spark, data_dir, "subscribers"))
 
 
 def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve delivery counts per subscription id of the delivery feed."""
     return features.delivery_features(read_table(spark, data_dir, "deliveries"))
 
 
@@ -64,15 +67,18 @@ def meal_plan_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean subscription rows with plan, payment flags, parsed money, coverage end and delivery counts."""
     t = _raw(spark, data_dir)
     return features.subscription_facts(t["subscriptions"], t["meal_plans"], t["deliveries"])
 
 
 def subscription_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer subscription aggregates of the base table."""
     return features.subscription_rollup(subscription_facts(spark, data_dir))
 
 
 def complaint_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer complaint total, recency and category counts."""
     return features.complaint_features(read_table(spark, data_dir, "complaints"))
 
 
@@ -83,6 +89,7 @@ def churn_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table prepared for modelling: double label, no dates, safe names."""
     return build_model_table(spark, data_dir)
 
 
@@ -99,69 +106,85 @@ def _tables_and_base(spark: SparkSession, data_dir: str, params=DEFAULT_PARAMS):
 
 
 def churn_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churners and churn rate per region code."""
     t, base = _tables_and_base(spark, data_dir)
     return reports.churn_rate_by_region(base, t["subscribers"])
 
 
 def churn_rate_by_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by plan mix (campaign only, regular only, both, none)."""
     return reports.churn_rate_by_plan_type(build_base_table(spark, data_dir))
 
 
 def churn_rate_by_start_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and mean tenure by month of first start."""
     return reports.churn_rate_by_start_cohort(build_base_table(spark, data_dir))
 
 
 def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by length of the customer relationship."""
     return reports.churn_rate_by_tenure_band(build_base_table(spark, data_dir))
 
 
 def churn_rate_by_payment_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by payment reliability."""
     return reports.churn_rate_by_payment_band(build_base_table(spark, data_dir))
 
 
 def churn_label_at_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned customers at several cutoff dates."""
     return reports.churn_label_at_cutoffs(build_base_table(spark, data_dir))
 
 
 def complaint_recency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaining customers by days since their latest complaint, with churn rate."""
     t, base = _tables_and_base(spark, data_dir)
     return reports.complaint_recency_buckets(base, features.complaint_features(t["complaints"]))
 
 
 def complaints_before_coverage_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints in the 90 days before coverage ended, churned versus retained."""
     t, base = _tables_and_base(spark, data_dir)
     return reports.complaints_before_coverage_end(base, t["complaints"])
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 customers with the highest total spend."""
     return reports.top_spenders(build_base_table(spark, data_dir))
 
 
 def base_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 base-table rows by customer id."""
     return reports.base_table_preview(build_base_table(spark, data_dir))
 
 
 def top_complainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 customers with the most complaints."""
     return reports.top_complainers(features.complaint_features(read_table(spark, data_dir, "complaints")))
 
 
 def heuristic_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC and PR areas of single base-table columns as churn scores."""
     return reports.heuristic_ranking_quality(build_base_table(spark, data_dir))
 
 
 def feature_means_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every model feature per label value."""
     return reports.feature_means_by_label(build_model_table(spark, data_dir))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every model feature with the label, ranked."""
     return reports.feature_label_correlation(build_model_table(spark, data_dir))
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles with exact count, min and max of every model feature."""
     return reports.approx_column_quartiles(build_model_table(spark, data_dir))
 
 
 def approx_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of customer total spend per region."""
     t, base = _tables_and_base(spark, data_dir)
     return reports.approx_spend_quartiles(base, t["subscribers"])
 
@@ -170,66 +193,81 @@ def approx_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_health_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per month by class and type, with the abnormal rate."""
     return operations.delivery_health_by_month(read_table(spark, data_dir, "deliveries"))
 
 
 def abnormal_delivery_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 subscriptions with the highest abnormal-delivery share (20+ deliveries)."""
     return operations.abnormal_delivery_leaders(delivery_features(spark, data_dir))
 
 
 def fulfilment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries made against meals contracted, per subscription row."""
     return operations.fulfilment_ratio(read_table(spark, data_dir, "subscriptions"), delivery_features(spark, data_dir))
 
 
 def delivery_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of deliveries per subscription."""
     return operations.delivery_count_distribution(read_table(spark, data_dir, "deliveries"))
 
 
 def complaint_reason_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint and distinct-customer counts by product and reason."""
     return operations.complaint_reason_by_product(read_table(spark, data_dir, "complaints"))
 
 
 def complaint_resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints by offered solution and customer feedback, with shares."""
     return operations.complaint_resolution_matrix(read_table(spark, data_dir, "complaints"))
 
 
 def region_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions, customers and revenue per region and plan type."""
     return operations.region_plan_mix(subscription_facts(spark, data_dir), read_table(spark, data_dir, "subscribers"))
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, discounts and credits by month of subscription start."""
     return operations.monthly_revenue(subscription_facts(spark, data_dir))
 
 
 def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan id: sales, customers, revenue and renewal share."""
     plans = features.meal_plan_dimension(read_table(spark, data_dir, "meal_plans"))
     return operations.revenue_by_plan(plans, subscription_facts(spark, data_dir))
 
 
 def renewal_rate_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of subscriptions renewed by contract length."""
     return operations.renewal_rate_by_duration(subscription_facts(spark, data_dir))
 
 
 def discount_usage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount and credit usage per region."""
     facts = subscription_facts(spark, data_dir)
     return operations.discount_usage_by_region(facts, read_table(spark, data_dir, "subscribers"))
 
 
 def unpaid_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with unpaid subscriptions and the amount outstanding."""
     return operations.unpaid_exposure(read_table(spark, data_dir, "subscriptions"))
 
 
 def approx_distinct_complainers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct complaining customers per month."""
     return operations.approx_distinct_complainers_by_month(read_table(spark, data_dir, "complaints"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late deliveries and complaints reach the system."""
     return operations.late_arrival_report(
         read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "complaints")
     )
 
 
 def epoch_seconds_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription dates as 64-bit epoch seconds and back."""
     return operations.epoch_seconds_dates(read_table(spark, data_dir, "subscriptions"))
 
 
@@ -237,34 +275,42 @@ def epoch_seconds_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of each raw table before and after each cleaning step."""
     return quality.cleaning_row_counts(_raw(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL values per column of every raw table."""
     return quality.null_counts(_raw(spark, data_dir))
 
 
 def column_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of every integer column."""
     return quality.column_describe(_raw(spark, data_dir))
 
 
 def column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of meal counts and parsed money of subscriptions."""
     return quality.column_quartiles(read_table(spark, data_dir, "subscriptions"))
 
 
 def distinct_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-NULL values of each key column."""
     return quality.distinct_value_counts(_raw(spark, data_dir))
 
 
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keys against rows after cleaning, per table."""
     return quality.grain_check(_raw(spark, data_dir))
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra copies and keys on several distinct rows, per table."""
     return quality.duplicate_row_report(_raw(spark, data_dir))
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of broken links between the raw tables."""
     return quality.orphan_reference_report(_raw(spark, data_dir))
 
 
@@ -294,10 +340,12 @@ def _half(model: DataFrame, half: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model-table customer's half, from a hash of seed and id."""
     return modeling.train_test_split(build_model_table(spark, data_dir))
 
 
 def feature_vectors_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's feature vector as (feature, position, value) rows."""
     return modeling.feature_vectors_long(build_model_table(spark, data_dir))
 
 
@@ -316,14 +364,17 @@ def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gbt_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate gradient-boosted trees by 2-fold CV on the training half; save the refit."""
     return _tune_and_save(spark, data_dir, modeling.gbt_classifier_cv, "gradient_boosted_trees")
 
 
 def random_forest_regressor_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a random forest regressor by 2-fold CV on RMSE; save the refit."""
     return _tune_and_save(spark, data_dir, modeling.random_forest_regressor_cv, "random_forest_regressor")
 
 
 def cross_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored by a model tuned and fitted on the other half."""
     return modeling.cross_fit_scores(_fitting_table(spark, data_dir))
 
 
@@ -345,10 +396,12 @@ def churn_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners caught per risk decile, lift and cumulative capture."""
     return modeling.risk_lift_table(reliable_checkpoint(build_risk_report(spark, data_dir)))
 
 
 def risk_deciles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the riskiest customers spread across regions."""
     report = reliable_checkpoint(build_risk_report(spark, data_dir))
     return modeling.risk_deciles_by_region(report, read_table(spark, data_dir, "subscribers"))
 
@@ -365,6 +418,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 features most associated with churn by chi-square, on the training half."""
     train = _half(build_model_table(spark, data_dir), "train")
     long = modeling.feature_vectors_long(train).join(train.select("customer_id", "label"), "customer_id")
     return modeling.chi_square_feature_ranking(long.select("feature", "value", "label"))
@@ -374,18 +428,22 @@ def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct covered customers and subscriptions per month, January 2014 to June 2019."""
     return coverage.monthly_active_subscribers(subscription_facts(spark, data_dir))
 
 
 def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each quarterly start cohort still covered k months later."""
     return coverage.cohort_retention_curve(subscription_facts(spark, data_dir))
 
 
 def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous coverage spells per customer."""
     return coverage.subscription_spells(subscription_facts(spark, data_dir))
 
 
 def coverage_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: spells, breaks, longest break and covered days."""
     spells = reliable_checkpoint(coverage.subscription_spells(subscription_facts(spark, data_dir)))
     return coverage.coverage_gap_stats(spells)
 
@@ -404,4 +462,5 @@ def nightly_churn_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription's renewal chain: id, length and start."""
     return coverage.renewal_chains(subscription_facts(spark, data_dir))
