@@ -29,7 +29,6 @@ Shingles and sets are identified by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import broadcast_if_small, read_corpus_table, stored
 from churnlens.llm.words import shingle_sets
 
 
@@ -54,6 +53,7 @@ class JaccardParams:
     over: int = 4
     under: int = 5
     frequent: int = 50_000
+    long_list: int = 8
 
 
 _COUNT_EVERY = 4_000_000
@@ -101,55 +101,70 @@ def frequent_shingles(docs: DataFrame, text: str, params: JaccardParams) -> np.n
     return top.to_numpy(dtype=np.int64).view(np.uint64)
 
 
-def _ordered_head(own: np.ndarray, length: int, ranks: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The first ``length`` shingles in the global order: by hash, then the frequent ones, rarest first."""
-    hashes, places = ranks
-    if not len(hashes):
-        return own[:length]
-    head = own[: length + 64]
-    while True:
-        at = np.minimum(np.searchsorted(hashes, head), len(hashes) - 1)
-        often = hashes[at] == head
-        if len(head) - often.sum() >= length or len(head) == len(own):
-            break
-        head = own[: 2 * len(head)]
-    rest = head[often][np.argsort(places[at[often]])]
-    return np.concatenate([head[~often], rest])[:length]
-
-
-def _set_id(own: np.ndarray) -> int:
+class ShingleOrder:
+    """The global order of shingles: by hash, then the frequent ones, rarest first."""
+
+    _FREQUENT = 1 << 62
+
+    def __init__(self, frequent: np.ndarray):
+        """``frequent`` lists the frequent shingles, most frequent first."""
+        self._by_place = frequent[::-1]
+        self._places = np.argsort(self._by_place)
+        self._hashes = self._by_place[self._places]
+
+    def head(self, own: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+        """The first ``length`` shingles of a sorted set, and the place of the last of them."""
+        part, often, places = own[:length], np.zeros(length, bool), self._places[:0]
+        if len(self._hashes):
+            part = own[: length + 64]
+            while True:
+                at = np.minimum(np.searchsorted(self._hashes, part), len(self._hashes) - 1)
+                often = self._hashes[at] == part
+                if len(part) - often.sum() >= length or len(part) == len(own):
+                    break
+                part = own[: 2 * len(part)]
+            places = np.sort(self._places[at[often]])
+        plain = part[~often][:length]
+        if len(plain) == length:
+            return plain, int(plain[-1] >> np.uint64(2))
+        places = places[: length - len(plain)]
+        return np.concatenate([plain, self._by_place[places]]), self._FREQUENT + int(places[-1])
+
+
+def _set_hash(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def set_signatures(docs: DataFrame, doc_id: str, text: str, frequent: np.ndarray, params: JaccardParams) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, head)``: each document's set and the shingles to index it by."""
-    order = np.argsort(frequent)
-    # The most frequent shingle comes last of all.
-    ranks = (frequent[order], (len(frequent) - np.arange(len(frequent)))[order])
+    """``(row, doc_id, n_shingles, set_hash, head, head_end)``: each document's set and the shingles to index it by.
+
+    ``set_hash`` is NULL where there is nothing to link: no words, or no id.
+    """
     over, under, width = params.over, params.under, params.width
 
     def run(batches):
+        order = ShingleOrder(frequent)
         for batch in batches:
-            sizes, ids, heads = [], [], []
+            sizes, hashes, heads, ends = [], [], [], []
             for _, own in shingle_sets(batch.column(1), width):
                 n = len(own)
+                head, end = order.head(own, n - -(-over * n // under) + 1) if n else (own, None)
                 sizes.append(n)
-                ids.append(_set_id(own) if n else None)
-                heads.append(_ordered_head(own, n - -(-over * n // under) + 1, ranks).view(np.int64) if n else own.view(np.int64))
-            ends = np.cumsum([0, *map(len, heads)], dtype=np.int32)
+                hashes.append(_set_hash(own) if n else None)
+                heads.append(head.view(np.int64))
+                ends.append(end)
+            bounds = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             values = np.concatenate(heads) if heads else np.zeros(0, np.int64)
+            long = [pa.array(x, pa.int64()) for x in (sizes, hashes, ends)]
+            head = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(ids, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
-                ],
-                ["doc_id", "n_shingles", "set_id", "head"],
+                [batch.column(0), *long, head], ["doc_id", "n_shingles", "set_hash", "head_end", "head"]
             )
 
     rows = docs.select(F.col(doc_id).cast("long"), text)
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, set_id long, head array<long>")
+    found = rows.mapInArrow(run, "doc_id long, n_shingles long, set_hash long, head_end long, head array<long>")
+    set_hash = F.when(F.col("doc_id").isNotNull(), F.col("set_hash"))
+    return found.withColumns({"row": F.monotonically_increasing_id(), "set_hash": set_hash})
 
 
 def _full_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame, width: int) -> DataFrame:
@@ -157,10 +172,10 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame, width
 
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             kept, sets = [], []
-            for i, own in shingle_sets(batch.column(1), width):
-                if len(own) and _set_id(own) == ids[i]:
+            for i, own in shingle_sets(batch.column(2), width):
+                if _set_hash(own) == hashes[i]:
                     kept.append(ids[i])
                     sets.append(own.view(np.int64))
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -171,25 +186,31 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame, width
             )
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    found = texts.join(wanted.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
+    found = texts.join(broadcast_if_small(wanted), "doc_id").select("set_id", "set_hash", "text")
+    # Repeated rows of one document would give a set twice.
     return found.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
-def _choose_pivots(postings: DataFrame) -> DataFrame:
-    """``(set_id, pivot)``: the set that leads most of a set's index lists.
+def _choose_pivots(postings: DataFrame, classes: DataFrame, params: JaccardParams) -> DataFrame:
+    """``(set_id, pivot)`` for the sets of long index lists that have a similar leader.
 
     A list is led by its most central set, the one whose indexed shingles are
-    shared most, so that the members of a group of near copies agree on one.
+    shared most, so that the members of a group of near copies agree on one. A
+    set takes the leader it shares most of its lists with, if those are at
+    least a quarter of its indexed shingles. The choice affects the work, never
+    the result.
     """
-    central = postings.groupBy("set_id").agg(F.sum("n_sets").alias("weight"))
-    weighted = postings.select("shingle", "set_id").join(central, "set_id")
+    long_lists = postings.where(F.col("n_sets") >= params.long_list)
+    central = long_lists.groupBy("set_id").agg(F.sum("n_sets").alias("weight"))
+    weighted = long_lists.select("shingle", "set_id").join(central, "set_id")
     leaders = weighted.groupBy("shingle").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
     votes = (
-        postings.select("shingle", "set_id").join(leaders, "shingle")
+        long_lists.select("shingle", "set_id").join(leaders, "shingle")
         .groupBy("set_id", "leader").agg(F.count("*").alias("votes"))
     )
     best = votes.groupBy("set_id").agg(F.max(F.struct("votes", "leader")).alias("best"))
-    return best.select("set_id", F.col("best.leader.set_id").alias("pivot"))
+    chosen = best.join(classes.select("set_id", F.size("head").alias("indexed")), "set_id")
+    return chosen.where("4 * best.votes >= indexed").select("set_id", F.col("best.leader.set_id").alias("pivot"))
 
 
 def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
@@ -204,8 +225,7 @@ def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> D
         .select("set_id", "pivot", F.size("pivot_shingles").alias("n_pivot"), removed.alias("removed"), added.alias("added"))
     )
     cost = under * F.size("removed") + over * F.size("added")
-    close = 2 * F.size("removed") + F.size("added") <= F.col("n_pivot")  # a similarity of one half
-    return diff.where(close).withColumns({"cost": cost, "room": (under - over) * F.col("n_pivot")})
+    return diff.withColumns({"cost": cost, "room": (under - over) * F.col("n_pivot")})
 
 
 def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame:
@@ -237,20 +257,9 @@ def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame
     return pairs.join(left, "x").join(right, "z").where(enough).select("x", "z")
 
 
-def _links_across_families(postings: DataFrame, families: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
-    """Links between sets of different families, through index lists cut into blocks."""
+def _candidates_across_families(postings: DataFrame, families: DataFrame, classes: DataFrame, params: JaccardParams) -> DataFrame:
+    """Pairs ``(x, z)`` of different families that may link, from the index lists alone."""
     over, under = params.over, params.under
-    entries = stored(
-        postings.join(families, "set_id", "left").select(
-            "shingle", F.coalesce("pivot", "set_id").alias("family"), "set_id", "n_shingles", "place"
-        ),
-        "index",
-    )
-    blocks = entries.groupBy("shingle", "family").agg(
-        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"), F.min("place").alias("place")
-    )
-    mixed = blocks.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    blocks = stored(blocks.join(mixed, "shingle"), "blocks")
 
     def side(df, suffix, *shared):
         return df.select(*shared, *[F.col(c).alias(c + suffix) for c in df.columns if c not in shared])
@@ -264,20 +273,51 @@ def _links_across_families(postings: DataFrame, families: DataFrame, sets: DataF
             & ((over + under) * left >= over * (F.col(low1) + F.col(low2)))
         )
 
+    sets_reach = reach("n_shingles1", "n_shingles1", "place1", "n_shingles2", "n_shingles2", "place2")
+    entry = ["shingle", "set_id", "n_shingles", "place"]
+
+    # Short lists: set by set.
+    short = postings.where(F.col("n_sets") < params.long_list).select(*entry)
+    pairs = side(short, "1", "shingle").join(side(short, "2", "shingle"), "shingle").where("set_id1 < set_id2")
+
+    # Long lists: family by family, then set by set in the pairs of blocks that may hold a link.
+    entries = stored(
+        postings.where(F.col("n_sets") >= params.long_list)
+        .join(families, "set_id", "left").select(*entry, F.coalesce("pivot", "set_id").alias("family")),
+        "index",
+    )
+    blocks = entries.groupBy("shingle", "family").agg(
+        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"), F.min("place").alias("place")
+    )
     met = (
         side(blocks, "1", "shingle").join(side(blocks, "2", "shingle"), "shingle")
         .where((F.col("family1") < F.col("family2")) & reach("low1", "high1", "place1", "low2", "high2", "place2"))
         .select("shingle", "family1", "family2")
     )
-    pairs = (
-        met.join(side(entries, "1", "shingle"), ["shingle", "family1"])
-        .join(side(entries, "2", "shingle"), ["shingle", "family2"])
-        .where(reach("n_shingles1", "n_shingles1", "place1", "n_shingles2", "n_shingles2", "place2"))
-        .select(F.col("set_id1").alias("x"), F.col("set_id2").alias("z"))
-        .distinct()
+    across = met.join(side(entries, "1", "shingle"), ["shingle", "family1"]).join(
+        side(entries, "2", "shingle"), ["shingle", "family2"]
     )
+    ends = ["set_id1", "set_id2"]
+    found = pairs.where(sets_reach).select(*ends).union(
+        across.where(sets_reach).select(F.least(*ends).alias("set_id1"), F.greatest(*ends).alias("set_id2"))
+    ).distinct()
+
+    # Where a set's indexed shingles end first in the global order, all that it
+    # shares with the other set is among them or in its own rest.
+    heads = classes.select("set_id", "n_shingles", "head", "head_end")
+    both = found.join(side(heads, "1"), "set_id1").join(side(heads, "2"), "set_id2")
+    rest = F.when(F.col("head_end1") < F.col("head_end2"), F.col("n_shingles1") - F.size("head1")).otherwise(
+        F.col("n_shingles2") - F.size("head2")
+    )
+    most = F.size(F.array_intersect("head1", "head2")) + rest
+    possible = (over + under) * most >= over * (F.col("n_shingles1") + F.col("n_shingles2"))
+    return both.where(possible).select(F.col("set_id1").alias("x"), F.col("set_id2").alias("z"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
+    """The pairs that reach the threshold on their full sets."""
     common = F.size(F.array_intersect("sx", "sz"))
-    enough = (over + under) * common >= over * (F.size("sx") + F.size("sz"))
+    enough = (params.over + params.under) * common >= params.over * (F.size("sx") + F.size("sz"))
     return (
         pairs.join(sets.select(F.col("set_id").alias("x"), F.col("shingles").alias("sx")), "x")
         .join(sets.select(F.col("set_id").alias("z"), F.col("shingles").alias("sz")), "z")
@@ -294,35 +334,45 @@ def jaccard_groups(
     ``component_id`` is the smallest id among the documents that can be reached
     by links, the document's own included. A document whose text is NULL or has
     no words has an empty set and links with nothing. Rows that repeat an id
-    are separate documents with that id; a NULL id keeps its row and never
-    names a group that has other ids.
+    are separate documents with that id. A row without an id links with
+    nothing and has no component.
     """
     frequent = frequent_shingles(docs, text, params)
     signatures = stored(set_signatures(docs, doc_id, text, frequent, params), "signatures")
-    classes = signatures.where("set_id is not null").dropDuplicates(["set_id"])
-    indexed = classes.select("set_id", "n_shingles", F.posexplode("head").alias("place", "shingle"))
+    linkable = signatures.where("set_hash is not null")
+    firsts = stored(
+        linkable.groupBy("set_hash").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+        .select("set_hash", "first.doc_id", F.col("first.row").alias("set_id")),
+        "classes",
+    )
+    classes = signatures.withColumnRenamed("row", "set_id").join(
+        broadcast_if_small(firsts.select("set_id")), "set_id", "left_semi"
+    )
+
+    indexed = classes.select("set_id", F.col("n_shingles").cast("int"), F.posexplode("head").alias("place", "shingle"))
     shared = indexed.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     postings = stored(indexed.join(shared, "shingle"), "postings")
 
-    members = signatures.join(postings.select("set_id").distinct(), "set_id")
-    wanted = members.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_full_sets(docs, doc_id, text, wanted, params.width), "sets")
-    diffs = stored(_differences(_choose_pivots(postings), sets, params), "differences")
+    families = stored(_choose_pivots(postings, classes, params), "families")
+    candidates = stored(_candidates_across_families(postings, families, classes, params), "candidates")
+    compared = families.where("set_id != pivot")
+    used = compared.select("set_id").union(compared.select("pivot")).union(candidates.select("x")).union(candidates.select("z"))
+    sets = stored(_full_sets(docs, doc_id, text, firsts.join(used.distinct(), "set_id"), params.width), "sets")
+    diffs = stored(_differences(compared, sets, params), "differences")
 
     links = (
         diffs.where("cost <= room").select(F.col("set_id").alias("x"), F.col("pivot").alias("z"))
         .union(_links_within_families(diffs, params))
-        .union(_links_across_families(postings, diffs.select("set_id", "pivot"), sets, params))
+        .union(_confirmed(candidates, sets, params))
     )
     roots = connected_components(links, "x", "z")
 
-    lowest = signatures.groupBy("set_id").agg(F.min("doc_id").alias("lowest")).where("set_id is not null")
-    named = lowest.join(roots, lowest.set_id == roots.node, "left").select(
-        "set_id", "lowest", F.coalesce("root", "set_id").alias("root")
+    named = firsts.join(roots, firsts.set_id == roots.node, "left").select(
+        "set_hash", "doc_id", F.coalesce("root", "set_id").alias("root")
     )
-    names = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    by_set = named.join(names, "root").select("set_id", "component_id")
-    return signatures.join(by_set, "set_id", "left").select(
+    names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    by_set = named.join(names, "root").select("set_hash", "component_id")
+    return signatures.join(by_set, "set_hash", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.sources import output_dir
 
@@ -25,3 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark a table of a few numbers a row for a broadcast join, if its counted rows allow it.
+
+    Larger tables are returned as they are and join through a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
