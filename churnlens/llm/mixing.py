@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import broadcast_if_small, read_corpus_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -161,6 +161,25 @@ def mix_documents(
     return joined.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
+def repeated_documents(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", params: MixParams = MixParams()
+) -> DataFrame:
+    """The documents of the mix, each as many times as the words taken from it fill it, rounded.
+
+    Rounding follows the id, so that over a source the words still come near
+    its target. Documents of which nothing is taken are left out. Rows without
+    an id can't be told apart and are left out too.
+    """
+    mix = mix_documents(docs, doc_id, text, source, params)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(params.seed + 1)), F.lit(1000)) / 1000
+    times = mix.where("size > 0").groupBy(F.col("doc_id").alias(doc_id)).agg(
+        F.floor(F.sum("taken") / F.sum("size") + F.first(chance)).cast("int").alias("_times")
+    )
+    chosen = docs.join(broadcast_if_small(times.where("_times > 0")), doc_id)
+    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return chosen.select(*docs.columns, copies.alias("_copy")).drop("_copy")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document gives to a mix of 150 % of the corpus with weights 5, 2 and 1."""
     mix = mix_documents(read_corpus_table(spark, data_dir, "documents"))

@@ -9,9 +9,11 @@ rank among the pieces of its length.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 
@@ -23,10 +25,14 @@ from pyspark.sql import functions as F
 from churnlens.llm.storage import read_corpus_table, stored
 
 END_OF_DOCUMENT = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_MOST_WORDS_HELD = 400_000
+# How byte-level BPE with this vocabulary splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TEXT_END_MARK = "<|endoftext|>"
+
+_SPACE_RUN = re.compile(r"\s\s")
+_MOST_WORDS_HELD = 1_000_000
 _TOKENIZERS: dict[str, "WordCachingTokenizer"] = {}
 
 
@@ -35,29 +41,37 @@ class WordCachingTokenizer:
 
     Byte-level BPE never merges across the start of a word with its leading
     space, so the ids of a text are those of its words in a row. Texts in which
-    white space meets white space are encoded whole.
+    white space meets white space are encoded whole. The ids equal those of the
+    ``tokenizers`` library for the same vocabulary, the text end mark included.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._bpe = tiktoken.Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END_MARK: len(ranks)}
+        )
         self._words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if _DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self._words) > _MOST_WORDS_HELD:
-            self._words = {}
-        new = list({w for ws in split if ws for w in ws[1:]} - self._words.keys())
-        self._words.update(zip(new, self._encode([f" {w}" for w in new])))
-        known = self._words.__getitem__
-        whole = iter(self._encode([t if ws is None else ws[0] for t, ws in zip(texts, split)]))
-        return [next(whole) + (b"".join(map(known, ws[1:])) if ws else b"") for ws in split]
+    def _encode(self, text: str) -> bytes:
+        if TEXT_END_MARK in text:
+            return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
+        return array("I", self._bpe.encode_ordinary(text)).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if _SPACE_RUN.search(text):
+            return self._encode(text)
+        first, *rest = text.split(" ")
+        words = self._words
+        for word in {w for w in rest if w not in words}:
+            words[word] = self._encode(f" {word}")
+        ids = self._encode(first) + b"".join(map(words.__getitem__, rest))
+        if len(words) > _MOST_WORDS_HELD:
+            words.clear()
+        return ids
 
 
 def _tokenizer(path: str) -> WordCachingTokenizer:
@@ -66,7 +80,7 @@ def _tokenizer(path: str) -> WordCachingTokenizer:
     return _TOKENIZERS[path]
 
 
-def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, capacity: int, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, doc_id: str, text_column: str, tokenizer: str, capacity: int, keep_ids: bool = False) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32[, ids])``: each document's tokens, cut where too long.
 
     A document is its token ids and the end mark 0. One longer than
@@ -80,10 +94,9 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, capaci
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column(1).to_pylist()]
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
-                    ids += end
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = encoder.encode(text or "") + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -96,7 +109,7 @@ def token_pieces(docs: DataFrame, doc_id: str, text: str, tokenizer: str, capaci
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:keep], kinds)], names[:keep])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, schema)
+    return docs.select(F.col(doc_id).cast("long"), text_column).mapInArrow(run, schema)
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -193,5 +206,5 @@ def pack_documents(
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens; the tokenizer comes from ``TOKENIZER_DIR``."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     return pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer)

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
@@ -53,7 +53,7 @@ class JaccardParams:
     over: int = 4
     under: int = 5
     frequent: int = 50_000
-    long_list: int = 8
+    long_list: int = 32
 
 
 _COUNT_EVERY = 4_000_000
@@ -230,23 +230,24 @@ def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> D
 
 def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame:
     """Links between sets of one pivot that do not both link to it, from their differences alone."""
-    # A set that links to the pivot needs a partner that does not, so a family needs one of those.
-    apart = diffs.where("cost > room").select("pivot").distinct()
-    family = diffs.join(apart, "pivot", "left_semi")
-    # Removed shingles must not meet added ones: their hashes are turned around.
-    items = family.select(
-        "pivot", "set_id", "cost", "room", (F.size("removed") + F.size("added")).alias("n"),
-        F.explode(F.concat("added", F.transform("removed", lambda h: F.bitwise_not(h)))).alias("item"),
-    )
-    shared = items.groupBy("pivot", "item").agg(F.count("*").alias("n_sets"))
-    order = Window.partitionBy("pivot", "set_id").orderBy("n_sets", "item")
-    placed = stored(
-        items.join(shared, ["pivot", "item"]).withColumn("place", F.row_number().over(order)).where("n_sets > 1"),
-        "difference-index",
+    # A set that links to the pivot needs a partner that does not, so a family
+    # needs one of those, and the set needs differences enough to share with it.
+    apart = diffs.where("cost > room").groupBy("pivot").agg(F.min("cost").alias("nearest"))
+    n = F.size("removed") + F.size("added")
+    family = diffs.withColumn("n", n).join(apart, "pivot").where(
+        (F.col("cost") > F.col("room")) | (params.under * F.col("n") >= F.col("nearest") - F.col("room"))
     )
+    # Added shingles come first in the order of differences, as few sets share
+    # them. Removed ones must not meet added ones: their hashes are turned around.
+    items = F.concat("added", F.transform("removed", lambda h: F.bitwise_not(h)))
     # Common differences needed with any partner that does not link to the pivot.
     needed = F.ceil((F.col("cost") + 1) / (params.over + params.under))
-    placed = placed.withColumn("indexed", F.col("place") <= F.col("n") - needed + 1)
+    indexed = F.col("n") - needed + 1
+    length = F.when(F.col("cost") > F.col("room"), F.col("n")).otherwise(indexed).cast("int")
+    placed = family.select(
+        "pivot", "set_id", "cost", "room", indexed.alias("until"),
+        F.posexplode(F.slice(items, 1, length)).alias("place", "item"),
+    ).withColumn("indexed", F.col("place") < F.col("until"))
     x = placed.where("cost > room").select("pivot", "item", F.col("set_id").alias("x"), F.col("indexed").alias("x_indexed"))
     z = placed.where("indexed").select("pivot", "item", F.col("set_id").alias("z"), (F.col("cost") > F.col("room")).alias("z_apart"))
     pairs = x.join(z, ["pivot", "item"]).where("x != z and (not z_apart or (x_indexed and x < z))").select("x", "z").distinct()

@@ -13,12 +13,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# Bytes of words: all but the separators; and letters and digits alone, with all non-ASCII characters.
+ANY_WORD = np.ones(256, bool)
+ANY_WORD[[32, *range(9, 14)]] = False
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 # Texts are scanned in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
+_LOWER_VALUES = _BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -51,12 +59,20 @@ class WordSlice:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def prefix_hashes(self, length: int) -> np.ndarray:
+        """Hash of the first ``length`` bytes of every word, or of the whole word where it is shorter."""
+        until = np.minimum(self.starts + length, self.ends)
+        total = self.sums[until] - self.sums[self.starts]
+        return mix(total * _powers(_BASE_INVERSE, "down", len(self.data))[self.starts])
 
 
-def scan_words(texts: pa.Array, lower: bool = True) -> Iterator[WordSlice]:
+def scan_words(texts: pa.Array, lower: bool = True, word_bytes: np.ndarray = ANY_WORD) -> Iterator[WordSlice]:
     """Hash every word of every text (NULL counts as empty), slice by slice.
 
-    ``lower`` folds the letters A to Z to lower case before hashing.
+    ``lower`` folds the letters A to Z to lower case before hashing;
+    ``word_bytes`` tells which byte values make up words.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -70,13 +86,13 @@ def scan_words(texts: pa.Array, lower: bool = True) -> Iterator[WordSlice]:
     i = 0
     while i < n:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
-        yield _scan(i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], lower)
+        yield _scan(i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], lower, word_bytes)
         i = j
 
 
-def _scan(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> WordSlice:
+def _scan(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, word_bytes: np.ndarray) -> WordSlice:
     size = len(data)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     closes = inside.copy()
@@ -86,14 +102,11 @@ def _scan(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Wor
     closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(begins)
     ends = np.flatnonzero(closes) + 1
-    if len(starts):
-        folded = np.where((data >= 65) & (data <= 90), data + 32, data) if lower else data
-        values = _BYTE_VALUES[folded] * _powers(_BASE, "up", size)
-        values[~inside] = 0
-        hashes = mix(np.add.reduceat(values, starts) * _powers(_BASE_INVERSE, "down", size)[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return WordSlice(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    # A word's hash is a polynomial in its bytes, taken from running sums over the slice.
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * _powers(_BASE, "up", size), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, "down", size)[starts])
+    return WordSlice(first, hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
