@@ -16,7 +16,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,12 @@ OTHER_MARKS = re.compile(
 )
 
 
+@lru_cache(maxsize=10_000)
+def telling_marks(own: str) -> tuple[bool, bool]:
+    """Whether an element's name and attributes speak for main text, and for anything else."""
+    return bool(CONTENT_MARKS.search(own)), bool(OTHER_MARKS.search(own))
+
+
 @dataclass(slots=True)
 class Node:
     """A block element; its texts and child blocks are in ``parts``, in page order."""
@@ -76,12 +84,8 @@ class PageReader(HTMLParser):
         if self.at.tag in CLOSES.get(tag, ("p",) if tag in OPENS_BLOCK else ()):
             self.at = self.at.parent
         own = " ".join([tag, *[v for k, v in attrs if k in ("class", "id", "role") and v]]).lower()
-        marked = tag not in ("html", "body")
-        child = Node(
-            tag, self.at, self.at.depth + 1,
-            self.at.content or marked and bool(CONTENT_MARKS.search(own)),
-            self.at.other or marked and bool(OTHER_MARKS.search(own)),
-        )
+        content, other = telling_marks(own) if tag not in ("html", "body") else (False, False)
+        child = Node(tag, self.at, self.at.depth + 1, self.at.content or content, self.at.other or other)
         self.at.parts.append(child)
         self.at = child
 
@@ -124,10 +128,10 @@ def read_page(html: str) -> list[Node]:
     for node in nodes:
         up = node.parent or node
         node.features = [float(x) for x in (
-            node.content, node.other, min(node.depth, 20), np.log1p(node.text), node.links / max(node.text, 1),
-            np.log1p(node.text / node.nodes), min(alike[id(node.parent), node.tag], 50), before / total, up.text / total,
+            node.content, node.other, min(node.depth, 20), log1p(node.text), node.links / max(node.text, 1),
+            log1p(node.text / node.nodes), min(alike[id(node.parent), node.tag], 50), before / total, up.text / total,
             re.fullmatch("h[1-6]", node.tag) is not None, node.tag == "p", node.tag in ("li", "td", "th"),
-            np.log1p(up.text / up.nodes), 100 * node.marks / max(node.text, 1),
+            log1p(up.text / up.nodes), 100 * node.marks / max(node.text, 1),
         )]
         before += node.own
     return nodes
@@ -237,14 +241,18 @@ def extract_text(
     Without trees, telling elements and attributes alone decide.
     """
 
-    def main_text(source: str) -> str:
-        nodes = read_page(source)
-        features = np.array([n.features for n in nodes])
-        return decode(nodes, trees.odds(features) if trees else 1.0 - 3.0 * features[:, 1], params.price)
+    def main_texts(sources: list[str | None]) -> list[str]:
+        read = [read_page(source or "") for source in sources]
+        features = np.array([node.features for nodes in read for node in nodes])
+        odds = trees.odds(features) if trees else 1.0 - 3.0 * features[:, 1]
+        return [decode(nodes, own, params.price) for nodes, own in zip(read, np.split(odds, np.cumsum([len(n) for n in read])[:-1]))]
 
     def run(batches):
         for batch in batches:
-            texts = [main_text(v.as_py()) if v.is_valid else "" for v in batch.column(2)]
+            texts = []
+            # A few pages at a time bound the memory and still share the work on the trees.
+            for at in range(0, batch.num_rows, 64):
+                texts += main_texts(batch.column(2).slice(at, 64).to_pylist())
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

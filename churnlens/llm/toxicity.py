@@ -30,9 +30,9 @@ class ToxicityParams:
     kind weighted by its number of documents.
     """
 
-    toxic: int = 3000
-    plain: int = 6000
-    longest: int = 20_000
+    toxic: int = 1500
+    plain: int = 2500
+    longest: int = 8_000
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
     bits: int = 20
     least_documents: int = 5
@@ -45,7 +45,7 @@ def word_features(part, params: ToxicityParams) -> np.ndarray:
     """Hashed feature numbers of every word: the word itself, then its prefixes."""
     mask = np.uint64((1 << params.bits) - 1)
     rows = [part.hashes] + [part.prefix_hashes(k) + np.uint64(k) for k in params.prefixes]
-    return np.stack([(h & mask).astype(np.int64) for h in rows])
+    return np.stack([(h & mask).astype(np.int32) for h in rows])
 
 
 def marginals(scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> np.ndarray:
