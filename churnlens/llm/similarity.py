@@ -240,10 +240,13 @@ def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame
     # Added shingles come first in the order of differences, as few sets share
     # them. Removed ones must not meet added ones: their hashes are turned around.
     items = F.concat("added", F.transform("removed", lambda h: F.bitwise_not(h)))
-    # Common differences needed with any partner that does not link to the pivot.
-    needed = F.ceil((F.col("cost") + 1) / (params.over + params.under))
-    indexed = F.col("n") - needed + 1
-    length = F.when(F.col("cost") > F.col("room"), F.col("n")).otherwise(indexed).cast("int")
+    # Common differences needed with a partner that does not link to the pivot,
+    # and with any partner: that one holds them too, so it costs at least as much.
+    with_apart = F.ceil((F.col("cost") + F.col("nearest") - F.col("room")) / (params.over + params.under))
+    with_any = F.greatest(F.ceil((F.col("cost") - F.col("room")) / params.under), F.lit(1))
+    indexed = F.col("n") - with_apart + 1
+    is_apart = F.col("cost") > F.col("room")
+    length = F.greatest(F.when(is_apart, F.col("n") - with_any + 1).otherwise(indexed), F.lit(0)).cast("int")
     placed = family.select(
         "pivot", "set_id", "cost", "room", indexed.alias("until"),
         F.posexplode(F.slice(items, 1, length)).alias("place", "item"),

@@ -30,11 +30,11 @@ class ToxicityParams:
     kind weighted by its number of documents.
     """
 
-    toxic: int = 1500
+    toxic: int = 1000
     plain: int = 2500
-    longest: int = 8_000
+    longest: int = 5_000
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
-    bits: int = 20
+    bits: int = 19
     least_documents: int = 5
     least_share: float = 0.97
     epochs: int = 30
