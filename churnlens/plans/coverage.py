@@ -174,29 +174,31 @@ def coverage_gap_stats(spells: DataFrame) -> DataFrame:
 
 
 RENEWAL_GAP_DAYS = 31
-MAX_MERGE_ROUNDS = 50
 
 
-def merge_chains_sharing_ids(labelled: DataFrame, max_rounds: int = MAX_MERGE_ROUNDS) -> DataFrame:
+def merge_chains_sharing_ids(labelled: DataFrame) -> DataFrame:
     """Give every row the smallest chain label reachable through shared subscription ids.
 
     Rows of one subscription id are one node, so chains sharing an id are one
     chain. Each round moves every chain to the smallest label among the chains
-    its ids touch, and stops when no row changes; each round is checkpointed
-    so the plan does not grow with the rounds. Most ids have one row, so this
-    usually ends after the first round.
+    its ids touch, and on to where that chain itself moves, until no row
+    changes. That second step makes the rounds grow with the logarithm of the
+    longest row of linked chains. Each round is checkpointed so the plan does
+    not grow with the rounds. Most ids have one row, so this usually ends after
+    the first round.
     """
-    for _ in range(max_rounds):
+    while True:
         per_id = labelled.groupBy("subscription_id").agg(F.min("chain").alias("_id_chain"))
         per_chain = labelled.join(per_id, "subscription_id").groupBy("chain").agg(
             F.min("_id_chain").alias("_merged")
         )
+        onward = per_chain.select(F.col("chain").alias("_merged"), F.col("_merged").alias("_onward"))
+        per_chain = per_chain.join(onward, "_merged").select("chain", F.col("_onward").alias("_merged"))
         moved = reliable_checkpoint(labelled.join(per_chain, "chain"))
         changed = moved.where(F.col("_merged") != F.col("chain")).limit(1).count()
         labelled = moved.drop("chain").withColumnRenamed("_merged", "chain")
         if changed == 0:
             return labelled
-    raise RuntimeError("renewal chains did not settle; raise max_rounds")
 
 
 def renewal_chains(facts: DataFrame, gap_days: int = RENEWAL_GAP_DAYS) -> DataFrame:
@@ -212,7 +214,8 @@ def renewal_chains(facts: DataFrame, gap_days: int = RENEWAL_GAP_DAYS) -> DataFr
       on the same day never follow each other), which stay alone.
 
     The sweep counts, per customer and day, how many earlier start days still
-    reach it (+1 on a start day, -1 the day after its furthest reach), using the
+    reach it (+1 on a start day, -1 the day after its furthest reach; neither for
+    a row that ends too long before it starts to reach any day), using the
     distributed running totals; a subscription id with several rows joins the
     chains of all its rows.
     """
@@ -235,7 +238,7 @@ def renewal_chains(facts: DataFrame, gap_days: int = RENEWAL_GAP_DAYS) -> DataFr
                          F.col("start_date").alias("start_date")),
             )
         ),
-    ).where(F.col("reach").isNotNull() | (F.col("kind") != 0))
+    ).where((F.col("kind") == 1) | (F.col("reach") >= F.col("start_date")))
     order = ["customer_id", "day", "kind", "start_date"]
     swept = running_totals(events, order, ["delta"]).drop("_position")
     starts = swept.withColumn(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -289,46 +290,23 @@ def model_comparison(model_table: DataFrame) -> tuple[DataFrame, dict[str, Pipel
 # --- chi-square feature ranking ---------------------------------------------------------------
 
 
+_TAIL_NODES, _TAIL_WEIGHTS = np.polynomial.legendre.leggauss(200)
+
+
 def chi2_upper_tail(x: float, dof: int) -> float:
     """P(X >= x) for a chi-square variable with ``dof`` degrees of freedom.
 
-    The regularized upper incomplete gamma function Q(dof/2, x/2), by its power
-    series below a + 1 and by a continued fraction above (Numerical Recipes).
+    The square root of half the variable has a bell-shaped density whose width
+    is about one half for any ``dof``, so one fixed quadrature over a stretch of
+    that scale covers everything from 1 to hundreds of millions.
     """
-    if dof <= 0:
-        return 1.0
-    if x <= 0:
+    if dof <= 0 or x <= 0:
         return 1.0
-    a, z = dof / 2.0, x / 2.0
-    gln = math.lgamma(a)
-    if z < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10000):
-            ap += 1.0
-            term *= z / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(-z + a * math.log(z) - gln))
-    tiny = 1e-300
-    b = z + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return min(1.0, math.exp(-z + a * math.log(z) - gln) * h)
+    a, start, centre = dof / 2.0, math.sqrt(x / 2.0), math.sqrt(dof / 2.0)
+    low, high = max(start, centre - 8.0), max(start, centre) + 8.0
+    u = low + (high - low) * (_TAIL_NODES + 1) / 2
+    density = 2 * np.exp((2 * a - 1) * np.log(u) - u * u - math.lgamma(a))
+    return float(min(1.0, (high - low) / 2 * (_TAIL_WEIGHTS @ density)))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -283,11 +283,13 @@ def churn_rate_by_tenure_band(base: DataFrame) -> DataFrame:
     return _churn_counts(base.groupBy(tenure_band().alias("tenure_band")))
 
 
-def payment_band(unpaid: str = "n_not_paid", subscriptions: str = "n_subscriptions") -> F.Column:
+def payment_band(paid: str = "n_paid", unpaid: str = "n_not_paid", subscriptions: str = "n_subscriptions") -> F.Column:
+    """A subscription may be neither paid nor unpaid: its status can be unknown."""
     share = safe_ratio(unpaid, subscriptions)
     return (
         F.when(F.col(subscriptions) == 0, "no subscription")
-        .when(F.col(unpaid) == 0, "always paid")
+        .when(F.col(paid) == F.col(subscriptions), "always paid")
+        .when(F.col(unpaid) == 0, "status unknown")
         .when(share < 0.5, "some unpaid")
         .otherwise("mostly unpaid")
     )

@@ -161,7 +161,8 @@ FROM base GROUP BY 1"""
 
 CHURN_RATE_BY_PAYMENT_BAND_SQL = _with_base(
     """SELECT CASE WHEN n_subscriptions = 0 THEN 'no subscription'
-            WHEN n_not_paid = 0 THEN 'always paid'
+            WHEN n_paid = n_subscriptions THEN 'always paid'
+            WHEN n_not_paid = 0 THEN 'status unknown'
             WHEN CAST(n_not_paid AS DOUBLE) / n_subscriptions < 0.5 THEN 'some unpaid'
             ELSE 'mostly unpaid' END AS payment_band,
        CAST(count(*) AS BIGINT) AS n_customers,

@@ -64,8 +64,12 @@ def _log_sink(table_dir: str):
 
 
 def row_hash(columns) -> F.Column:
-    """A 256-bit fingerprint of a whole row; equal rows (NULLs included) share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """A 256-bit fingerprint of a whole row; equal rows (NULLs included) share it.
+
+    Timestamps count to the microsecond, which the default format would cut.
+    """
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), exact), 256)
 
 
 def distinct_rows_stream(stream: DataFrame, horizon: str | None = None) -> DataFrame:
