@@ -308,7 +308,9 @@ def _candidates_across_families(postings: DataFrame, families: DataFrame, classe
 
     # Where a set's indexed shingles end first in the global order, all that it
     # shares with the other set is among them or in its own rest.
-    heads = classes.select("set_id", "n_shingles", "head", "head_end")
+    found = stored(found, "met")
+    met_sets = found.select(F.col("set_id1").alias("set_id")).union(found.select("set_id2")).distinct()
+    heads = classes.select("set_id", "n_shingles", "head", "head_end").join(broadcast_if_small(met_sets), "set_id", "left_semi")
     both = found.join(side(heads, "1"), "set_id1").join(side(heads, "2"), "set_id2")
     rest = F.when(F.col("head_end1") < F.col("head_end2"), F.col("n_shingles1") - F.size("head1")).otherwise(
         F.col("n_shingles2") - F.size("head2")
