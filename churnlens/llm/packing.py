@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TEXT_END_MARK = "<|endoftext|>"
 
 _SPACE_RUN = re.compile(r"\s\s")
-_MOST_WORDS_HELD = 1_000_000
+_MOST_WORDS_HELD = 250_000
 _TOKENIZERS: dict[str, "WordCachingTokenizer"] = {}
 
 

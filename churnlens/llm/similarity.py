@@ -56,7 +56,7 @@ class JaccardParams:
     long_list: int = 32
 
 
-_COUNT_EVERY = 4_000_000
+_COUNT_EVERY = 2_000_000
 
 
 def frequent_shingles(docs: DataFrame, text: str, params: JaccardParams) -> np.ndarray:

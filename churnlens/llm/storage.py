@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from churnlens.sources import output_dir
 
 
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MOST_ARROW_BYTES = 8_000_000
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table (``documents``, ``pages``, ``labels`` ...) of a data folder."""
+    """One corpus table (``documents``, ``pages``, ``labels`` ...) of a data folder.
+
+    Texts differ widely in length, so the session's Arrow batches are bounded by
+    bytes from here on: a batch of thousands of long texts would not fit a worker.
+    """
+    spark.conf.set(_ARROW_BYTES, _MOST_ARROW_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
