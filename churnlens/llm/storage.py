@@ -11,7 +11,7 @@ from churnlens.sources import output_dir
 
 
 _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_MOST_ARROW_BYTES = 8_000_000
+_MOST_ARROW_BYTES = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
