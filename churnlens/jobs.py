@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
-from churnlens.plans import coverage, features, modeling, operations, quality, refresh, reports
+from churnlens.plans import (
+    coverage,
+    features,
+    forecast,
+    modeling,
+    operations,
+    preparation,
+    quality,
+    refresh,
+    reports,
+    risk,
+)
+from churnlens.sources.raw import table_path
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -93,6 +105,25 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_table(spark, data_dir)
 
 
+def forward_churn_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base table as known on a past date, labelled by what happened later; published as a new version."""
+    t = _raw(spark, data_dir)
+    base = forecast.forward_churn_base_table(
+        t["subscribers"], t["meal_plans"], t["subscriptions"], t["deliveries"], t["complaints"]
+    )
+    return publish_and_read(base, output_dir(spark, "tables", "forward_churn_base_table"))
+
+
+def subscription_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewal and payment dates of all subscription rows as timestamps."""
+    return preparation.subscription_timestamps(read_table(spark, data_dir, "subscriptions"))
+
+
+def complaint_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, day and age in days of all complaint rows."""
+    return preparation.complaint_date_parts(read_table(spark, data_dir, "complaints"))
+
+
 # --- base-table reports ---------------------------------------------------------------
 
 
@@ -375,7 +406,10 @@ def random_forest_regressor_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored by a model tuned and fitted on the other half."""
-    return modeling.cross_fit_scores(_fitting_table(spark, data_dir))
+    fitting = _fitting_table(spark, data_dir)
+    scores = reliable_checkpoint(modeling.cross_fit_scores(fitting))
+    fitting.unpersist()
+    return scores
 
 
 def build_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +417,7 @@ def build_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = reliable_checkpoint(build_base_table(spark, data_dir))
     fitting = modeling.materialize(features.model_table(base))
     scores = reliable_checkpoint(modeling.cross_fit_scores(fitting))
+    fitting.unpersist()
     return modeling.churn_risk_report(scores, base)
 
 
@@ -420,7 +455,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features most associated with churn by chi-square, on the training half."""
     train = _half(build_model_table(spark, data_dir), "train")
-    long = modeling.feature_vectors_long(train).join(train.select("customer_id", "label"), "customer_id")
+    long = modeling.feature_vectors_long(train, keep=("label",))
     return modeling.chi_square_feature_ranking(long.select("feature", "value", "label"))
 
 
@@ -448,6 +483,26 @@ def coverage_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_gap_stats(spells)
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer and per covered month, by start cohort."""
+    return coverage.customer_lifetime_value(reliable_checkpoint(subscription_facts(spark, data_dir)))
+
+
+# --- published risk reports -----------------------------------------------------------
+
+
+def churn_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who entered or left the riskiest tenth since the previous report."""
+    previous, current = (spark.read.parquet(table_path(data_dir, f"{x}_risk_report")) for x in ("previous", "current"))
+    return risk.churn_model_drift(previous, current)
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue and expected loss per region, from the current risk report."""
+    report = spark.read.parquet(table_path(data_dir, "current_risk_report"))
+    return risk.revenue_at_risk(report, read_table(spark, data_dir, "subscribers"), subscription_facts(spark, data_dir))
+
+
 # --- nightly entry point --------------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ operators here compute the same running totals across the whole cluster:
    distribution, so even a value shared by a third of the rows is spread over
    many tasks when the ordering ends in a unique tie-break);
 2. sort inside each partition and take local running sums in one Arrow-batched
-   pass per partition (``mapInPandas``);
+   pass per partition (``mapInArrow``);
 3. checkpoint that result to the shared folder, which pins the partition
    numbers and cuts the lineage;
 4. sum each partition (a table with one row per partition), turn those sums
@@ -21,6 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,20 +46,25 @@ def _sort_column(spec) -> Column:
     return F.col(spec).asc_nulls_first()
 
 
-def _local_running_sums(values: Sequence[str]):
-    """Per-partition running sums, carried across the Arrow batches of a partition."""
+def _local_running_sums(values: Sequence[str], names: Sequence[str], integral: Sequence[bool]):
+    """Per-partition running sums, carried across the Arrow batches of a partition.
+
+    The rows' own columns pass through as they are, so 64-bit ids beside NULLs stay exact.
+    """
 
     def run(batches):
         part = TaskContext.get().partitionId()
-        carry = {v: 0 for v in values}
-        for pdf in batches:
-            pdf[_PART] = part
-            for v in values:
-                local = pdf[v].fillna(0).cumsum() + carry[v]
-                pdf[f"_lcum_{v}"] = local
-                if len(local):
-                    carry[v] = local.iloc[-1]
-            yield pdf
+        kinds = [pa.int64() if whole else pa.float64() for whole in integral]
+        carry = [pa.scalar(0, kind) for kind in kinds]
+        for batch in batches:
+            sums = []
+            for i, (v, kind) in enumerate(zip(values, kinds)):
+                own = pc.fill_null(batch.column(batch.schema.get_field_index(v)).cast(kind), pa.scalar(0, kind))
+                sums.append(pc.cumulative_sum(own, start=carry[i]))
+                if len(own):
+                    carry[i] = sums[i][-1]
+            place = pa.array(np.full(batch.num_rows, part, np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, place, *sums], names)
 
     return run
 
@@ -67,13 +75,16 @@ def running_totals(
     values: Sequence[str],
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``cum_<v>`` (inclusive) and ``prev_cum_<v>`` (exclusive) running sums.
 
     ``order_by`` items are column names (ascending), ``(name, "desc")`` pairs or
     Columns. The ordering should be total (end in a unique key) when ties would
     change the result. With ``partition_by`` the sums restart for every value of
-    those columns. NULL values count as 0.
+    those columns, which must not be NULL. ``few_groups`` says that they have
+    few values by nature, such as names of models or columns; these are then
+    broadcast, and no value gathers its rows in one task. NULL values count as 0.
     """
     values = list(values)
     order_cols = [F.col(c).asc_nulls_first() for c in partition_by] + [
@@ -98,7 +109,14 @@ def running_totals(
     )
     local = (
         ranged.sortWithinPartitions(*order_cols)
-        .mapInPandas(_local_running_sums(values_all), T.StructType(out_fields))
+        .mapInArrow(
+            _local_running_sums(
+                values_all,
+                [f.name for f in out_fields],
+                [isinstance(counted.schema[v].dataType, _INTEGRAL) for v in values_all],
+            ),
+            T.StructType(out_fields),
+        )
     )
     local = reliable_checkpoint(local)
 
@@ -121,7 +139,7 @@ def running_totals(
         starts = out.groupBy(*partition_by).agg(
             *[F.min_by(f"prev_cum_{v}", f"cum_{_ROW}").alias(f"_seg_{v}") for v in values_all]
         )
-        out = out.join(starts, list(partition_by), "left")
+        out = out.join(F.broadcast(starts) if few_groups else starts, list(partition_by), "left")
         for v in values_all:
             out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") - F.col(f"_seg_{v}"))
             out = out.withColumn(f"prev_cum_{v}", F.col(f"prev_cum_{v}") - F.col(f"_seg_{v}"))

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.ordered import running_totals
+
+QUARTILES = (0.25, 0.5, 0.75)
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -60,19 +63,53 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return _per_column(df.agg(*aggs), columns, ["n", "mean", "stddev", "min_value", "max_value"])
 
 
+def _exact_quartiles(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Quartiles from the running counts of distinct values, spread over all tasks.
+
+    Rows are counted per column and value first; the order statistics are then
+    found by their positions, so no task holds the values of a whole column.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), x.cast(T.DoubleType()).alias("value")) for name, x in values.items()]
+    )
+    counts = (
+        df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    placed = running_totals(counts, ["value"], ["rows"], partition_by=["column_name"], few_groups=True)
+    position = F.col("q") * (F.col("n") - 1)
+    wanted = (
+        placed.groupBy("column_name").agg(F.sum("rows").alias("n"))
+        .withColumn("q", F.explode(F.array(*map(F.lit, QUARTILES))))
+        .withColumns({"low": F.floor(position), "high": F.ceil(position), "beyond": position - F.floor(position)})
+    )
+
+    def value_at(place: str) -> Column:
+        return F.max(F.when((F.col("prev_cum_rows") <= F.col(place)) & (F.col(place) < F.col("cum_rows")), F.col("value")))
+
+    # Three rows per profiled column.
+    near = placed.join(F.broadcast(wanted), "column_name").where("prev_cum_rows <= high and low < cum_rows")
+    found = near.groupBy("column_name", "n", "q", "beyond").agg(value_at("low").alias("at_low"), value_at("high").alias("at_high"))
+    between = (1 - F.col("beyond")) * F.col("at_low") + F.col("beyond") * F.col("at_high")
+    by_column = found.groupBy("column_name").agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("q") == q, between)).alias(f"p{100 * q:.0f}") for q in QUARTILES]
+    )
+    names = df.sparkSession.createDataFrame([(name,) for name in values], "column_name string")
+    return names.join(by_column, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast(T.LongType())))
+
+
 def quartiles(df: DataFrame, values: Mapping[str, Column], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """``column_name, n, p25, p50, p75`` of named value expressions.
 
-    Exact quartiles interpolate linearly between order statistics; Spark's
-    exact ``percentile`` keeps one counter per distinct value, so its memory
-    follows the number of distinct values, not the rows. ``exact=False`` uses
-    ``percentile_approx`` (rank error at most 1/accuracy of n).
+    Exact quartiles interpolate linearly between order statistics.
+    ``exact=False`` uses ``percentile_approx`` (rank error at most 1/accuracy of n).
     """
-    probs = [0.25, 0.5, 0.75]
+    if exact:
+        return _exact_quartiles(df, values)
     aggs = []
     for name, x in values.items():
         x = x.cast(T.DoubleType())
-        q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
+        q = F.percentile_approx(x, list(QUARTILES), accuracy)
         aggs += [F.count(x).alias(f"n__{name}"), q.alias(f"q__{name}")]
     long = _per_column(df.agg(*aggs), list(values), ["n", "q"])
     return long.select(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.functions import quarter_start, safe_ratio
+from churnlens.functions import MONEY_TYPE, quarter_start, safe_ratio
 from churnlens.operators.ordered import global_rank, running_totals
 from churnlens.sources.store import reliable_checkpoint
 
@@ -32,11 +32,11 @@ ACTIVITY_LAST_MONTH = dt.date(2019, 6, 1)
 RETENTION_MONTHS = (0, 3, 6, 12, 24)
 
 
-def coverage_interval(facts: DataFrame) -> DataFrame:
-    """Rows with ``cover_from`` and ``cover_to`` (inclusive); empty intervals dropped."""
+def coverage_interval(facts: DataFrame, *keep: str) -> DataFrame:
+    """Rows with ``cover_from`` and ``cover_to`` (inclusive) and the columns to keep; empty intervals dropped."""
     to = F.coalesce("coverage_end", "end_date")
     return (
-        facts.select("subscription_id", "customer_id", F.col("start_date").alias("cover_from"), to.alias("cover_to"))
+        facts.select("subscription_id", "customer_id", F.col("start_date").alias("cover_from"), to.alias("cover_to"), *keep)
         .where(F.col("cover_from").isNotNull() & F.col("cover_to").isNotNull())
         .where(F.col("cover_from") <= F.col("cover_to"))
     )
@@ -115,9 +115,12 @@ def subscription_spells(facts: DataFrame) -> DataFrame:
     seen at coverage 0 and ends at a -1 event that brings coverage back to 0.
     """
     rows = coverage_interval(facts.where(F.col("customer_id").isNotNull()))
+    # The whole event, so that both sweeps below take tied events in the same order.
+    rows = rows.withColumn("event", F.struct("cover_from", "cover_to"))
     events = rows.select(
         "customer_id",
         "subscription_id",
+        "event",
         F.inline(
             F.array(
                 F.struct(F.col("cover_from").alias("day"), F.lit(0).alias("kind"), F.lit(1).alias("delta")),
@@ -125,7 +128,7 @@ def subscription_spells(facts: DataFrame) -> DataFrame:
             )
         ),
     )
-    order = ["customer_id", "day", "kind", "subscription_id"]
+    order = ["customer_id", "day", "kind", "subscription_id", "event"]
     swept = running_totals(events, order, ["delta"]).drop("_position")
     flagged = swept.withColumn(
         "is_start", ((F.col("kind") == 0) & (F.col("prev_cum_delta") == 0)).cast(T.LongType())
@@ -173,6 +176,33 @@ def coverage_gap_stats(spells: DataFrame) -> DataFrame:
     )
 
 
+DAYS_PER_MONTH = 30.4375
+
+
+def customer_lifetime_value(facts: DataFrame) -> DataFrame:
+    """Revenue per customer, and per customer and covered month, by month of first coverage.
+
+    Days that several subscriptions cover count once.
+    """
+    known = facts.where(F.col("customer_id").isNotNull())
+    revenue = coverage_interval(known, "total_price").groupBy("customer_id").agg(F.sum("total_price").alias("revenue"))
+    covered = subscription_spells(known).groupBy("customer_id").agg(
+        F.min("spell_start").alias("first_day"), F.sum("spell_days").alias("days")
+    )
+    cohorts = covered.join(revenue, "customer_id").groupBy(F.trunc("first_day", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
+        (F.sum("days") / DAYS_PER_MONTH).alias("covered_months"),
+    )
+    amount = F.col("revenue").cast("double")
+    return cohorts.withColumns(
+        {
+            "revenue_per_customer": amount / F.col("n_customers"),
+            "revenue_per_customer_month": amount / F.col("covered_months"),
+        }
+    )
+
+
 RENEWAL_GAP_DAYS = 31
 
 

@@ -132,9 +132,15 @@ def subscription_facts(
     and 0 flags; subscriptions without deliveries get 0 counts; customers unknown
     to the subscriber table stay.
     """
+    return subscription_facts_from_counts(subscriptions, meal_plans, delivery_features(deliveries, years), years)
+
+
+def subscription_facts_from_counts(
+    subscriptions: DataFrame, meal_plans: DataFrame, counts: DataFrame, years=config.DEFAULT_YEARS
+) -> DataFrame:
+    """Subscription facts from delivery counts that are already kept per subscription."""
     subs = deduplicated_subscriptions(subscriptions)
     plans = meal_plan_dimension(meal_plans).where(F.col("formula_id").isNotNull())
-    counts = delivery_features(deliveries, years)
     count_cols = delivery_count_columns(years)
 
     joined = subs.join(plans, "formula_id", "left").join(counts, "subscription_id", "left")

@@ -52,8 +52,11 @@ def with_half(model: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return model.withColumn("half", hash_half("customer_id", seed))
 
 
-def feature_vectors_long(model: DataFrame) -> DataFrame:
-    """Every customer's feature vector as (customer_id, feature, position, value) rows."""
+def feature_vectors_long(model: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every customer's feature vector as (customer_id, feature, position, value) rows.
+
+    ``keep`` names further columns to repeat on each row, such as the label.
+    """
     feats = feature_columns(model)
     rows = F.array(
         *[
@@ -65,7 +68,7 @@ def feature_vectors_long(model: DataFrame) -> DataFrame:
             for i, f in enumerate(feats)
         ]
     )
-    return model.select("customer_id", F.inline(rows))
+    return model.select("customer_id", *keep, F.inline(rows))
 
 
 def materialize(model: DataFrame) -> DataFrame:
@@ -320,8 +323,10 @@ def chi_square_statistics(long_rows: DataFrame) -> DataFrame:
     Rows are (feature, value, label). Counting is one grouping by (feature,
     value); the contingency table of a feature is never gathered in one place.
     """
-    cells = long_rows.groupBy("feature", "value").agg(
-        F.count_if(F.col("label") == 1).alias("o1"), F.count_if(F.col("label") != 1).alias("o0")
+    cells = reliable_checkpoint(
+        long_rows.groupBy("feature", "value").agg(
+            F.count_if(F.col("label") == 1).alias("o1"), F.count_if(F.col("label") != 1).alias("o0")
+        )
     )
     # Class totals per feature: one row per feature, joined back by broadcast.
     totals = cells.groupBy("feature").agg(F.sum("o1").alias("_n1"), F.sum("o0").alias("_n0"))

@@ -21,6 +21,7 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,7 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(_CHECKPOINT_KEY, None)
     if value:
         return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    return spark.sparkContext.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,11 +63,8 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: the checkpoint folder must be set."""
     folder = shared_dir(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -83,6 +78,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether reading failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_version() -> str:
     """A version label that sorts by creation time and never repeats."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -110,7 +110,9 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version of a table, or None if it has none."""
     try:
         commits = spark.read.text(f"{table_dir}/_commits/*")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     row = commits.agg(F.max("value").alias("v")).first()
     return None if row is None else row["v"]

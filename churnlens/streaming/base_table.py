@@ -1,56 +1,38 @@
 """Incremental upkeep of the churn base table from the delivery and complaint feeds.
 
-Instead of rebuilding the base table, each micro-batch replaces only the rows
-of the customers it touches, and no step rescans the feeds consumed so far:
+No step rescans the feeds consumed so far:
 
-1. complaints are deduplicated across batches by a first streaming query
-   (one SHA-256 fingerprint per distinct row in the state store);
-2. a second streaming query reads the delivery feed, attaches each delivery's
-   customer through its subscription (a stream-static join, so a delivery
-   counts for every subscription row that carries its id, as in the batch
-   job), unions the clean complaints, and keeps one running aggregate per
-   customer in the state store: the twelve delivery counts and all complaint
-   features. Each update row therefore holds a customer's complete
-   feed-derived features;
-3. each batch joins its updated customers to a subscription-only rollup
-   computed once per run from the whole subscriber, plan and subscription
-   tables, assembles their base rows with the batch job's own merge, and
-   commits them to the base table's change log.
+1. one streaming query keeps the delivery counts of every subscription id that
+   the feed names, whether or not the subscription is known yet;
+2. two others remove repeated complaints and keep each customer's complaint
+   features;
+3. the run then attaches these aggregates to the subscriptions, plans and
+   subscribers as exported now, and commits only the customers whose rows differ
+   from the stored table.
 
-Before the first batch a snapshot of every customer from the static tables
-is committed, so customers the feeds never touch have their final rows from
-the start. Once all feed rows are consumed, the newest row per customer
-equals the batch job's table, whatever the batch boundaries; stops and
-restarts are covered by Spark's checkpoints and the change-log markers.
+A delivery that arrives before its subscription therefore counts as soon as the
+subscription does, and a changed renewal, plan or region reaches its customers
+without any new feed row. The stored table equals a full rebuild, whatever the
+batch boundaries. Feed positions and counts are in Spark's checkpoints and the
+change log; a stopped run is finished by the next one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS, ChurnParams
-from churnlens.operators.cleaning import drop_empty_rows
 from churnlens.plans.features import (
     base_table_from_blocks,
-    complaint_feature_aggregates,
-    deduplicated_subscriptions,
-    delivery_count_aggregates,
-    delivery_count_columns,
+    complaint_features,
+    delivery_features,
     subscriber_features,
-    subscription_facts,
+    subscription_facts_from_counts,
     subscription_rollup,
 )
 from churnlens.sources.raw import SCHEMAS, read_table
-from churnlens.sources.store import reliable_checkpoint
-from churnlens.streaming.feeds import dedupe_feed, read_clean_feed, read_feed
-from churnlens.streaming.sink import commit_batch, read_current
-
-SNAPSHOT_BATCH = -1
-
-
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
+from churnlens.streaming.feeds import stream_complaint_features, stream_delivery_counts
+from churnlens.streaming.sink import merge_rows
 
 
 def stream_base_table_upsert(
@@ -64,67 +46,22 @@ def stream_base_table_upsert(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Merge newly recorded deliveries and complaints into the stored base table."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    meal_plans = read_table(spark, data_dir, "meal_plans")
-    subscriptions = read_table(spark, data_dir, "subscriptions")
-    base_dir = f"{work_dir}/base_table"
-    years = params.years
-    count_cols = delivery_count_columns(years)
-
-    # Subscription-only rollup: every delivery count 0 until the feeds fill it in.
-    static_facts = subscription_facts(subscriptions, meal_plans, _empty(spark, "deliveries"), years)
-    static_rollup = reliable_checkpoint(subscription_rollup(static_facts, years))
-    regions = subscriber_features(subscribers, params.regions)
-    no_complaints = _empty(spark, "complaints").groupBy("customer_id").agg(
-        *complaint_feature_aggregates(params.as_of, params)
+    counts = stream_delivery_counts(
+        spark, deliveries_source, f"{work_dir}/delivery_counts", f"{checkpoint_dir}/deliveries",
+        params.years, max_files_per_trigger,
     )
-    snapshot = base_table_from_blocks(static_rollup, no_complaints, regions, params)
-    commit_batch(snapshot, base_dir, SNAPSHOT_BATCH)
-
-    clean_dir = f"{work_dir}/distinct_complaints"
-    dedupe_feed(spark, complaints_source, "complaints", clean_dir, f"{checkpoint_dir}/distinct",
-                max_files_per_trigger)
-    owners = deduplicated_subscriptions(subscriptions).where(F.col("customer_id").isNotNull()).select(
-        "subscription_id", "customer_id"
-    )
-    deliveries = (
-        read_feed(spark, deliveries_source, "deliveries", max_files_per_trigger)
-        .join(owners, "subscription_id")
-        .withColumn("_is_delivery", F.lit(True))
+    complaint_block = stream_complaint_features(
+        spark, complaints_source, f"{work_dir}/complaints", f"{checkpoint_dir}/complaints",
+        params.as_of, params, max_files_per_trigger,
     )
-    complaints = drop_empty_rows(read_clean_feed(spark, clean_dir, "complaints")).where(
-        F.col("customer_id").isNotNull()
-    ).withColumn("_is_delivery", F.lit(False))
-    feed = deliveries.unionByName(complaints, allowMissingColumns=True)
-    per_customer = feed.groupBy("customer_id").agg(
-        *delivery_count_aggregates(years, only=F.col("_is_delivery")),
-        *complaint_feature_aggregates(params.as_of, params),
-        F.count_if(~F.col("_is_delivery")).alias("_complaint_rows"),
-    )
-
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        keys = updates.select("customer_id")
-        rollup = (
-            static_rollup.join(keys, "customer_id", "left_semi")
-            .drop(*count_cols)
-            .join(updates.select("customer_id", *count_cols), "customer_id", "left")
-            .select(*static_rollup.columns)
-        )
-        complaint_block = updates.where(F.col("_complaint_rows") > 0).select(*no_complaints.columns)
-        region_block = regions.join(keys, "customer_id", "left_semi")
-        rows = base_table_from_blocks(rollup, complaint_block, region_block, params).select(*snapshot.columns)
-        commit_batch(rows, base_dir, batch_id)
-        updates.unpersist()
+    if counts is None:
+        counts = delivery_features(spark.createDataFrame([], SCHEMAS["deliveries"]), params.years)
+    if complaint_block is None:
+        complaint_block = complaint_features(spark.createDataFrame([], SCHEMAS["complaints"]), params.as_of, params)
 
-    query = (
-        per_customer.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/per_customer")
-        .trigger(availableNow=True)
-        .foreachBatch(sink)
-        .start()
+    facts = subscription_facts_from_counts(
+        read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "meal_plans"), counts, params.years
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_current(spark, base_dir, ["customer_id"], snapshot.columns)
+    regions = subscriber_features(read_table(spark, data_dir, "subscribers"), params.regions)
+    base = base_table_from_blocks(subscription_rollup(facts, params.years), complaint_block, regions, params)
+    return merge_rows(base, f"{work_dir}/base_table", "customer_id")
