@@ -248,12 +248,23 @@ def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame
     is_apart = F.col("cost") > F.col("room")
     length = F.greatest(F.when(is_apart, F.col("n") - with_any + 1).otherwise(indexed), F.lit(0)).cast("int")
     placed = family.select(
-        "pivot", "set_id", "cost", "room", indexed.alias("until"),
+        "pivot", "set_id", "cost", "room", "n", F.size("added").alias("n_added"), indexed.alias("until"),
         F.posexplode(F.slice(items, 1, length)).alias("place", "item"),
     ).withColumn("indexed", F.col("place") < F.col("until"))
-    x = placed.where("cost > room").select("pivot", "item", F.col("set_id").alias("x"), F.col("indexed").alias("x_indexed"))
-    z = placed.where("indexed").select("pivot", "item", F.col("set_id").alias("z"), (F.col("cost") > F.col("room")).alias("z_apart"))
-    pairs = x.join(z, ["pivot", "item"]).where("x != z and (not z_apart or (x_indexed and x < z))").select("x", "z").distinct()
+    x = placed.where("cost > room").select(
+        "pivot", "item", "room", F.col("set_id").alias("x"), F.col("indexed").alias("x_indexed"),
+        *[F.col(c).alias(f"{c}_x") for c in ("cost", "n", "n_added", "place")],
+    )
+    z = placed.where("indexed").select(
+        "pivot", "item", F.col("set_id").alias("z"), (F.col("cost") > F.col("room")).alias("z_apart"),
+        *[F.col(c).alias(f"{c}_z") for c in ("cost", "n", "n_added", "place")],
+    )
+    # If this is the first difference that the two share, all others follow it in both, added with added.
+    added = F.greatest(F.least(F.expr("n_added_x - place_x"), F.expr("n_added_z - place_z")), F.lit(0))
+    removed = F.least(F.expr("n_x - greatest(place_x, n_added_x)"), F.expr("n_z - greatest(place_z, n_added_z)"))
+    reachable = (params.over + params.under) * (added + removed) >= F.col("cost_x") + F.col("cost_z") - F.col("room")
+    once = F.expr("x != z and (not z_apart or (x_indexed and x < z))")
+    pairs = x.join(z, ["pivot", "item"]).where(once & reachable).select("x", "z").distinct()
     left = diffs.select(F.col("set_id").alias("x"), F.col("removed").alias("rx"), F.col("added").alias("ax"), F.col("cost").alias("cx"), "room")
     right = diffs.select(F.col("set_id").alias("z"), F.col("removed").alias("rz"), F.col("added").alias("az"), F.col("cost").alias("cz"))
     common = F.size(F.array_intersect("rx", "rz")) + F.size(F.array_intersect("ax", "az"))
