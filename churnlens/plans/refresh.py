@@ -1,7 +1,8 @@
 """The nightly churn refresh: validate, rebuild, retrain, rescore, publish.
 
-One run is identified by a run id (by default the UTC date, so a rerun on
-the same day resumes the same run). Every step publishes its outputs under
+One run is identified by a run id, by default the UTC date and a fingerprint
+of the raw files: a rerun on the same day resumes the same run, unless a
+corrected file has arrived. Every step publishes its outputs under
 ``<root>/<run id>/<step>`` as committed versions; a step whose outputs are
 already committed is skipped on a rerun and its stored outputs are used
 instead. A stop at any point therefore loses at most the step in progress,
@@ -20,14 +21,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS, ChurnParams
 from churnlens.plans import features, modeling, quality
-from churnlens.sources.raw import TABLE_NAMES, read_tables
+from churnlens.sources.raw import TABLE_NAMES, read_tables, table_path
 from churnlens.sources.store import (
     latest_version,
     publish_table,
@@ -42,6 +43,14 @@ def default_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes when a raw file is added, removed or rewritten; only names, times and sizes are read."""
+    files = [spark.read.format("binaryFile").load(table_path(data_dir, name)) for name in TABLE_NAMES]
+    listed = reduce(lambda a, b: a.union(b), [f.select("path", "modificationTime", "length") for f in files])
+    n, digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{n}-{(digest or 0) % 2**64:016x}"
+
+
 def _step(spark: SparkSession, table_dir: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the committed output of a step, building and publishing it first if needed."""
     version = latest_version(spark, table_dir)
@@ -58,7 +67,7 @@ def nightly_churn_refresh(
     params: ChurnParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Run (or resume) one nightly refresh; returns one row per published table."""
-    run_root = f"{root}/{run_id or default_run_id()}"
+    run_root = f"{root}/{run_id or default_run_id() + '-' + input_fingerprint(spark, data_dir)}"
     raw = read_tables(spark, data_dir)
 
     def validation_counts() -> DataFrame:
@@ -77,16 +86,21 @@ def nightly_churn_refresh(
             raw["subscribers"], raw["meal_plans"], raw["subscriptions"], raw["deliveries"], raw["complaints"], params
         ),
     )
-    model_table = modeling.materialize(features.model_table(base))
+
+    @cache
+    def model_table() -> DataFrame:
+        return modeling.materialize(features.model_table(base))
 
     def tuned_model() -> DataFrame:
-        train = modeling.with_half(model_table).where(F.col("half") == "train").drop("half")
+        train = modeling.with_half(model_table()).where(F.col("half") == "train").drop("half")
         tuned = modeling.logistic_regression_cv(train)
         path = save_model(tuned.model, f"{run_root}/model/saved")
         return tuned.results.withColumn("model_path", F.lit(path))
 
     results = _step(spark, f"{run_root}/model/results", tuned_model)
-    scores = _step(spark, f"{run_root}/scores", lambda: modeling.cross_fit_scores(model_table))
+    scores = _step(spark, f"{run_root}/scores", lambda: modeling.cross_fit_scores(model_table()))
+    if model_table.cache_info().currsize:
+        model_table().unpersist()
     report = _step(spark, f"{run_root}/report/table", lambda: modeling.churn_risk_report(scores, base))
     tops = [
         _step(spark, f"{run_root}/report/top_{p}", lambda p=p: report.where(F.col(f"in_top_{p}")))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
-from churnlens.plans import refresh
+from pyspark.ml import PipelineModel
+
+from churnlens import jobs
+from churnlens.plans import modeling, refresh
+from churnlens.sources.raw import TABLE_NAMES
 from churnlens.sources.store import latest_version
 
 
@@ -20,3 +25,17 @@ def test_refresh_runs_then_resumes(spark, sf_small):
     second = {r["output"]: r["n_rows"] for r in refresh.nightly_churn_refresh(spark, sf_small, root, "run1").collect()}
     assert second == first
     assert versions == {step: latest_version(spark, f"{root}/run1/{step}") for step in versions}
+    # The saved model can be loaded again and scores every customer.
+    path = spark.read.parquet(f"{root}/run1/model/results/v=*").first()["model_path"]
+    scored = modeling.positive_probability(PipelineModel.load(path), jobs.build_model_table(spark, sf_small))
+    assert scored.where("churn_probability between 0 and 1").count() == first["base"]
+
+
+def test_fingerprint_follows_the_input_files(spark, sf_small):
+    copy = tempfile.mkdtemp(prefix="fingerprint-test-")
+    for name in TABLE_NAMES:
+        shutil.copy(f"{sf_small}/{name}.parquet", f"{copy}/{name}.parquet")
+    before = refresh.input_fingerprint(spark, copy)
+    assert refresh.input_fingerprint(spark, copy) == before
+    shutil.copyfile(f"{sf_small}/subscribers.parquet", f"{copy}/meal_plans.parquet")
+    assert refresh.input_fingerprint(spark, copy) != before
