@@ -10,14 +10,15 @@ using how the sets relate to each other:
    ones last. Sets that reach the threshold must share a shingle within their
    first few, so only these are indexed, with set size and position.
 3. *Answers from a similar set.* Every set is compared with one pivot, the set
-   that leads most of its index lists, and keeps only its difference to it:
-   shingles removed and added. For two sets ``x, z`` of one pivot ``y``,
-   ``|x & z| = |y| - removed(x) - removed(z) + common differences``. If the
-   pair can reach the threshold without common differences, both link to the
-   pivot and need no check of their own. All other links of the family are
-   found through an index over the differences, which is short where the sets
-   are alike. A large group of near copies thus costs its differences, not its
-   pairs.
+   that leads most of its index lists. What most sets of such a family hold is
+   its centre, and each set keeps only its difference to that: shingles removed
+   and added. For two sets ``x, z`` of a family with centre ``c``,
+   ``|x & z| = |c| - removed(x) - removed(z) + common differences``. Pairs that
+   reach the threshold without common differences are connected through the set
+   nearest to the centre and need no check of their own. All other links of the
+   family are found through an index over the differences, which is short where
+   the sets are alike. A large group of near copies thus costs its differences,
+   not its pairs.
 4. *Block skipping.* Sets of different families meet in the index lists. A
    list is grouped into one block per family with its range of sizes and
    lowest position; a pair of blocks that cannot reach the threshold is
@@ -214,62 +215,94 @@ def _choose_pivots(postings: DataFrame, classes: DataFrame, params: JaccardParam
 
 
 def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
-    """Each set's difference to its pivot, with ``cost`` in units in which a link costs at most ``room``."""
+    """Each set's difference to the centre of its family, the shingles that most of its sets hold.
+
+    ``cost`` is the size of a difference in units in which two sets link for
+    certain if their costs add up to ``room`` at most. ``anchor`` is the set
+    nearest to the centre; ``apart`` marks the sets whose link to it is not certain.
+    """
     over, under = params.over, params.under
+    members = pivots.union(pivots.select("pivot", F.col("pivot").alias("family"))).distinct()
     own = sets.select("set_id", "shingles")
     other = sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    removed = F.array_except("pivot_shingles", "shingles")
-    added = F.array_except("shingles", "pivot_shingles")
-    diff = (
-        pivots.where("set_id != pivot").join(own, "set_id").join(other, "pivot")
-        .select("set_id", "pivot", F.size("pivot_shingles").alias("n_pivot"), removed.alias("removed"), added.alias("added"))
+    to_pivot = stored(
+        members.join(own, "set_id").join(other, "pivot").select(
+            "set_id", "pivot", F.size("pivot_shingles").alias("n_pivot"),
+            F.array_except("pivot_shingles", "shingles").alias("removed"),
+            F.array_except("shingles", "pivot_shingles").alias("added"),
+        ),
+        "pivot-differences",
+    )
+
+    # What most sets of a family add to its pivot or lack of it is the pivot's own peculiarity.
+    held = to_pivot.select("pivot", F.explode("added").alias("item"), F.lit(True).alias("more")).union(
+        to_pivot.select("pivot", F.explode("removed"), F.lit(False))
+    )
+    most = held.groupBy("pivot", "item", "more").agg(F.count("*").alias("n")).join(
+        to_pivot.groupBy("pivot").agg(F.count("*").alias("n_family")), "pivot"
+    ).where("2 * n > n_family")
+    centres = most.groupBy("pivot").agg(
+        F.collect_list(F.when(F.col("more"), F.col("item"))).alias("more"),
+        F.collect_list(F.when(~F.col("more"), F.col("item"))).alias("less"),
+    )
+    none = F.array().cast("array<long>")
+    to_centre = to_pivot.join(centres, "pivot", "left").withColumns(
+        {"more": F.coalesce("more", none), "less": F.coalesce("less", none)}
+    ).select(
+        "set_id", "pivot", (F.col("n_pivot") + F.size("more") - F.size("less")).alias("n_centre"),
+        F.array_sort(F.concat(F.array_except("removed", "less"), F.array_except("more", "added"))).alias("removed"),
+        F.array_sort(F.concat(F.array_except("added", "more"), F.array_except("less", "removed"))).alias("added"),
     )
     cost = under * F.size("removed") + over * F.size("added")
-    return diff.withColumns({"cost": cost, "room": (under - over) * F.col("n_pivot")})
+    diffs = stored(to_centre.withColumns({"cost": cost, "room": (under - over) * F.col("n_centre")}), "differences")
+    anchors = diffs.groupBy("pivot").agg(F.min(F.struct("cost", "set_id")).alias("anchor"))
+    return diffs.join(anchors, "pivot").select(
+        *diffs.columns, F.col("anchor.set_id").alias("anchor"), F.col("anchor.cost").alias("least"),
+        (F.col("cost") + F.col("anchor.cost") > F.col("room")).alias("apart"),
+    )
 
 
 def _links_within_families(diffs: DataFrame, params: JaccardParams) -> DataFrame:
-    """Links between sets of one pivot that do not both link to it, from their differences alone."""
-    # A set that links to the pivot needs a partner that does not, so a family
-    # needs one of those, and the set needs differences enough to share with it.
-    apart = diffs.where("cost > room").groupBy("pivot").agg(F.min("cost").alias("nearest"))
+    """Links between sets of one family of which at least one is apart, from their differences alone."""
+    over, under = params.over, params.under
+    # Pairs without a set apart are connected by the anchor, so a family needs one of those.
+    nearest = diffs.where("apart").groupBy("pivot").agg(F.min("cost").alias("nearest"))
+    # All sets have their differences in one order, the added ones first, as few
+    # sets share them. Removed ones must not meet added ones: their hashes are turned around.
+    items = F.concat("added", F.transform("removed", lambda h: F.bitwise_not(h)))
     n = F.size("removed") + F.size("added")
-    family = diffs.withColumn("n", n).join(apart, "pivot").where(
-        (F.col("cost") > F.col("room")) | (params.under * F.col("n") >= F.col("nearest") - F.col("room"))
+    # Common differences needed with a partner that is apart, and with any
+    # partner: that one holds them too, so it costs at least as much.
+    with_apart = F.ceil((F.col("cost") + F.col("nearest") - F.col("room")) / (over + under))
+    with_any = F.greatest(
+        F.ceil((F.col("cost") - F.col("room")) / under),
+        F.ceil((F.col("cost") + F.col("least") - F.col("room")) / (over + under)),
     )
-    # Added shingles come first in the order of differences, as few sets share
-    # them. Removed ones must not meet added ones: their hashes are turned around.
-    items = F.concat("added", F.transform("removed", lambda h: F.bitwise_not(h)))
-    # Common differences needed with a partner that does not link to the pivot,
-    # and with any partner: that one holds them too, so it costs at least as much.
-    with_apart = F.ceil((F.col("cost") + F.col("nearest") - F.col("room")) / (params.over + params.under))
-    with_any = F.greatest(F.ceil((F.col("cost") - F.col("room")) / params.under), F.lit(1))
-    indexed = F.col("n") - with_apart + 1
-    is_apart = F.col("cost") > F.col("room")
-    length = F.greatest(F.when(is_apart, F.col("n") - with_any + 1).otherwise(indexed), F.lit(0)).cast("int")
-    placed = family.select(
-        "pivot", "set_id", "cost", "room", "n", F.size("added").alias("n_added"), indexed.alias("until"),
+    until = n - with_apart + 1
+    length = F.greatest(F.when(F.col("apart"), n - with_any + 1).otherwise(until), F.lit(0)).cast("int")
+    placed = diffs.join(nearest, "pivot").select(
+        "pivot", "set_id", "apart", "cost", "room", n.alias("n"), F.size("added").alias("n_added"), until.alias("until"),
         F.posexplode(F.slice(items, 1, length)).alias("place", "item"),
     ).withColumn("indexed", F.col("place") < F.col("until"))
-    x = placed.where("cost > room").select(
+    x = placed.where("apart").select(
         "pivot", "item", "room", F.col("set_id").alias("x"), F.col("indexed").alias("x_indexed"),
         *[F.col(c).alias(f"{c}_x") for c in ("cost", "n", "n_added", "place")],
     )
     z = placed.where("indexed").select(
-        "pivot", "item", F.col("set_id").alias("z"), (F.col("cost") > F.col("room")).alias("z_apart"),
+        "pivot", "item", F.col("set_id").alias("z"), F.col("apart").alias("z_apart"),
         *[F.col(c).alias(f"{c}_z") for c in ("cost", "n", "n_added", "place")],
     )
     # If this is the first difference that the two share, all others follow it in both, added with added.
     added = F.greatest(F.least(F.expr("n_added_x - place_x"), F.expr("n_added_z - place_z")), F.lit(0))
     removed = F.least(F.expr("n_x - greatest(place_x, n_added_x)"), F.expr("n_z - greatest(place_z, n_added_z)"))
-    reachable = (params.over + params.under) * (added + removed) >= F.col("cost_x") + F.col("cost_z") - F.col("room")
+    reachable = (over + under) * (added + removed) >= F.col("cost_x") + F.col("cost_z") - F.col("room")
     once = F.expr("x != z and (not z_apart or (x_indexed and x < z))")
-    pairs = x.join(z, ["pivot", "item"]).where(once & reachable).select("x", "z").distinct()
-    left = diffs.select(F.col("set_id").alias("x"), F.col("removed").alias("rx"), F.col("added").alias("ax"), F.col("cost").alias("cx"), "room")
-    right = diffs.select(F.col("set_id").alias("z"), F.col("removed").alias("rz"), F.col("added").alias("az"), F.col("cost").alias("cz"))
+    pairs = x.join(z, ["pivot", "item"]).where(once & reachable).select("pivot", "x", "z").distinct()
+    left = diffs.select("pivot", F.col("set_id").alias("x"), F.col("removed").alias("rx"), F.col("added").alias("ax"), F.col("cost").alias("cx"), "room")
+    right = diffs.select("pivot", F.col("set_id").alias("z"), F.col("removed").alias("rz"), F.col("added").alias("az"), F.col("cost").alias("cz"))
     common = F.size(F.array_intersect("rx", "rz")) + F.size(F.array_intersect("ax", "az"))
-    enough = (params.over + params.under) * common >= F.col("cx") + F.col("cz") - F.col("room")
-    return pairs.join(left, "x").join(right, "z").where(enough).select("x", "z")
+    enough = (over + under) * common >= F.col("cx") + F.col("cz") - F.col("room")
+    return pairs.join(left, ["pivot", "x"]).join(right, ["pivot", "z"]).where(enough).select("x", "z")
 
 
 def _candidates_across_families(postings: DataFrame, families: DataFrame, classes: DataFrame, params: JaccardParams) -> DataFrame:
@@ -375,10 +408,10 @@ def jaccard_groups(
     compared = families.where("set_id != pivot")
     used = compared.select("set_id").union(compared.select("pivot")).union(candidates.select("x")).union(candidates.select("z"))
     sets = stored(_full_sets(docs, doc_id, text, firsts.join(used.distinct(), "set_id"), params.width), "sets")
-    diffs = stored(_differences(compared, sets, params), "differences")
+    diffs = stored(_differences(compared, sets, params), "families-by-centre")
 
     links = (
-        diffs.where("cost <= room").select(F.col("set_id").alias("x"), F.col("pivot").alias("z"))
+        diffs.where("not apart").select(F.col("set_id").alias("x"), F.col("anchor").alias("z"))
         .union(_links_within_families(diffs, params))
         .union(_confirmed(candidates, sets, params))
     )
