@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -430,6 +431,28 @@ def churn_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def churn_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers covered on a past date, ranked by forecast churn, beside what then happened.
+
+    The model is fitted on the half year before that date, saved, and loaded
+    again for scoring, as a later run would do.
+    """
+    t = _raw(spark, data_dir)
+    raw = [t[name] for name in ("subscribers", "meal_plans", "subscriptions", "deliveries", "complaints")]
+    current = reliable_checkpoint(forecast.forward_churn_base_table(*raw))
+    earlier = forecast.base_table_known_at(*raw, forecast.TRAINING_CUTOFF)
+    examples = modeling.materialize(forecast.forecast_model_table(forecast.forecast_examples(earlier, current)))
+    tuned = modeling.logistic_regression_cv(examples)
+    path = save_model(tuned.model, output_dir(spark, "models", "churn_forecast"))
+    examples.unpersist()
+
+    covered = current.where("covered_at_cutoff = 1")
+    scored = modeling.positive_probability(PipelineModel.load(path), forecast.forecast_model_table(covered))
+    scores = reliable_checkpoint(scored.select("customer_id", "churn_probability", "prediction"))
+    report = modeling.churn_risk_report(scores, covered.select("customer_id", "churn")).drop("prediction")
+    return publish_and_read(report, output_dir(spark, "forecast", "report"))
+
+
 def risk_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners caught per risk decile, lift and cumulative capture."""
     return modeling.risk_lift_table(reliable_checkpoint(build_risk_report(spark, data_dir)))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens import jobs
 from churnlens.operators.ordered import running_totals
 from churnlens.operators.profiling import quartiles
 from churnlens.plans import coverage, forecast, preparation, risk
@@ -34,6 +35,27 @@ def test_later_rows_change_nothing_but_the_label(spark, sf_small):
     assert {r["churn"] for r in whole.select("churn").distinct().collect()} == {0, 1}
 
 
+def test_examples_are_labelled_by_the_later_table(spark):
+    columns = "customer_id long, coverage_end date, covered_at_cutoff int"
+    d = dt.date
+    earlier = spark.createDataFrame([(1, d(2018, 3, 1), 1), (2, d(2018, 3, 1), 1), (3, d(2017, 3, 1), 0), (4, d(2018, 2, 1), 1)], columns)
+    later = spark.createDataFrame([(1, d(2018, 7, 2), 1), (2, d(2018, 7, 1), 1), (3, d(2019, 1, 1), 1)], columns)
+    got = forecast.forecast_examples(earlier, later).select("customer_id", "churn").collect()
+    assert {tuple(r) for r in got} == {(1, 0), (2, 1), (4, 1)}
+
+
+def test_forecast_report_ranks_covered_customers(spark, sf_small):
+    report = jobs.churn_forecast_report(spark, sf_small)
+    assert report.columns == ["customer_id", "churn_probability", "risk_rank", "in_top_5", "in_top_10", "in_top_15", "churn"]
+    rows = sorted(report.collect(), key=lambda r: (-r["churn_probability"], r["customer_id"]))
+    assert [r["risk_rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [sum(r[f"in_top_{p}"] for r in rows) for p in (5, 10, 15)] == [len(rows) * p // 100 for p in (5, 10, 15)]
+    raw = read_tables(spark, sf_small)
+    base = forecast.forward_churn_base_table(*[raw[n] for n in ("subscribers", "meal_plans", "subscriptions", "deliveries", "complaints")])
+    expected = base.where("covered_at_cutoff = 1").select("customer_id", "churn").collect()
+    assert {(r["customer_id"], r["churn"]) for r in rows} == {tuple(r) for r in expected}
+
+
 def test_timestamps_keep_only_real_times_in_utc(spark):
     rows = [(" 2018-02-28 ",), ("2018-02-28 13:05:09",), ("2018-02-30",), ("2017-13-01",), ("31/12/2018",), ("NA",), ("",), (None,), ("2018-02-28\n",)]
     df = spark.createDataFrame(rows, "renewal_date string").withColumn("payment_date", F.lit("NA"))
