@@ -215,7 +215,7 @@ def _choose_pivots(postings: DataFrame, classes: DataFrame, params: JaccardParam
 
 
 def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> DataFrame:
-    """Each set's difference to the centre of its family, the shingles that most of its sets hold.
+    """Each set's difference to the centre of its family, the shingles that most sets near its pivot hold.
 
     ``cost`` is the size of a difference in units in which two sets link for
     certain if their costs add up to ``room`` at most. ``anchor`` is the set
@@ -234,13 +234,17 @@ def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> D
         "pivot-differences",
     )
 
-    # What most sets of a family add to its pivot or lack of it is the pivot's own peculiarity.
-    held = to_pivot.select("pivot", F.explode("added").alias("item"), F.lit(True).alias("more")).union(
-        to_pivot.select("pivot", F.explode("removed"), F.lit(False))
+    cost = under * F.size("removed") + over * F.size("added")
+
+    # What most sets near a pivot add to it or lack of it is the pivot's own
+    # peculiarity. Sets far from it say little about that and much about themselves.
+    near = to_pivot.where(cost <= 2 * (under - over) * F.col("n_pivot"))
+    held = near.select("pivot", F.explode("added").alias("item"), F.lit(True).alias("more")).union(
+        near.select("pivot", F.explode("removed"), F.lit(False))
     )
     most = held.groupBy("pivot", "item", "more").agg(F.count("*").alias("n")).join(
-        to_pivot.groupBy("pivot").agg(F.count("*").alias("n_family")), "pivot"
-    ).where("2 * n > n_family")
+        near.groupBy("pivot").agg(F.count("*").alias("n_near")), "pivot"
+    ).where("2 * n > n_near")
     centres = most.groupBy("pivot").agg(
         F.collect_list(F.when(F.col("more"), F.col("item"))).alias("more"),
         F.collect_list(F.when(~F.col("more"), F.col("item"))).alias("less"),
@@ -253,7 +257,6 @@ def _differences(pivots: DataFrame, sets: DataFrame, params: JaccardParams) -> D
         F.array_sort(F.concat(F.array_except("removed", "less"), F.array_except("more", "added"))).alias("removed"),
         F.array_sort(F.concat(F.array_except("added", "more"), F.array_except("less", "removed"))).alias("added"),
     )
-    cost = under * F.size("removed") + over * F.size("added")
     diffs = stored(to_centre.withColumns({"cost": cost, "room": (under - over) * F.col("n_centre")}), "differences")
     anchors = diffs.groupBy("pivot").agg(F.min(F.struct("cost", "set_id")).alias("anchor"))
     return diffs.join(anchors, "pivot").select(
