@@ -2,10 +2,11 @@
 
 Some findings stand on their own: a value assigned to a telling name, an access
 key, a long hexadecimal string. A long random-looking string alone is a weak
-candidate. It is reported only where its complements are near: an account
-identifier and an endpoint within the same scope. Parts of one document are
-joined as intervals: each candidate meets the identifiers and endpoints whose
-distance to it is within ``reach`` characters and that no blank line separates.
+candidate. It is reported only where an account or access identifier is within
+the same scope; an endpoint there is reported with them. Parts of one document
+are joined as intervals: each candidate meets the identifiers and endpoints
+whose distance to it is within ``reach`` characters and that no blank line
+separates.
 """
 
 from __future__ import annotations
@@ -49,13 +50,13 @@ def base_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, base: list[Span], reach: int) -> list[Span]:
-    """Weak keys with an identifier and an endpoint in their scope, and those complements."""
-    endpoints = [m.span() for m in ENDPOINT.finditer(text)] if "://" in text or "=" in text or ":" in text else []
-    if not endpoints:
-        return []
-    identifiers = sorted([m.span() for m in IDENTIFIER.finditer(text)] + [s[1:] for s in base if s[0] == "access"])
+    """Weak keys with an identifier in their scope, that identifier, and the endpoint if there is one."""
+    assigns = "=" in text or ":" in text
+    identifiers = [m.span() for m in IDENTIFIER.finditer(text)] if assigns else []
+    identifiers = sorted(identifiers + [s[1:] for s in base if s[0] == "access"])
     if not identifiers:
         return []
+    endpoints = [m.span() for m in ENDPOINT.finditer(text)] if assigns else []
     taken = [s[1:] for s in base] + endpoints
     starts = sorted(taken)
     found: set[Span] = set()
@@ -74,8 +75,9 @@ def linked_spans(text: str, base: list[Span], reach: int) -> list[Span]:
         if any(x < b and a < y for x, y in starts[max(0, at - 4) : at]):
             continue
         identifier, endpoint = nearest(identifiers, a, b), nearest(endpoints, a, b)
-        if identifier and endpoint:
-            found |= {("identifier", *identifier), ("weak_key", a, b), ("endpoint", *endpoint)}
+        # The value of an identifier can look like a key; without an endpoint it is no pair.
+        if identifier and (endpoint or identifier[1] <= a or b <= identifier[0]):
+            found |= {("identifier", *identifier), ("weak_key", a, b)} | ({("endpoint", *endpoint)} if endpoint else set())
     return list(found)
 
 

@@ -116,6 +116,15 @@ def test_secrets_and_their_links():
     assert secrets.linked_spans(f"user: maria\n\n{key}\n\nhttps://db.example.com/x", [], 300) == []
 
 
+def test_access_key_pair_without_endpoint(spark):
+    # Credentials made up for the test.
+    key = "wJq7" + "Ab3/dEf+hI" * 3 + "kLmNoP"
+    text = f"[default]\naws_access_key_id = AKIA{'B2' * 8}\naws_secret_access_key = {key}\n"
+    assert ("weak_key", text.index(key), text.index(key) + len(key)) in secrets.linked_spans(text, secrets.base_spans(text), 300)
+    assert key not in secrets.redact_secrets(documents(spark, [text])).first().text
+    assert secrets.linked_spans("client_id: Ab3dEf7hIj1kLm5nOp9qRs2t", [], 300) == []
+
+
 def test_text_statistics(spark):
     rows = quality.text_statistics(documents(spark, ["a b c a b c\nx\nx\n", None, "é# |"])).collect()
     picked = [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows]
