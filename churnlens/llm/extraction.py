@@ -36,16 +36,22 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 OPENS_BLOCK = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header main nav ol pre section table ul".split())
 
 CONTENT_MARKS = re.compile(r"article|main|content|post|entry|story|body-text")
-OTHER_MARKS = re.compile(
-    r"nav|menu|header|foot|side|aside|widget|\bad\b|ads|advert|banner|promo|sponsor|cookie|consent|notice|comment|repl(?:y|ies)"
-    r"|form|login|subscribe|newsletter|share|social|related|breadcrumb|popup|modal"
+# Whole words of names and attributes: "form" says something, "format" and "information" do not.
+OTHER_MARKS = frozenset(
+    "nav navs navbar navigation topnav subnav sidenav menu menus submenu menubar header headers masthead foot footer footers"
+    " side sidebar sidebars aside asides widget widgets ad ads adsense advert adverts advertisement advertisements advertising"
+    " banner banners promo promos promotion promotions promoted sponsor sponsors sponsored cookie cookies consent notice notices"
+    " comment comments commentlist reply replies form forms login subscribe newsletter newsletters share shares sharing sharedaddy"
+    " social related breadcrumb breadcrumbs popup popups modal modals".split()
 )
+# Elements that stand beside an article's text by their meaning.
+BESIDE = frozenset(("nav", "aside", "footer"))
 
 
 @lru_cache(maxsize=10_000)
 def telling_marks(own: str) -> tuple[bool, bool]:
     """Whether an element's name and attributes speak for main text, and for anything else."""
-    return bool(CONTENT_MARKS.search(own)), bool(OTHER_MARKS.search(own))
+    return bool(CONTENT_MARKS.search(own)), not OTHER_MARKS.isdisjoint(re.split(r"[\s_-]+", own))
 
 
 @dataclass(slots=True)
@@ -85,6 +91,8 @@ class PageReader(HTMLParser):
             self.at = self.at.parent
         own = " ".join([tag, *[v for k, v in attrs if k in ("class", "id", "role") and v]]).lower()
         content, other = telling_marks(own) if tag not in ("html", "body") else (False, False)
+        # An article is one whatever its categories are called.
+        other = other and tag not in ("article", "main")
         child = Node(tag, self.at, self.at.depth + 1, self.at.content or content, self.at.other or other)
         self.at.parts.append(child)
         self.at = child
@@ -213,6 +221,22 @@ class ExtractionParams:
     seed: int = 7
 
 
+def training_label(node: Node) -> float | None:
+    """1 for main text and 0 for other text; None where a mark alone speaks against text of an article.
+
+    Marks are words that authors choose freely, such as a category's name. They
+    count against an article's text only on an element that stands beside it
+    by its meaning, or that is mostly links.
+    """
+    if not (node.content and node.other):
+        return float(node.content)
+    while node.other:
+        if node.tag in BESIDE or 2 * node.links > node.text:
+            return 0.0
+        node = node.parent
+    return None
+
+
 def fit_nodes(pages: DataFrame, html: str = "html", params: ExtractionParams = ExtractionParams()) -> BoostedTrees | None:
     """Trees from a fixed choice of pages that mark an article; None if there is nothing to tell apart."""
     marked = pages.where(F.col(html).rlike("(?i)<(article|main)\\b") & (F.length(html) <= params.longest)).select(html)
@@ -222,8 +246,7 @@ def fit_nodes(pages: DataFrame, html: str = "html", params: ExtractionParams = E
         nodes = read_page(text)
         plain = read_page(ATTRIBUTES.sub("", PLAIN.sub(r"\1div", text)))
         for node, disguised in zip(nodes, plain):
-            if node.own:
-                label = float(node.content and not node.other)
+            if node.own and (label := training_label(node)) is not None:
                 rows += [(label, node.features), (label, disguised.features)]
     if len({label for label, _ in rows}) < 2:
         return None

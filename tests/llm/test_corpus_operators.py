@@ -164,3 +164,24 @@ def test_page_text_and_language(spark):
     assert [r.text for r in found] == ["Big & bold the cat sat on the mat", ""]
     docs = spark.createDataFrame([("the cat and the dog", "en"), ("le chat et le chien", "fr")], "text string, lang string")
     assert language.identify_languages(pages, docs).where("page_id = 1").first().language == "en"
+
+
+def test_article_with_category_names_is_main_text(spark):
+    # Pages made up for the test.
+    def page(i):
+        text = "".join(f"<p class='information'>Sentence {i} of part {k}, with some more words in it.</p>" for k in range(6))
+        return (
+            "<nav><a href=1>Home</a> <a href=2>News</a></nav><article class='post format-standard hentry category-social'>"
+            f"<div class='football president'>{text}</div></article><div class='ad'>Buy {i} now</div><footer>Imprint {i}</footer>"
+        )
+    pages = spark.createDataFrame([(i, "", page(i)) for i in range(40)], "page_id long, url string, html string")
+    trees = extraction.fit_nodes(pages)
+    assert trees
+    for row in extraction.extract_text(pages, trees).collect():
+        assert row.text.count("Sentence") == 6 and "Buy" not in row.text and "Home" not in row.text
+
+
+def test_mark_alone_does_not_label_article_text():
+    html = "<article><div class='social'>Long text.</div><div class='related'><a href=1>More</a></div><aside>Note</aside><p>End.</article><p>Out"
+    labels = [extraction.training_label(node) for node in extraction.read_page(html) if node.own]
+    assert labels == [None, 0.0, 0.0, 1.0, 0.0]
