@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import read_corpus_table
@@ -25,6 +25,9 @@ from churnlens.llm.words import LETTERS, scan_words
 class ToxicityParams:
     """``toxic`` and ``plain`` bound the labelled training documents of either kind.
 
+    ``characters`` bounds the texts of each kind together: no document is added
+    once they have so many. A document is taken whole, however long it is.
+
     A feature marks toxic words if at least ``least_documents`` toxic documents
     hold it and they are ``least_share`` or more of all its documents, each
     kind weighted by its number of documents.
@@ -32,7 +35,7 @@ class ToxicityParams:
 
     toxic: int = 1000
     plain: int = 2500
-    longest: int = 5_000
+    characters: int = 8_000_000
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
     bits: int = 19
     least_documents: int = 5
@@ -109,8 +112,10 @@ class ToxicityModel:
     document: np.ndarray
 
     def words(self, part) -> np.ndarray:
-        scores = self.weights[word_features(part, self.params)].sum(0) + self.bias
-        return marginals(scores, part.bounds, self.stay)
+        return self.marginals(word_features(part, self.params), part.bounds)
+
+    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return marginals(sum(self.weights[row] for row in features) + self.bias, bounds, self.stay)
 
     def documents(self, p: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         x = np.column_stack([_summary(p, bounds), np.ones(len(bounds) - 1)])
@@ -118,14 +123,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
-    """Fit on a bounded list of labelled texts."""
+    """Fit on a bounded list of labelled texts.
+
+    Without texts of both kinds there is nothing to tell apart: then every
+    document gets the same score, next to 0, and no word is toxic.
+    """
     size = 1 << params.bits
-    parts = list(scan_words(pa.array(texts, pa.string()), word_bytes=LETTERS))
-    features = [word_features(p, params) for p in parts]
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(params, np.zeros(size), -4.0, np.ones((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
+    # Of the words only their features stay in memory, and which of them are an eighth of all.
+    parts = [
+        (part.first, part.bounds, part.hashes % np.uint64(8) == 0, word_features(part, params))
+        for part in scan_words(pa.array(texts, pa.string()), word_bytes=LETTERS)
+    ]
     counts = np.zeros((2, size))
-    for part, own in zip(parts, features):
-        for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
-            counts[int(toxic[part.first + i]), np.unique(own[:, a:b])] += 1
+    for first, bounds, _, own in parts:
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            counts[int(toxic[first + i]), np.unique(own[:, a:b])] += 1
     shares = counts / np.maximum([[np.sum(~toxic)], [np.sum(toxic)]], 1)
     telling = (counts[1] >= params.least_documents) & (shares[1] >= params.least_share * shares.sum(0))
 
@@ -134,13 +148,13 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, params: ToxicityParams = T
     weights, bias, stay = np.zeros(size), -4.0, np.array([[1.0, 0.05], [0.8, 0.2]])
     rows, marks = [], []
     pairs = np.ones((2, 2))
-    for part, own in zip(parts, features):
-        of = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
-        bad = toxic[part.first + of]
+    for first, bounds, eighth, own in parts:
+        of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        bad = toxic[first + of]
         mark = telling[own].any(0) & bad
         same = of[1:] == of[:-1]
         np.add.at(pairs, (mark[:-1][same].astype(int), mark[1:][same].astype(int)), 1)
-        keep = bad | telling[own].any(0) | (part.hashes % np.uint64(8) == 0)
+        keep = bad | telling[own].any(0) | eighth
         rows.append(own[:, keep])
         marks.append(mark[keep])
     rows, marks = np.concatenate(rows, 1), np.concatenate(marks).astype(float)
@@ -150,15 +164,15 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, params: ToxicityParams = T
     squares = np.full(size, 1e-8)
     bias_square = 1e-8
     for _ in range(params.epochs):
-        p = 1 / (1 + np.exp(-np.clip(weights[rows].sum(0) + bias, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(sum(weights[row] for row in rows) + bias, -30, 30)))
         gap = marks - p
-        slope = np.bincount(rows.ravel(), np.broadcast_to(gap, rows.shape).ravel(), size) - 0.05 * weights
+        slope = sum(np.bincount(row, gap, size) for row in rows) - 0.05 * weights
         squares += slope**2
         bias_square += gap.sum() ** 2
         weights += 0.5 * slope / np.sqrt(squares)
         bias += 0.5 * gap.sum() / np.sqrt(bias_square)
     model = ToxicityModel(params, weights, bias, stay, np.zeros(4))
-    x = np.concatenate([_summary(model.words(part), part.bounds) for part in parts])
+    x = np.concatenate([_summary(model.marginals(own, bounds), bounds) for _, bounds, _, own in parts])
     model.document = _fit_logistic(x, toxic.astype(float))
     return model
 
@@ -216,9 +230,9 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def train_on_corpus(docs: DataFrame, labels: DataFrame, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
-    """Fit on labelled documents that are not held out, a fixed choice of at most the given numbers.
+    """Fit on labelled documents that are not held out, a fixed choice within the given bounds.
 
-    Labels other than 0 and 1 and documents longer than ``longest`` are left out.
+    Labels other than 0 and 1 are left out; a NULL text counts as empty.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic")
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -226,7 +240,10 @@ def train_on_corpus(docs: DataFrame, labels: DataFrame, params: ToxicityParams =
         known.where("toxic = 0").orderBy(*order).limit(params.plain)
     )
     # At most toxic + plain rows of two numbers.
-    rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") <= params.longest)
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    earlier = Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
+    rows = rows.withColumn("taken", taken).where(F.col("taken") < params.characters)
     found = rows.select("doc_id", "text", "toxic").toPandas().sort_values("doc_id")
     return fit_toxicity(found["text"].tolist(), found["toxic"].to_numpy() == 1, params)
 

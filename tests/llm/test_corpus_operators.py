@@ -185,3 +185,22 @@ def test_mark_alone_does_not_label_article_text():
     html = "<article><div class='social'>Long text.</div><div class='related'><a href=1>More</a></div><aside>Note</aside><p>End.</article><p>Out"
     labels = [extraction.training_label(node) for node in extraction.read_page(html) if node.own]
     assert labels == [None, 0.0, 0.0, 1.0, 0.0]
+
+
+def test_toxicity_learns_from_long_documents_only(spark):
+    # Plain and toxic texts made up for the test.
+    draw = random.Random(5)
+    texts = [" ".join([f"word{draw.randrange(300)}" for _ in range(900)] + ["idiot moron scum"] * (5 * (i % 2))) for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    model = toxicity.train_on_corpus(docs, labels)
+    scores = [r.score >= 0.5 for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert min(map(len, texts)) > 5000 and np.mean(np.array(scores) == (np.arange(120) % 2 == 1)) > 0.95
+
+
+def test_toxicity_without_labels_scores_all_alike(spark):
+    docs = documents(spark, ["some text", "", None])
+    model = toxicity.train_on_corpus(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    found = toxicity.score_toxicity(docs, model).collect()
+    assert len({r.score for r in found}) == 1 and found[0].score < 0.001 and not any(r.spans for r in found)
+    assert toxicity.without_toxic(docs, model).count() == 3
