@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import mixing, packing, secrets, similarity, toxicity
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import broadcast_if_small, read_corpus_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,10 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = similarity.jaccard_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, one with the smallest id.
+
+    Ids may repeat, so every row gets a key of its own. It is stored with the
+    documents, as it could differ each time it is computed.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = similarity.jaccard_groups(keyed, "row_key").where("doc_id != component_id")
+    linked = stored(groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")), "linked-rows")
+    members = linked.union(linked.select("group", "group").distinct()).join(keyed.select("row_key", "doc_id"), "row_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = members.groupBy("group").agg(smallest.alias("first")).select("first.row_key")
+    others = stored(members.select("row_key").join(kept, "row_key", "left_anti"), "near-copies")
+    return keyed.join(broadcast_if_small(others), "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
