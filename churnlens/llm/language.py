@@ -24,9 +24,8 @@ from churnlens.llm.words import LETTERS, scan_words
 
 @dataclass(frozen=True)
 class LanguageParams:
-    """``languages`` bounds the number of languages, the most frequent ones."""
+    """A text counts for at most ``most_words`` words; ``smoothing`` is the weight of a parent domain's shares."""
 
-    languages: int = 100
     bits: int = 16
     prefixes: tuple[int, ...] = (2, 4)
     most_words: float = 50.0
@@ -38,33 +37,75 @@ def _word_buckets(part, params: LanguageParams) -> np.ndarray:
     return np.stack([(h & mask).astype(np.int64) for h in [part.hashes, *[part.prefix_hashes(k) + np.uint64(k) for k in params.prefixes]]])
 
 
-def fit_text_model(docs: DataFrame, text: str = "text", lang: str = "lang", params: LanguageParams = LanguageParams()) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each word bucket in each, counted over all documents."""
+@dataclass
+class WordTable:
+    """Log probability of each word bucket in each language, as a sparse table.
+
+    ``unseen`` is that of a bucket without words in the language. The languages
+    that have words in bucket ``b`` are ``languages[starts[b] : starts[b + 1]]``;
+    ``gains`` is by how much they exceed ``unseen``.
+    """
+
+    unseen: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, n_languages: int, size: int, language: np.ndarray, bucket: np.ndarray, n: np.ndarray) -> WordTable:
+        """From the word counts of all buckets that have any; half a word is added to each bucket."""
+        order = np.argsort(bucket, kind="stable")
+        starts = np.r_[0, np.cumsum(np.bincount(bucket, minlength=size))]
+        totals = np.bincount(language, n, n_languages) + 0.5 * size
+        return cls(np.log(0.5 / totals), starts, language[order].astype(np.int32), np.log1p(2 * n[order]).astype(np.float32))
+
+    def text(self, buckets: np.ndarray) -> np.ndarray:
+        """Log likelihood of one text in each language; each word has a column of equally weighted buckets."""
+        found, n = np.unique(buckets, return_counts=True)
+        lengths = self.starts[found + 1] - self.starts[found]
+        ends = np.cumsum(lengths)
+        at = np.arange(lengths.sum()) + np.repeat(self.starts[found] - ends + lengths, lengths)
+        gains = np.bincount(self.languages[at], self.gains[at] * np.repeat(n, lengths), len(self.unseen))
+        return buckets.shape[1] * self.unseen + gains / len(buckets)
+
+
+_COUNT_EVERY = 1_000_000
+
+
+def fit_text_model(docs: DataFrame, text: str = "text", lang: str = "lang", params: LanguageParams = LanguageParams()) -> tuple[list[str], WordTable]:
+    """All languages, the most frequent first, and their word table, counted over all documents."""
     size = 1 << params.bits
-    names = [
-        r[0] for r in docs.where(F.col(lang).isNotNull()).groupBy(lang).count()
-        .orderBy(F.desc("count"), lang).limit(params.languages).collect()
-    ]
+    names = [r[0] for r in docs.where(F.col(lang).isNotNull()).groupBy(lang).count().orderBy(F.desc("count"), lang).collect()]
+    places = {name: i for i, name in enumerate(names)}
+
+    def portion(held):
+        keys, of = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        n = np.bincount(of, np.concatenate([n for _, n in held])).astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((keys // size).astype(np.int32)), pa.array((keys % size).astype(np.int32)), pa.array(n)], ["language", "bucket", "n"]
+        )
 
     def count(batches):
-        totals = np.zeros((len(names), size), np.int64)
+        held, waiting = [], 0
         for batch in batches:
-            languages = batch.column(1).to_pylist()
+            languages = np.array([places.get(name, -1) for name in batch.column(1).to_pylist()], np.int64)
             for part in scan_words(batch.column(0), word_bytes=LETTERS):
-                buckets = _word_buckets(part, params)
-                for i, (a, b) in enumerate(zip(part.bounds, part.bounds[1:])):
-                    if languages[part.first + i] in names:
-                        np.add.at(totals[names.index(languages[part.first + i])], buckets[:, a:b].ravel(), 1)
-        language, bucket = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(totals[language, bucket])], ["language", "bucket", "n"])
-
-    found = docs.select(text, lang).mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full((len(names), size), 0.5)
-    counts[found["language"], found["bucket"]] += found["n"]
-    return names, np.log(counts / counts.sum(1, keepdims=True))
-
-
-def _text_evidence(pages: DataFrame, names: list[str], table: np.ndarray, params: LanguageParams) -> DataFrame:
+                own = np.repeat(languages[part.first : part.first + len(part.bounds) - 1], np.diff(part.bounds))
+                keys = (_word_buckets(part, params) + own * size)[:, own >= 0]
+                held.append(np.unique(keys, return_counts=True))
+                waiting += len(held[-1][0])
+                if waiting >= _COUNT_EVERY:
+                    yield portion(held)
+                    held, waiting = [], 0
+        if held:
+            yield portion(held)
+
+    counts = docs.select(text, lang).mapInArrow(count, "language int, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()
+    return names, WordTable.of(len(names), size, *(found[c].to_numpy(np.int64) for c in ("language", "bucket", "n")))
+
+
+def _text_evidence(pages: DataFrame, names: list[str], table: WordTable, params: LanguageParams) -> DataFrame:
     """Log likelihood of each page's visible text in each language.
 
     Neighbouring words are not independent, so a text counts for at most
@@ -76,12 +117,10 @@ def _text_evidence(pages: DataFrame, names: list[str], table: np.ndarray, params
         for batch in batches:
             rows = []
             for part in scan_words(batch.column(1), word_bytes=LETTERS):
-                total = np.zeros((len(names), len(part.hashes) + 1))
-                np.cumsum(shared.value[:, _word_buckets(part, params)].mean(1), axis=1, out=total[:, 1:])
-                sums = total[:, part.bounds[1:]] - total[:, part.bounds[:-1]]
-                n = np.diff(part.bounds)
-                rows.append((sums * np.minimum(1, params.most_words / np.maximum(n, 1))).T)
-            values = np.concatenate(rows) if rows else np.zeros((0, len(names)))
+                buckets = _word_buckets(part, params)
+                for a, b in zip(part.bounds, part.bounds[1:]):
+                    rows.append(shared.value.text(buckets[:, a:b]) * min(1, params.most_words / max(b - a, 1)))
+            values = np.array(rows).reshape(-1, len(names))
             ends = pa.array(np.arange(0, values.size + 1, max(len(names), 1), dtype=np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(values.ravel()))], ["row", "text_evidence"])
 

@@ -204,3 +204,13 @@ def test_toxicity_without_labels_scores_all_alike(spark):
     found = toxicity.score_toxicity(docs, model).collect()
     assert len({r.score for r in found}) == 1 and found[0].score < 0.001 and not any(r.spans for r in found)
     assert toxicity.without_toxic(docs, model).count() == 3
+
+
+def test_every_language_of_the_documents_is_found(spark):
+    # Languages and their words made up for the test.
+    def text(i):
+        return " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{k}x" for k in range(20))
+    docs = spark.createDataFrame([(text(i), f"l{i:03}") for i in range(130)], "text string, lang string")
+    pages = spark.createDataFrame([(i, None, f"<p>{text(i)}</p>") for i in (0, 99, 100, 129)], "page_id long, url string, html string")
+    found = language.identify_languages(pages, docs).collect()
+    assert {r.page_id: r.language for r in found} == {i: f"l{i:03}" for i in (0, 99, 100, 129)}
