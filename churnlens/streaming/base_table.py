@@ -31,8 +31,9 @@ from churnlens.plans.features import (
     subscription_rollup,
 )
 from churnlens.sources.raw import SCHEMAS, read_table
+from churnlens.sources.store import new_version
 from churnlens.streaming.feeds import stream_complaint_features, stream_delivery_counts
-from churnlens.streaming.sink import merge_rows
+from churnlens.streaming.sink import ChangeLog
 
 
 def stream_base_table_upsert(
@@ -64,4 +65,6 @@ def stream_base_table_upsert(
     )
     regions = subscriber_features(read_table(spark, data_dir, "subscribers"), params.regions)
     base = base_table_from_blocks(subscription_rollup(facts, params.years), complaint_block, regions, params)
-    return merge_rows(base, f"{work_dir}/base_table", "customer_id")
+    table = ChangeLog(spark, f"{work_dir}/base_table", ("customer_id",))
+    table.merge(base, new_version())
+    return table.current().select(*base.columns)

@@ -28,7 +28,7 @@ from churnlens.functions import month_start
 from churnlens.operators.cleaning import drop_empty_rows
 from churnlens.plans.features import complaint_feature_aggregates, delivery_features
 from churnlens.sources.raw import SCHEMAS
-from churnlens.streaming.sink import commit_batch, read_changes, read_current
+from churnlens.streaming.sink import ChangeLog, stream_labels
 
 ON_TIME_DAYS = 4
 ALERT_THRESHOLD = 3
@@ -56,11 +56,12 @@ def _run(stream: DataFrame, checkpoint_dir: str, mode: str, sink: Callable | Non
         raise query.exception()
 
 
-def _log_sink(table_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, table_dir, batch_id)
-
-    return sink
+def _keep_current(stream: DataFrame, table: ChangeLog, checkpoint_dir: str) -> DataFrame:
+    """Commit the rows that each micro-batch changes; returns the current table."""
+    label = stream_labels(table.spark, checkpoint_dir)
+    _run(stream, checkpoint_dir, "update", sink=lambda batch, batch_id: table.commit(batch, label(batch_id)))
+    current = table.current()
+    return None if current is None else current.select(*stream.columns)
 
 
 def row_hash(columns) -> F.Column:
@@ -112,12 +113,6 @@ def dedupe_feed(spark: SparkSession, source_dir: str, table: str, out_dir: str,
 # --- deliveries -------------------------------------------------------------------------
 
 
-DELIVERY_COUNT_COLUMNS = ["subscription_id"] + [
-    "deliveries_normal", "deliveries_abnormal", "deliveries_no_info", "deliveries_with_staff",
-    "deliveries_without_staff", "deliveries_drop_off",
-]
-
-
 def stream_delivery_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            years=config.DEFAULT_YEARS, max_files_per_trigger: int = 1) -> DataFrame:
     """Keep the twelve delivery counts per subscription current as the feed streams in.
@@ -128,9 +123,7 @@ def stream_delivery_counts(spark: SparkSession, source_dir: str, table_dir: str,
     """
     stream = read_feed(spark, source_dir, "deliveries", max_files_per_trigger)
     counts = delivery_features(stream, years)
-    _run(counts, f"{checkpoint_dir}/counts", "update", sink=_log_sink(table_dir))
-    columns = DELIVERY_COUNT_COLUMNS + [f"deliveries_{y}" for y in years]
-    return read_current(spark, table_dir, ["subscription_id"], columns)
+    return _keep_current(counts, ChangeLog(spark, table_dir, ("subscription_id",)), f"{checkpoint_dir}/counts")
 
 
 def delivery_timeliness(stream: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
@@ -157,12 +150,11 @@ def stream_daily_delivery_health(spark: SparkSession, source_dir: str, table_dir
         F.count_if(on_time & cls.isNull()).alias("n_no_info"),
         F.count_if(~on_time).alias("n_late"),
     )
-    _run(daily, f"{checkpoint_dir}/daily", "update", sink=_log_sink(table_dir))
+    current = _keep_current(daily, ChangeLog(spark, table_dir, ("delivery_date",)), f"{checkpoint_dir}/daily")
     late = read_feed(spark, source_dir, "deliveries", max_files_per_trigger)
     late = delivery_timeliness(late).where(~F.col("on_time")).drop("on_time")
     _run(late, f"{checkpoint_dir}/late", "append", path=late_dir)
-    columns = ["delivery_date", "n_on_time", "n_normal", "n_abnormal", "n_no_info", "n_late"]
-    return read_current(spark, table_dir, ["delivery_date"], columns)
+    return current
 
 
 # --- complaints -------------------------------------------------------------------------
@@ -183,10 +175,8 @@ def stream_complaint_features(spark: SparkSession, source_dir: str, work_dir: st
     features = clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         *complaint_feature_aggregates(as_of, params)
     )
-    table_dir = f"{work_dir}/complaint_features"
-    _run(features, f"{checkpoint_dir}/features", "update", sink=_log_sink(table_dir))
-    columns = ["customer_id"] + [c for c in features.columns if c != "customer_id"]
-    return read_current(spark, table_dir, ["customer_id"], columns)
+    table = ChangeLog(spark, f"{work_dir}/complaint_features", ("customer_id",))
+    return _keep_current(features, table, f"{checkpoint_dir}/features")
 
 
 def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
@@ -210,21 +200,20 @@ def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str,
         F.min("complaint_date").alias("first_complaint"),
         F.max("complaint_date").alias("last_complaint"),
     )
-    counts_dir = f"{work_dir}/monthly_counts"
-    alerts_dir = f"{work_dir}/alerts"
+    counts = ChangeLog(spark, f"{work_dir}/monthly_counts", ("customer_id", "month"))
+    alerts = ChangeLog(spark, f"{work_dir}/alerts", ("customer_id", "month"))
+    label = stream_labels(spark, f"{checkpoint_dir}/monthly")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch, counts_dir, batch_id)
         over = batch.where(F.col("n_complaints") >= threshold)
-        earlier = read_changes(spark, alerts_dir)
+        earlier = alerts.current()
         if earlier is not None:
             over = over.join(earlier.select("customer_id", "month"), ["customer_id", "month"], "left_anti")
-        commit_batch(over, alerts_dir, batch_id)
+        alerts.commit(over, label(batch_id))
+        counts.commit(batch, label(batch_id))
 
     _run(monthly, f"{checkpoint_dir}/monthly", "update", sink=sink)
-    columns = ["customer_id", "month", "n_complaints", "first_complaint", "last_complaint"]
-    current = read_current(spark, counts_dir, ["customer_id", "month"], columns)
-    return current.where(F.col("n_complaints") >= threshold)
+    return counts.current().where(F.col("n_complaints") >= threshold).select(*monthly.columns)
 
 
 # --- subscriptions ----------------------------------------------------------------------
@@ -241,12 +230,15 @@ def stream_subscription_merge(spark: SparkSession, source_dir: str, table_dir: s
     columns = [f.name for f in SCHEMAS["subscriptions"].fields]
     stream = read_feed(spark, source_dir, "subscriptions", max_files_per_trigger)
 
+    table = ChangeLog(spark, table_dir, ("subscription_id",))
+    label = stream_labels(spark, checkpoint_dir)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         rest = [c for c in columns if c != "subscription_id"]
         one_per_id = batch.groupBy("subscription_id").agg(F.max(F.struct(*rest)).alias("_row")).select(
             "subscription_id", "_row.*"
         )
-        commit_batch(one_per_id, table_dir, batch_id)
+        table.commit(one_per_id, label(batch_id))
 
     _run(stream, checkpoint_dir, "append", sink=sink)
-    return read_current(spark, table_dir, ["subscription_id"], columns)
+    return table.current().select(*columns)

@@ -34,7 +34,7 @@ def test_refresh_runs_then_resumes(spark, sf_small):
 def test_fingerprint_follows_the_input_files(spark, sf_small):
     copy = tempfile.mkdtemp(prefix="fingerprint-test-")
     for name in TABLE_NAMES:
-        shutil.copy(f"{sf_small}/{name}.parquet", f"{copy}/{name}.parquet")
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{copy}/{name}.parquet")
     before = refresh.input_fingerprint(spark, copy)
     assert refresh.input_fingerprint(spark, copy) == before
     shutil.copyfile(f"{sf_small}/subscribers.parquet", f"{copy}/meal_plans.parquet")

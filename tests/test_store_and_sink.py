@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+from churnlens.plans.features import delivery_features
+from churnlens.sources.raw import read_table
 from churnlens.sources.store import latest_version, publish_table, read_latest
-from churnlens.streaming.sink import commit_batch, is_committed, read_current
+from churnlens.streaming.feeds import stream_delivery_counts, stream_subscription_merge
+from churnlens.streaming.sink import ChangeLog
 
 
 def test_newest_committed_version_wins_and_uncommitted_is_ignored(spark):
@@ -20,20 +25,57 @@ def test_newest_committed_version_wins_and_uncommitted_is_ignored(spark):
     assert sorted(tuple(r) for r in read_latest(spark, root).collect()) == [(1, "b"), (2, "c")]
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    root = tempfile.mkdtemp(prefix="sink-test-") + "/log"
-    batch0 = spark.createDataFrame([(1, 10), (2, 20)], "k long, n long")
-    batch1 = spark.createDataFrame([(1, 11)], "k long, n long")
-    assert commit_batch(batch0, root, 0)
-    assert commit_batch(batch1, root, 1)
-    assert not commit_batch(batch1, root, 1)
-    assert is_committed(spark, root, 1) and not is_committed(spark, root, 2)
-    # Data of batch 2 written without its marker: invisible to readers.
-    batch1.withColumn("_batch_id", batch1["n"] * 0 + 2).write.parquet(f"{root}/changes/batch=000000000002/attempt=x")
-    current = {r["k"]: r["n"] for r in read_current(spark, root, ["k"], ["k", "n"]).collect()}
-    assert current == {1: 11, 2: 20}
+def test_replayed_commit_is_not_counted_twice(spark):
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="sink-test-") + "/log", ("k",))
+    assert log.current() is None
+    assert log.commit(spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, n long"), "a")
+    later = spark.createDataFrame([(1, 11)], "k long, n long")
+    assert log.commit(later, "b") and not log.commit(later, "b")
+    # Rows written without a marker, as a stopped commit leaves them, are invisible.
+    later.selectExpr("k", "n + 1 as n", "false as _removed", "9L as _commit").write.parquet(f"{log.path}/rows/stopped")
+    assert sorted(map(tuple, log.current().collect())) == [(1, 11), (2, 20), (3, 30)]
+    log.merge(spark.createDataFrame([(2, 21), (4, 40)], "k long, n long"), "c", within=lambda table: table.where("k in (2, 3)"))
+    assert sorted(map(tuple, log.current().collect())) == [(1, 11), (2, 21), (4, 40)]
 
 
-def test_empty_log_reads_as_nothing(spark):
-    root = tempfile.mkdtemp(prefix="sink-test-") + "/empty"
-    assert read_current(spark, root, ["k"], ["k"]) is None
+def test_snapshots_bound_what_readers_open(spark):
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="sink-test-") + "/log", ("k",), snapshot_every=3)
+    for i in range(8):
+        rows = spark.createDataFrame([(i % 4, i)], "k long, n long")
+        assert log.commit(rows, f"batch-{i}") and not log.commit(rows, f"batch-{i}")
+        assert len(log.folders()) <= 3
+    assert sorted(map(tuple, log.current().collect())) == [(0, 4), (1, 5), (2, 6), (3, 7)]
+
+
+def _written_without_progress(checkpoint):
+    """Forget that Spark finished the last batch, as after a stop right behind the sink's marker."""
+    last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda path: int(os.path.basename(path)))
+    for path in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
+        os.rename(path, f"{checkpoint}/{os.path.basename(path)}-stopped")
+    # The stopped batch had not stored its state either.
+    batch = int(os.path.basename(last))
+    for path in glob.glob(f"{checkpoint}/state/*/*/{batch + 1}.*"):
+        os.rename(path, f"{checkpoint}/{path.replace('/', '-')}")
+
+
+def test_stream_stopped_behind_its_marker_goes_on(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="stop-test-")
+    deliveries = read_table(spark, odd_dir, "deliveries")
+    deliveries.where("delivery_id % 2 = 0").write.parquet(f"{root}/feed")
+    run = lambda: stream_delivery_counts(spark, f"{root}/feed", f"{root}/table", f"{root}/checkpoint")
+    run()
+    _written_without_progress(f"{root}/checkpoint/counts")
+    deliveries.where("coalesce(delivery_id % 2, 1) != 0").write.mode("append").parquet(f"{root}/feed")
+    counts, expected = run(), delivery_features(deliveries)
+    assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
+
+
+def test_new_checkpoint_loses_no_rows(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="reset-test-")
+    subscriptions = read_table(spark, odd_dir, "subscriptions")
+    ids = subscriptions.where("subscription_id is not null").select("subscription_id").distinct()
+    merged = lambda checkpoint: stream_subscription_merge(spark, f"{root}/feed", f"{root}/table", f"{root}/{checkpoint}")
+    subscriptions.where("subscription_id % 2 = 0").write.parquet(f"{root}/feed")
+    merged("first")
+    subscriptions.where("subscription_id % 2 != 0").write.mode("append").parquet(f"{root}/feed")
+    assert merged("second").count() == ids.count()
