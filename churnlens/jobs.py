@@ -31,6 +31,8 @@ from churnlens.plans import (
     risk,
 )
 from churnlens.sources.raw import table_path
+from churnlens.sources.store import new_version
+from churnlens.streaming import contracts
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -125,6 +127,19 @@ def complaint_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.complaint_date_parts(read_table(spark, data_dir, "complaints"))
 
 
+def base_table_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose base-table row differs once the changed contracts are taken in.
+
+    Stores the base table of the exports, brings it up to date from the change feed
+    by recomputing only the customers concerned, and reports their differences.
+    """
+    root = output_dir(spark, "contract_changes", new_version())
+    # Streams read a folder or a pattern, and the table may be a single file.
+    changes = table_path(data_dir, "subscription_changes*")
+    contracts.stream_contract_changes(spark, data_dir, changes, f"{root}/tables", f"{root}/checkpoint")
+    return contracts.contract_change_report(spark, data_dir, f"{root}/tables")
+
+
 # --- base-table reports ---------------------------------------------------------------
 
 

@@ -221,3 +221,21 @@ MODEL_TABLE_SQL = (
     + ", ".join(_MODEL_FEATURES)
     + ", CAST(churn AS DOUBLE) AS label FROM base"
 )
+
+BASE_TABLE_SUBSCRIPTION_CHANGES_SQL = f"""
+WITH newest AS (
+  SELECT * FROM subscription_changes
+  QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY changed_at DESC, change_id DESC) = 1),
+replaced AS (
+  SELECT * FROM subscriptions WHERE subscription_id NOT IN (SELECT subscription_id FROM newest)
+  UNION ALL
+  SELECT * EXCLUDE (change_id, changed_at, recorded_at, operation) FROM newest WHERE operation <> 'delete'),
+before AS MATERIALIZED ({CHURN_BASE_TABLE_SQL}),
+after AS MATERIALIZED (WITH subscriptions AS (SELECT * FROM replaced), {CHURN_BASE_TABLE_SQL.removeprefix("WITH ")}),
+differing AS ((SELECT * FROM before EXCEPT SELECT * FROM after) UNION (SELECT * FROM after EXCEPT SELECT * FROM before))
+SELECT c.customer_id,
+       CASE WHEN b.customer_id IS NULL THEN 'added' WHEN a.customer_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.sum_total_price AS old_total_price, b.churn AS old_churn,
+       a.n_subscriptions, a.coverage_end, a.sum_total_price AS total_price, a.churn
+FROM (SELECT DISTINCT customer_id FROM differing) c
+LEFT JOIN before b USING (customer_id) LEFT JOIN after a USING (customer_id)"""

@@ -90,6 +90,19 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Contracts changed after the export: when, how, and the whole contract after the change.
+SUBSCRIPTION_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("operation", T.StringType()),
+        *SUBSCRIPTIONS_SCHEMA.fields,
+    ]
+)
+
+FEED_SCHEMAS: dict[str, T.StructType] = SCHEMAS | {"subscription_changes": SUBSCRIPTION_CHANGES_SCHEMA}
+
 # The key column of each table: the column whose values identify one row.
 KEY_COLUMNS: dict[str, str] = {
     "subscribers": "customer_id",
@@ -107,7 +120,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table from Parquet with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:

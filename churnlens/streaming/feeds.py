@@ -27,7 +27,7 @@ from churnlens.config import DEFAULT_PARAMS, ChurnParams
 from churnlens.functions import month_start
 from churnlens.operators.cleaning import drop_empty_rows
 from churnlens.plans.features import complaint_feature_aggregates, delivery_features
-from churnlens.sources.raw import SCHEMAS
+from churnlens.sources.raw import FEED_SCHEMAS, SCHEMAS
 from churnlens.streaming.sink import ChangeLog, stream_labels
 
 ON_TIME_DAYS = 4
@@ -37,14 +37,15 @@ ALERT_THRESHOLD = 3
 def read_feed(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A raw table's folder of Parquet files as a stream, with the table's declared schema."""
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema(FEED_SCHEMAS[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
 
 
-def _run(stream: DataFrame, checkpoint_dir: str, mode: str, sink: Callable | None = None,
-         path: str | None = None) -> None:
+def run_stream(stream: DataFrame, checkpoint_dir: str, mode: str, sink: Callable | None = None,
+               path: str | None = None) -> None:
+    """Consume what has arrived, then stop; the next run resumes from the checkpoint."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True)
     if sink is not None:
@@ -59,7 +60,7 @@ def _run(stream: DataFrame, checkpoint_dir: str, mode: str, sink: Callable | Non
 def _keep_current(stream: DataFrame, table: ChangeLog, checkpoint_dir: str) -> DataFrame:
     """Commit the rows that each micro-batch changes; returns the current table."""
     label = stream_labels(table.spark, checkpoint_dir)
-    _run(stream, checkpoint_dir, "update", sink=lambda batch, batch_id: table.commit(batch, label(batch_id)))
+    run_stream(stream, checkpoint_dir, "update", sink=lambda batch, batch_id: table.commit(batch, label(batch_id)))
     current = table.current()
     return None if current is None else current.select(*stream.columns)
 
@@ -107,7 +108,7 @@ def dedupe_feed(spark: SparkSession, source_dir: str, table: str, out_dir: str,
                 max_files_per_trigger: int = 1, horizon: str | None = None) -> None:
     """Write the feed without repeated rows to ``out_dir`` (an exactly-once file sink)."""
     stream = distinct_rows_stream(read_feed(spark, source_dir, table, max_files_per_trigger), horizon)
-    _run(stream, checkpoint_dir, "append", path=out_dir)
+    run_stream(stream, checkpoint_dir, "append", path=out_dir)
 
 
 # --- deliveries -------------------------------------------------------------------------
@@ -153,7 +154,7 @@ def stream_daily_delivery_health(spark: SparkSession, source_dir: str, table_dir
     current = _keep_current(daily, ChangeLog(spark, table_dir, ("delivery_date",)), f"{checkpoint_dir}/daily")
     late = read_feed(spark, source_dir, "deliveries", max_files_per_trigger)
     late = delivery_timeliness(late).where(~F.col("on_time")).drop("on_time")
-    _run(late, f"{checkpoint_dir}/late", "append", path=late_dir)
+    run_stream(late, f"{checkpoint_dir}/late", "append", path=late_dir)
     return current
 
 
@@ -212,7 +213,7 @@ def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str,
         alerts.commit(over, label(batch_id))
         counts.commit(batch, label(batch_id))
 
-    _run(monthly, f"{checkpoint_dir}/monthly", "update", sink=sink)
+    run_stream(monthly, f"{checkpoint_dir}/monthly", "update", sink=sink)
     return counts.current().where(F.col("n_complaints") >= threshold).select(*monthly.columns)
 
 
@@ -240,5 +241,5 @@ def stream_subscription_merge(spark: SparkSession, source_dir: str, table_dir: s
         )
         table.commit(one_per_id, label(batch_id))
 
-    _run(stream, checkpoint_dir, "append", sink=sink)
+    run_stream(stream, checkpoint_dir, "append", sink=sink)
     return table.current().select(*columns)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("subscribers", "meal_plans", "subscriptions", "deliveries", "complaints")
+TABLES = ("subscribers", "meal_plans", "subscriptions", "deliveries", "complaints", "subscription_changes")
 
 
 @pytest.fixture(scope="session")
