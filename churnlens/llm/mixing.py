@@ -2,8 +2,9 @@
 
 Each source gets a target number of words: its weight's share of the mix, but
 never more than a fixed number of passes over its documents; what is over goes
-to the others by weight. The mix is counted in blocks of equal size. Blocks go
-to the sources by highest quotients ``target / (2 * blocks + 1)``, then in the
+to the others by weight. A source at that limit gives exactly its whole passes.
+The rest of the mix is counted in blocks of equal size. Blocks go to the other
+sources by highest quotients ``target / (2 * blocks + 1)``, then in the
 same way to the shards of each source, which gives every shard an integer
 quota. Inside a shard the documents lie on one line of words, cut into blocks;
 every block is taken as often as the quota allows evenly, and a seeded choice
@@ -73,8 +74,8 @@ def apportion(parties: DataFrame, groups: Sequence[str], votes: str, seats: str,
     """
     group = Window.partitionBy(*groups)
     n, total = F.count("*").over(group), F.sum(votes).over(group)
-    sure = F.floor(F.col(votes) * (F.col(seats) - n / 2) / total + 0.5)
-    most = F.floor(F.col(votes) * (F.col(seats) + n / 2) / total + 0.5) + 1
+    sure = F.floor(F.try_divide(F.col(votes) * (F.col(seats) - n / 2), total) + 0.5)
+    most = F.floor(F.try_divide(F.col(votes) * (F.col(seats) + n / 2), total) + 0.5) + 1
     bounds = parties.withColumns(
         {"_sure": F.coalesce(F.greatest(sure, F.lit(0)), F.lit(0)).cast("long"), "_most": F.coalesce(most, F.lit(0)).cast("long")}
     ).withColumn("_left", F.col(seats) - F.sum("_sure").over(group))
@@ -132,13 +133,20 @@ def mix_documents(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size")), "sizes"
     )
     targets = stored(source_targets(sizes, params), "targets")
-    seats = F.round(F.sum("target").over(Window.partitionBy()) / params.block_words).cast("long")
-    quotas = apportion(targets.withColumn("seats", seats), [], "target", "seats", "quota")
+    # Sources at their limit are taken whole; blocks, of which the last is shorter, would miss it.
+    open_target = F.when(F.col("target") < params.most_passes * F.col("source_size"), F.col("target")).otherwise(0.0)
+    seats = F.round(F.sum("share").over(Window.partitionBy()) / params.block_words).cast("long")
+    quotas = apportion(targets.withColumn("share", open_target).withColumn("seats", seats), [], "share", "seats", "quota")
 
     same_source = F.col("source").eqNullSafe(F.col("of"))
-    by_source = quotas.select(F.col("source").alias("of"), "source_size", "target", "quota")
+    by_source = targets.join(quotas.select(F.col("source").alias("of"), "quota"), same_source).select(
+        F.col("source").alias("of"), "source_size", "target", "quota", (open_target == 0).alias("whole")
+    )
     # Sources are few and every document needs its own: sent to all tasks where small.
-    placed = sizes.join(by_source, same_source).drop("of")
+    known = sizes.join(by_source, same_source).drop("of")
+    columns = ["doc_id", "source", "size", "source_size", "target"]
+    settled = known.where("whole or size = 0").select(*columns, (params.most_passes * F.col("size")).alias("taken"))
+    placed = known.where("not whole and size > 0").drop("whole")
     place = F.xxhash64("doc_id", F.lit(params.seed))
     shards = F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / params.shard_words)
     placed = placed.withColumn("place", place).withColumn("shard", F.pmod("place", shards))
@@ -158,7 +166,7 @@ def mix_documents(
         {"quota": F.least("quota", params.most_passes * F.col("blocks")), "_step": _coprime_step(F.col("blocks"), params.seed)}
     )
     taken = _taken_words(F.col("start"), F.col("size"), F.col("blocks"), F.col("quota"), params)
-    return joined.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return joined.select(*columns, taken.alias("taken")).union(settled)
 
 
 def repeated_documents(
@@ -167,15 +175,16 @@ def repeated_documents(
     """The documents of the mix, each as many times as the words taken from it fill it, rounded.
 
     Rounding follows the id, so that over a source the words still come near
-    its target. Documents of which nothing is taken are left out. Rows without
-    an id can't be told apart and are left out too.
+    its target. Documents of which nothing is taken are left out. Rows that share
+    an id, or have none, are taken equally often.
     """
     mix = mix_documents(docs, doc_id, text, source, params)
     chance = F.pmod(F.xxhash64("doc_id", F.lit(params.seed + 1)), F.lit(1000)) / 1000
-    times = mix.where("size > 0").groupBy(F.col("doc_id").alias(doc_id)).agg(
+    times = mix.where("size > 0").groupBy(F.col("doc_id").alias("_of")).agg(
         F.floor(F.sum("taken") / F.sum("size") + F.first(chance)).cast("int").alias("_times")
     )
-    chosen = docs.join(broadcast_if_small(times.where("_times > 0")), doc_id)
+    times = stored(times.where("_times > 0"), "times")
+    chosen = docs.join(broadcast_if_small(times), F.col(doc_id).eqNullSafe(F.col("_of")))
     copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
     return chosen.select(*docs.columns, copies.alias("_copy")).drop("_copy")
 

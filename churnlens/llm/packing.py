@@ -9,7 +9,6 @@ rank among the pieces of its length.
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 import zlib
@@ -19,20 +18,18 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import broadcast_if_small, read_corpus_table, stored
+from churnlens.llm.tokens import ByteTokenizer
 
 END_OF_DOCUMENT = 0
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE with this vocabulary splits a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXT_END_MARK = "<|endoftext|>"
-
 _SPACE_RUN = re.compile(r"\s\s")
-_MOST_WORDS_HELD = 250_000
+_MOST_WORDS_HELD = 100_000
 _TOKENIZERS: dict[str, "WordCachingTokenizer"] = {}
 
 
@@ -46,19 +43,14 @@ class WordCachingTokenizer:
     """
 
     def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._bpe = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END_MARK: len(ranks)}
-        )
+        self._bpe = ByteTokenizer(path)
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        if TEXT_END_MARK in text:
-            return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
-        return array("I", self._bpe.encode_ordinary(text)).tobytes()
+        return array("I", self._bpe.encode_marked(text)).tobytes()
+
+    def forget_words(self) -> None:
+        self._words.clear()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -81,34 +73,40 @@ def _tokenizer(path: str) -> WordCachingTokenizer:
 
 
 def token_pieces(docs: DataFrame, doc_id: str, text_column: str, tokenizer: str, capacity: int, keep_ids: bool = False) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32[, ids])``: each document's tokens, cut where too long.
+    """``(doc_id, piece, start, length, ids_crc32, part, place[, ids])``: each document's tokens, cut where too long.
 
     A document is its token ids and the end mark 0. One longer than
     ``capacity`` is cut into pieces of that length, of which only the first may
     be shorter. A NULL text counts as empty and is one piece with the end mark.
+    ``place`` numbers the pieces of one length within a task, and ``part`` is the task.
     """
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def run(batches):
         encoder = _tokenizer(tokenizer)
+        part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+                some = batch.slice(at, 256)
                 rows = []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
                     ids = encoder.encode(text or "") + end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         own = ids[4 * a : 4 * b]
-                        rows.append((doc, k, a, b - a, zlib.crc32(own), np.frombuffer(own, "<i4") if keep_ids else None))
+                        ids_kept = np.frombuffer(own, "<i4") if keep_ids else None
+                        rows.append((doc, k, a, b - a, zlib.crc32(own), part, seen[b - a], ids_kept))
+                        seen[b - a] += 1
                 columns = list(zip(*rows))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-                keep = 6 if keep_ids else 5
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place", "ids"]
+                keep = 8 if keep_ids else 7
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:keep], kinds)], names[:keep])
+        # The worker may serve other tasks, which need its memory.
+        encoder.forget_words()
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long" + ", ids array<int>" * keep_ids
     return docs.select(F.col(doc_id).cast("long"), text_column).mapInArrow(run, schema)
 
 
@@ -178,20 +176,13 @@ def pack_documents(
         plan_slots(counts, capacity), "length long, first long, n long, sequence long, each long, offset long"
     )
 
-    # Ranks within a length: rows are dealt to parts by hash, ranked there, and
-    # moved up by the size of the parts before, so no length meets in one task.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    # A piece's rank within its length: its number within its task, moved up by the
+    # pieces of the tasks before. The token ids themselves are never shuffled.
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    moved = dealt.groupBy("length", "part").agg(F.count("*").alias("n")).select(
+    moved = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).select(
         "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("moved")
     )
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = (
-        dealt.withColumn("place", F.row_number().over(within) - 1)
-        .join(moved, ["length", "part"])
-        .withColumn("rank", F.col("moved") + F.col("place"))
-    )
+    ranked = pieces.join(broadcast_if_small(moved), ["length", "part"]).withColumn("rank", F.col("moved") + F.col("place"))
 
     # The plan has a few rows for each length, whatever the number of documents.
     rank, slot = F.col("rank"), F.col("rank") - F.col("first")

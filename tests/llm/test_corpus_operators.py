@@ -78,6 +78,13 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(docs.limit(0), os.path.join(folder, packing.RANK_FILE)).count() == 0
 
 
+def test_long_white_space_has_the_same_ids():
+    whole = packing.ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE))
+    for text in ("a" + " " * 12_000 + "b", "a" + " " * 12_000, "\n" * 15_001 + "x", "a" + "\t" * 11_000 + "\u3000!" + " " * 10_001 + "b"):
+        assert whole.encode(text) == whole._bpe.encode_ordinary(text)
+    assert len(whole.encode("a" + " " * 2_000_000 + "b")) == 2_000_001
+
+
 def test_mix_comes_near_targets(spark):
     docs = documents(spark, ["w " * (i % 40) for i in range(3000)] + [None, ""])
     params = mixing.MixParams(shard_words=5000)
@@ -90,6 +97,32 @@ def test_mix_comes_near_targets(spark):
     assert again.sort_values("doc_id")["taken"].tolist() == mix.sort_values("doc_id")["taken"].tolist()
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "w " * 70, f"s{i:02}") for i in range(60)] + [(100, "w " * 200_000, "t"), (101, None, "t"), (None, "w " * 30, "s00")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_documents(docs).toPandas()
+    small = mix[mix["source"].str.startswith("s")]
+    assert small["taken"].tolist() == (2 * small["size"]).tolist() and small["taken"].sum() == 8_460
+    assert abs(mix["taken"].sum() - 1.5 * mix["size"].sum()) <= 128
+    assert mixing.repeated_documents(docs).where("source like 's%'").count() == 122
+
+
+def test_mix_of_nothing(spark):
+    docs = documents(spark, [None, "", " "])
+    assert [r.taken for r in mixing.mix_documents(docs).collect()] == [0, 0, 0]
+    assert mixing.mix_documents(docs.limit(0)).count() == 0 and mixing.repeated_documents(docs).count() == 0
+
+
+def test_quotas_equal_the_highest_quotients(spark):
+    votes = [5000.0, 5000.0, 1230.0, 77.0, 0.0, 3.5]
+    table = spark.createDataFrame([(f"s{i}", v, 97) for i, v in enumerate(votes)], "source string, votes double, seats long")
+    found = {r.source: r.quota for r in mixing.apportion(table, [], "votes", "seats", "quota").collect()}
+    seats = [0] * len(votes)
+    for _ in range(97):
+        seats[max(range(len(votes)), key=lambda i: (votes[i] / (2 * seats[i] + 1), -i))] += 1
+    assert found == {f"s{i}": n for i, n in enumerate(seats)}
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 8))
