@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from churnlens.llm.tokens import ByteTokenizer, byte_ranks
 BYTE_RANKS_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-_MOST_PARTS_HELD = 100_000
+_MOST_PARTS_HELD = 200_000
 _ID_BITS = 32
 
 
@@ -36,7 +38,7 @@ def shared_cut(ends_a: list[int], ends_b: list[int], a: int, a_end: int, b: int,
     """How many tokens of each side lie before a common end near the middle of a stretch, if it has one inside."""
     middle, last = (a + a_end - 1) // 2, a_end - 1
     for away in range(max(middle - a + 1, last - middle)):
-        for i in {middle - away, middle + away}:
+        for i in (middle - away, middle + away):
             if a <= i < last:
                 j = bisect_left(ends_b, ends_a[i], b, b_end - 1)
                 if j < b_end - 1 and ends_b[j] == ends_a[i]:
@@ -52,7 +54,8 @@ def token_groups(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, in
     stretches = [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while stretches:
         a, a_end, b, b_end = stretches.pop()
-        cut = shared_cut(ends_a, ends_b, a, a_end, b, b_end)
+        single = a_end - a == 1 or b_end - b == 1
+        cut = None if single else shared_cut(ends_a, ends_b, a, a_end, b, b_end)
         if cut:
             stretches += [(cut[0], a_end, cut[1], b_end), (a, cut[0], b, cut[1])]
         else:
@@ -76,47 +79,60 @@ class TextAligner:
 
         self._bytes = ByteTokenizer(byte_ranks_path)
         ranks = byte_ranks(byte_ranks_path)
-        self._byte_lengths = dict(zip(ranks.values(), map(len, ranks)))
+        self._byte_lengths = [len(token) for token in sorted(ranks, key=ranks.get)]
+        self._names = [str(i) for i in range(len(ranks))]
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=piece_model_path)
         self._piece_bytes = [self._bytes_of_piece(i) for i in range(self._pieces.vocab_size())]
+        self._names += map(str, range(len(self._names), len(self._piece_bytes)))
         self._parts: dict[str, tuple | None] = {}
+        self._older_parts: dict[str, tuple | None] = {}
 
     def _bytes_of_piece(self, i: int) -> bytes:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _align(self, part: str) -> tuple | None:
+    def _align(self, part: str, ids_b: list[int]) -> tuple | None:
         """Token counts, groups and links of a space and ``part``; None if the pieces do not give its bytes."""
-        ids_a, ids_b = self._bytes.encode(f" {part}"), self._pieces.encode(part)
+        spaced = f" {part}"
         pieces = [self._piece_bytes[i] for i in ids_b]
-        if b"".join(pieces) != f" {part}".encode():
+        if b"".join(pieces) != spaced.encode():
             return None
-        ends_a = np.cumsum([self._byte_lengths[i] for i in ids_a]).tolist()
-        ends_b = np.cumsum([len(p) for p in pieces]).tolist()
+        ids_a = self._bytes.encode(spaced)
+        ends_a = list(accumulate([self._byte_lengths[i] for i in ids_a]))
+        ends_b = list(accumulate(map(len, pieces)))
+        names_a, names_b = [self._names[i] for i in ids_a], [self._names[i] for i in ids_b]
         groups = [
-            ",".join(map(str, ids_a[a:a_end])) + "|" + ",".join(map(str, ids_b[b:b_end]))
-            for a, a_end, b, b_end in token_groups(ends_a, ends_b)
+            f"{','.join(names_a[a:a_end])}|{','.join(names_b[b:b_end])}" for a, a_end, b, b_end in token_groups(ends_a, ends_b)
         ]
-        links = np.array([ids_a[i] << _ID_BITS | ids_b[j] for i, j in token_links(ends_a, ends_b)], np.int64)
+        links = array("q", [ids_a[i] << _ID_BITS | ids_b[j] for i, j in token_links(ends_a, ends_b)])
         return len(ids_a), len(ids_b), len(groups), ";".join(groups), links.tobytes()
 
+    def _learn(self, parts: set[str]) -> None:
+        """Align parts that are not known yet; those used least lately make room."""
+        if len(self._parts) > _MOST_PARTS_HELD:
+            self._parts, self._older_parts = {}, self._parts
+        new = []
+        for part in parts:
+            if part in self._older_parts:
+                self._parts[part] = self._older_parts[part]
+            else:
+                new.append(part)
+        for part, ids_b in zip(new, self._pieces.encode(new, num_threads=1) if new else []):
+            self._parts[part] = self._align(part, ids_b)
+
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """``(tokens of A, tokens of B, groups, groups as text, links)``; nothing where a side changes the text."""
-        parts, known = _WORD_GAP.split(text) if text else [], self._parts
-        if len(known) > _MOST_PARTS_HELD:
-            known.clear()
-        for part in parts:
-            if part not in known:
-                known[part] = self._align(part)
-        found = [known[part] for part in parts]
+        parts = _WORD_GAP.split(text) if text else []
+        distinct = set(parts)
+        unknown = {part for part in distinct if part not in self._parts}
+        if unknown:
+            self._learn(distinct if len(self._parts) > _MOST_PARTS_HELD else unknown)
+        found = [self._parts[part] for part in parts]
         if not found or None in found:
             return 0, 0, 0, "", np.zeros(0, np.int64)
         n_a, n_b, n_groups, groups, links = zip(*found)
         return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
-    def forget_parts(self) -> None:
-        self._parts.clear()
-
 
 def align_documents(docs: DataFrame, byte_ranks_path: str, piece_model_path: str, doc_id: str = "doc_id", text: str = "text",
                     groups: bool = True) -> DataFrame:
