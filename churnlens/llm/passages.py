@@ -9,6 +9,10 @@ At every level a window is represented by one run inside it. At the first level
 that is the run with the smallest hash of all that the window holds. Neighbouring
 windows mostly share theirs, and equal windows always have equal ones, so no
 repeat is missed although only one run in a dozen is compared.
+
+Before the full length, neighbouring windows with one run are compared as a whole:
+where all their words stand in a document with a smaller id, all of them repeat.
+Only the others, mostly at the edges of repeats, are compared one by one.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import broadcast_if_small, read_corpus_table, stored
-from churnlens.llm.words import WordSlice, mix, scan_words
+from churnlens.llm.words import WordSlice, mix, scan_words, stretch_hashes
 
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
@@ -65,7 +69,9 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _window_runs(part: WordSlice, spans: list | None, length: int, params: PassageParams) -> Iterator[np.ndarray]:
-    """``(text, first window, behind the last window, hash)`` of the runs that stand for windows at one level.
+    """``(text, first window, behind the last window, run, stretch)`` of the runs that stand for windows at one level.
+
+    ``run`` is the hash of the run, ``stretch`` that of all words in its windows.
 
     ``spans`` holds, for each text, the stretches of windows that are still candidates.
     """
@@ -92,12 +98,13 @@ def _window_runs(part: WordSlice, spans: list | None, length: int, params: Passa
     new = np.r_[True, (begins[1:] != begins[:-1]) | (windows[1:] != windows[:-1] + 1) | (text[windows[1:]] != text[windows[:-1]])]
     starts, ends = windows[new], np.r_[windows[np.flatnonzero(new)[1:] - 1], windows[-1]] + 1
     of = text[starts]
-    yield part.first + of, starts - part.bounds[of], ends - part.bounds[of], run_hashes(words, length)[begins[new]].view(np.int64)
+    runs, stretches = run_hashes(words, length)[begins[new]], stretch_hashes(words, starts, ends + window - 1)
+    yield part.first + of, starts - part.bounds[of], ends - part.bounds[of], runs.view(np.int64), stretches.view(np.int64)
 
 
 def _level_runs(docs: DataFrame, spans: DataFrame | None, length: int, params: PassageParams) -> DataFrame:
-    """``(doc_id, text_key, first, behind, run)``: the runs of one length that stand for candidate windows."""
-    narrowed = spans is not None
+    """``(doc_id, text_key, first, behind, run, stretch)``: the runs of one length that stand for candidate windows."""
+    narrowed, names = spans is not None, ["doc_id", "text_key", "first", "behind", "run", "stretch"]
     source = docs.join(broadcast_if_small(spans), ["doc_id", "text_key"]) if narrowed else docs
 
     def scan(batches):
@@ -105,13 +112,13 @@ def _level_runs(docs: DataFrame, spans: DataFrame | None, length: int, params: P
             held = batch.column(3).to_pylist() if narrowed else None
             for part in scan_words(batch.column(2), lower=False):
                 own = None if held is None else held[part.first : part.first + len(part.bounds) - 1]
-                for at, first, behind, runs in _window_runs(part, own, length, params):
+                for at, first, behind, *hashes in _window_runs(part, own, length, params):
                     columns = [batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at))]
-                    numbers = [pa.array(first, pa.int32()), pa.array(behind, pa.int32()), pa.array(runs)]
-                    yield pa.RecordBatch.from_arrays(columns + numbers, ["doc_id", "text_key", "first", "behind", "run"])
+                    numbers = [pa.array(first, pa.int32()), pa.array(behind, pa.int32()), *map(pa.array, hashes)]
+                    yield pa.RecordBatch.from_arrays(columns + numbers, names)
 
     columns = ["doc_id", "text_key", "text"] + ["spans"] * narrowed
-    return source.select(*columns).mapInArrow(scan, "doc_id long, text_key long, first int, behind int, run long")
+    return source.select(*columns).mapInArrow(scan, "doc_id long, text_key long, first int, behind int, run long, stretch long")
 
 
 def _joined_spans(runs: DataFrame) -> DataFrame:
@@ -124,25 +131,35 @@ def _joined_spans(runs: DataFrame) -> DataFrame:
     return merged.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "behind")).alias("spans"))
 
 
-def repeated_windows(docs: DataFrame, params: PassageParams = PassageParams()) -> DataFrame | None:
+def _smallest_ids(runs: DataFrame, key: str) -> DataFrame:
+    """Runs or stretches that several documents share, with the smallest id; the others are left alone."""
+    owners = runs.groupBy(key).agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+    return broadcast_if_small(stored(owners.where("smallest < largest").select(key, "smallest"), f"shared-{key}"))
+
+
+def repeated_windows(docs: DataFrame, params: PassageParams = PassageParams()) -> DataFrame:
     """``(doc_id, text_key, spans)``: windows whose words also stand in a document with a smaller id.
 
     ``docs`` has ``doc_id``, ``text`` and ``text_key``, a hash of the text that
-    tells apart rows with one id. Returns None when nothing repeats.
+    tells apart rows with one id.
     """
-    spans = None
-    for length in params.levels():
+    spans, settled = None, None
+    *shorter, _ = levels = params.levels()
+    for length in shorter:
         runs = stored(_level_runs(docs, spans, length, params), "runs")
-        owners = runs.groupBy("run").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-        # Runs in a single document are left alone from here on.
-        shared = stored(owners.where("smallest < largest").select("run", "smallest"), "shared-runs")
-        repeated = runs.join(broadcast_if_small(shared), "run")
-        if length == params.window:
-            repeated = repeated.where("doc_id > smallest")
-        spans = stored(_joined_spans(repeated), "spans")
-        if spans.isEmpty():
-            return None
-    return spans
+        runs = runs.join(_smallest_ids(runs, "run"), "run").drop("smallest")
+        if length == levels[-2]:
+            runs = stored(runs, "shared")
+            judged = stored(runs.join(_smallest_ids(runs, "stretch"), "stretch", "left"), "judged")
+            settled = judged.where("doc_id > smallest")
+            # The smallest document of each stretch stands for all; one that is alone with its run is done.
+            runs = judged.where("smallest is null or doc_id = smallest")
+            runs = runs.join(_smallest_ids(runs, "run").drop("smallest"), "run")
+        spans = stored(_joined_spans(runs), "spans")
+    windows = stored(_level_runs(docs, spans, params.window, params), "windows")
+    columns = ["doc_id", "text_key", "first", "behind"]
+    repeated = windows.join(_smallest_ids(windows, "run"), "run").where("doc_id > smallest").select(*columns)
+    return stored(_joined_spans(repeated.union(settled.select(*columns)) if settled is not None else repeated), "repeated")
 
 
 def without_repeats(
@@ -159,8 +176,7 @@ def without_repeats(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     spans = repeated_windows(rows.where("doc_id is not null"), params)
-    none = F.lit(None).cast("array<struct<first:int,behind:int>>")
-    judged = rows.withColumn("spans", none) if spans is None else rows.join(broadcast_if_small(spans), ["doc_id", "text_key"], "left")
+    judged = rows.join(broadcast_if_small(spans), ["doc_id", "text_key"], "left")
 
     def cut(batches):
         for batch in batches:

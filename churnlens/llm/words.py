@@ -120,6 +120,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def stretch_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of words ``[start, end)``, of any length, from running sums over all words."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, "up", len(hashes)), out=sums[1:])
+    total = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, "down", len(hashes))[starts]
+    return mix(total + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each text its position and its sorted distinct shingle hashes.
 
