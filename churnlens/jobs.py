@@ -19,20 +19,26 @@ from pyspark.sql import functions as F
 
 from churnlens.config import DEFAULT_PARAMS
 from churnlens.plans import (
+    calibration,
     coverage,
     features,
     forecast,
+    margins,
     modeling,
     operations,
     preparation,
+    profiles,
     quality,
     refresh,
     reports,
     risk,
+    survival,
 )
 from churnlens.sources.raw import table_path
 from churnlens.sources.store import new_version
+from churnlens.functions import quarter_start
 from churnlens.streaming import contracts
+from churnlens.streaming.sink import ChangeLog
 from churnlens.sources import (
     TABLE_NAMES,
     output_dir,
@@ -497,6 +503,46 @@ def chi_square_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.chi_square_feature_ranking(long.select("feature", "value", "label"))
 
 
+def selected_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the test half by a saved model that knows only the 15 features most tied to churn."""
+    fitting = _fitting_table(spark, data_dir)
+    ranking, tuned = modeling.selected_feature_model(_half(fitting, "train"))
+    root = output_dir(spark, "models", "selected_features")
+    publish_table(ranking, f"{root}/features")
+    model = PipelineModel.load(save_model(tuned.model, f"{root}/model"))
+    prediction = (F.col("churn_probability") > 0.5).cast("double").alias("prediction")
+    scored = modeling.positive_probability(model, _half(fitting, "test")).select("customer_id", "churn_probability", prediction, "label")
+    scored = reliable_checkpoint(scored)
+    fitting.unpersist()
+    return scored
+
+
+def calibrated_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-fitted churn probabilities corrected to match true churn rates."""
+    return calibration.calibrated_scores(cross_fit_scores(spark, data_dir))
+
+
+def model_comparison_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between the three tuned models, each with the range that chance explains."""
+    fitting = _fitting_table(spark, data_dir)
+    scores = reliable_checkpoint(modeling.comparison_scores(fitting)[0])
+    fitting.unpersist()
+    return margins.model_margins(scores, modeling.COMPARED_MODELS)
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who stay longer than each number of days, per region."""
+    t, base = _tables_and_base(spark, data_dir)
+    return survival.churn_survival_curve(base, t["subscribers"])
+
+
+def subscription_profile_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, discounts and meals per quarter, from stored monthly profiles."""
+    store = ChangeLog(spark, output_dir(spark, "subscription_profiles", new_version()), profiles.PROFILE_KEYS)
+    profiles.store_profiles(store, read_table(spark, data_dir, "subscriptions"))
+    return profiles.period_profiles(store.current(), quarter_start("month"), "quarter")
+
+
 # --- coverage over time ---------------------------------------------------------------
 
 

@@ -267,27 +267,34 @@ def risk_deciles_by_region(report: DataFrame, subscribers: DataFrame) -> DataFra
     )
 
 
-def model_comparison(model_table: DataFrame) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """Held-out ROC and PR areas of the three tuned models on the test half."""
+COMPARED_MODELS = ("logistic_regression", "gradient_boosted_trees", "random_forest_regressor")
+
+
+def comparison_scores(model_table: DataFrame) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """The test half with a score column for each of the three tuned models, and the models."""
     data = with_half(model_table)
     train = data.where(F.col("half") == "train").drop("half")
     test = data.where(F.col("half") == "test").drop("half")
-    lr = logistic_regression_cv(train).model
-    gbt = gbt_classifier_cv(train).model
-    rf = random_forest_regressor_cv(train).model
-    scored = (
-        positive_probability(lr, test).select(F.lit("logistic_regression").alias("model"), F.col("churn_probability").alias("score"), "label")
-        .unionByName(positive_probability(gbt, test).select(F.lit("gradient_boosted_trees").alias("model"), F.col("churn_probability").alias("score"), "label"))
-        .unionByName(rf.transform(test).select(F.lit("random_forest_regressor").alias("model"), F.col("prediction").alias("score"), "label"))
-    )
-    areas = curve_areas(scored, "score", "label", curve="model")
-    n_test = test.count()
-    names = ["logistic_regression", "gradient_boosted_trees", "random_forest_regressor"]
-    all_models = model_table.sparkSession.createDataFrame([(m,) for m in names], "model string")
-    result = all_models.join(areas, "model", "left").select(
-        "model", F.lit(n_test).cast(T.LongType()).alias("n_test"), "roc_area", "pr_area"
-    )
-    return result, {"logistic_regression": lr, "gradient_boosted_trees": gbt, "random_forest_regressor": rf}
+    tuned = (logistic_regression_cv, gbt_classifier_cv, random_forest_regressor_cv)
+    models = {name: tune(train).model for name, tune in zip(COMPARED_MODELS, tuned)}
+    scored = test
+    for name, model in models.items():
+        regressor = name == "random_forest_regressor"
+        own = model.transform(scored) if regressor else positive_probability(model, scored)
+        score = F.col("prediction" if regressor else "churn_probability").alias(name)
+        scored = own.select(*scored.columns, score)
+    return scored.select("customer_id", "label", *COMPARED_MODELS), models
+
+
+def model_comparison(model_table: DataFrame) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Held-out ROC and PR areas of the three tuned models on the test half."""
+    scores, models = comparison_scores(model_table)
+    scores = reliable_checkpoint(scores)
+    by_model = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("score")) for m in COMPARED_MODELS])
+    areas = curve_areas(scores.select("label", F.inline(by_model)), "score", "label", curve="model")
+    all_models = model_table.sparkSession.createDataFrame([(m,) for m in COMPARED_MODELS], "model string")
+    n_test = F.lit(scores.count()).cast(T.LongType()).alias("n_test")
+    return all_models.join(areas, "model", "left").select("model", n_test, "roc_area", "pr_area"), models
 
 
 # --- chi-square feature ranking ---------------------------------------------------------------
@@ -356,3 +363,15 @@ def chi_square_feature_ranking(long_rows: DataFrame, k: int = 15) -> DataFrame:
     order = Window.orderBy(F.col("p_value").asc(), F.col("statistic").desc(), F.col("feature"))
     ranked = stats.withColumn("selected_rank", F.row_number().over(order).cast(T.IntegerType()))
     return ranked.where(F.col("selected_rank") <= k)
+
+
+def selected_feature_model(train: DataFrame, k: int = 15) -> tuple[DataFrame, TunedModel]:
+    """The ranking of the ``k`` features most tied to the label, and a model tuned on these alone.
+
+    The model starts from whole model-table rows and picks its features itself,
+    also after it is saved and loaded.
+    """
+    long = feature_vectors_long(train, keep=("label",)).select("feature", "value", "label")
+    ranking = reliable_checkpoint(chi_square_feature_ranking(long, k))
+    chosen = [r["feature"] for r in ranking.select("feature").collect()]
+    return ranking, logistic_regression_cv(train.select("customer_id", *chosen, "label"))

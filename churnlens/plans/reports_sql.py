@@ -170,3 +170,18 @@ CHURN_RATE_BY_PAYMENT_BAND_SQL = _with_base(
        CAST(count(*) FILTER (WHERE churn = 1) AS DOUBLE) / count(*) AS churn_rate
 FROM base GROUP BY 1"""
 )
+
+CHURN_SURVIVAL_CURVE_SQL = f"""
+WITH {BASE_TABLE_CTES},
+watched AS (
+  SELECT s.region_code, date_diff('day', first_start, least(coverage_end, DATE '2019-01-01')) AS days, churn
+  FROM base LEFT JOIN subscribers s USING (customer_id)
+  WHERE coverage_end >= first_start AND first_start <= DATE '2019-01-01'),
+leaving AS (SELECT region_code, days, count(*) AS n_churned FROM watched WHERE churn = 1 GROUP BY ALL),
+risk AS (
+  SELECT l.region_code, l.days, n_churned,
+         (SELECT count(*) FROM watched w WHERE w.region_code IS NOT DISTINCT FROM l.region_code AND w.days >= l.days) AS n_at_risk
+  FROM leaving l)
+SELECT region_code, CAST(days AS INTEGER) AS days, n_at_risk, n_churned,
+       product(1 - n_churned / n_at_risk) OVER (PARTITION BY region_code ORDER BY days) AS survival
+FROM risk"""
