@@ -134,7 +134,8 @@ def _joined_spans(runs: DataFrame) -> DataFrame:
 def _smallest_ids(runs: DataFrame, key: str) -> DataFrame:
     """Runs or stretches that several documents share, with the smallest id; the others are left alone."""
     owners = runs.groupBy(key).agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-    return broadcast_if_small(stored(owners.where("smallest < largest").select(key, "smallest"), f"shared-{key}"))
+    # These grow with the corpus, so they are merged at every size instead of sent to all tasks while small.
+    return stored(owners.where("smallest < largest").select(key, "smallest"), f"shared-{key}").hint("merge")
 
 
 def repeated_windows(docs: DataFrame, params: PassageParams = PassageParams()) -> DataFrame:
