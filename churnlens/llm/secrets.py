@@ -31,7 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.IGNORECASE | re.ASCII)
-WEAK_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+WEAK_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+WEAK_KEY_PARTS = [re.compile(part) for part in ("[0-9]", "[A-Z]", "[a-z]")]
 ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+|\b(?:host|endpoint|server)\x20*[:=]\x20*[\w.-]+(?::\d+)?", re.ASCII)
 
 Span = tuple[str, int, int]
@@ -63,20 +64,21 @@ def linked_spans(text: str, base: list[Span], reach: int) -> list[Span]:
     breaks = [m.start() for m in re.finditer(r"\n[\x20\t]*\n", text)]
 
     def nearest(parts, a, b):
-        """The closest part within reach of ``[a, b)`` and in its paragraph."""
+        """The closest part beside ``[a, b)``, within its reach and paragraph."""
         at = bisect_left(parts, (a, b))
-        near = [p for p in parts[max(0, at - 1) : at + 1] if max(p[0] - b, a - p[1]) <= reach]
+        near = [p for p in parts[max(0, at - 2) : at + 2] if 0 <= max(p[0] - b, a - p[1]) <= reach]
         near = [p for p in near if bisect_right(breaks, min(a, p[0])) == bisect_left(breaks, max(a, p[0]))]
         return min(near, key=lambda p: max(p[0] - b, a - p[1]), default=None)
 
     for m in WEAK_KEY.finditer(text):
         a, b = m.span()
+        if not all(part.search(text, a, b) for part in WEAK_KEY_PARTS):
+            continue
         at = bisect_left(starts, (b, b))
         if any(x < b and a < y for x, y in starts[max(0, at - 4) : at]):
             continue
         identifier, endpoint = nearest(identifiers, a, b), nearest(endpoints, a, b)
-        # The value of an identifier can look like a key; without an endpoint it is no pair.
-        if identifier and (endpoint or identifier[1] <= a or b <= identifier[0]):
+        if identifier:
             found |= {("identifier", *identifier), ("weak_key", a, b)} | ({("endpoint", *endpoint)} if endpoint else set())
     return list(found)
 

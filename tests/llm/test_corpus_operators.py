@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -158,6 +159,15 @@ def test_access_key_pair_without_endpoint(spark):
     assert secrets.linked_spans("client_id: Ab3dEf7hIj1kLm5nOp9qRs2t", [], 300) == []
 
 
+def test_identifier_is_not_its_own_secret_and_long_texts_end():
+    # Credentials made up for the test.
+    assert secrets.linked_spans("client_id: Ab3dEf7hIj1kLm5nOp9qRs2t https://db.example.com/x", [], 300) == []
+    text = "user: maria " + "abcdefgh.-" * 100_000
+    started = time.process_time()
+    assert secrets.linked_spans(text, secrets.base_spans(text), 300) == []
+    assert time.process_time() - started < 20
+
+
 def test_text_statistics(spark):
     rows = quality.text_statistics(documents(spark, ["a b c a b c\nx\nx\n", None, "é# |"])).collect()
     picked = [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows]
