@@ -11,7 +11,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TEXT_END_MARK = "<|endoftext|>"
 
 # White space as the split pattern means it. Its matcher runs out of stack on very long runs.
-_LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0  -     　]{10000,}")    　]{10000,}")
+_LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @cache
