@@ -4,7 +4,8 @@ The field has two states for each word, plain and toxic. Its features are
 hashes of the word and of its first letters; its transitions let toxic words
 draw on their neighbours. Training words are labelled from labelled documents:
 words whose features occur in toxic documents and hardly elsewhere are marked
-there. Forward-backward marginals then give every word of a text its
+there. Features and transitions are fitted together, by the gradient of the
+likelihood of whole stretches of labelled words. Forward-backward marginals then give every word of a text its
 probability, which a small logistic model sums up to the document's score.
 """
 
@@ -31,16 +32,20 @@ class ToxicityParams:
     A feature marks toxic words if at least ``least_documents`` toxic documents
     hold it and they are ``least_share`` or more of all its documents, each
     kind weighted by its number of documents.
+
+    The field is fitted on stretches of ``stretch`` words: all with a marked
+    word or from a toxic document, and every eighth of the others.
     """
 
     toxic: int = 1000
     plain: int = 2500
     characters: int = 8_000_000
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
-    bits: int = 19
+    bits: int = 20
     least_documents: int = 5
     least_share: float = 0.97
     epochs: int = 30
+    stretch: int = 64
     threshold: float = 0.5
 
 
@@ -51,8 +56,8 @@ def word_features(part, params: ToxicityParams) -> np.ndarray:
     return np.stack([(h & mask).astype(np.int32) for h in rows])
 
 
-def marginals(scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state for every word of many texts at once.
+def messages(scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's own odds of the toxic state, and what the words up to it and behind it add.
 
     ``scores`` are log weights of the toxic state against the plain one;
     ``stay[a, b]`` is the weight of moving from state ``a`` to ``b``. Texts are
@@ -77,10 +82,34 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> np.nd
         after[at] = ratio[:n]
         here = ratio[:n] * local[at]
         ratio[:n] = (stay[1, 0] + here * stay[1, 1]) / (stay[0, 0] + here * stay[0, 1])
+    return local, before, after
+
+
+def marginals(scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state for every word of many texts at once."""
+    _, before, after = messages(scores, bounds, stay)
     odds = before * after
     return odds / (1 + odds)
 
 
+def likelihood_slope(marks: np.ndarray, scores: np.ndarray, bounds: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient of the log likelihood of the marks, by each word's score and by the logarithms of ``stay``.
+
+    It is what the marks hold less what the field expects: toxic words for the
+    scores, and moves between each two states for the transitions.
+    """
+    local, before, after = messages(scores, bounds, stay)
+    odds = before * after
+    inner = np.ones(len(scores), bool)
+    inner[bounds[:-1][np.diff(bounds) > 0]] = False
+    to = np.flatnonzero(inner)
+    ahead = local[to] * after[to]
+    moves = np.array([[np.full(len(to), stay[0, 0]), stay[0, 1] * ahead], [stay[1, 0] * before[to - 1], stay[1, 1] * before[to - 1] * ahead]])
+    expected = (moves / moves.sum((0, 1))).sum(2)
+    seen = np.bincount(2 * marks[to - 1].astype(int) + marks[to].astype(int), minlength=4).reshape(2, 2)
+    return marks - odds / (1 + odds), seen - expected
+
+
 def _summary(p: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """What the document score is made of: highest marginal, expected toxic words, and their share."""
     total = np.r_[0.0, np.cumsum(np.where(p > 0.05, p, 0))]
@@ -125,19 +154,16 @@ class ToxicityModel:
 def fit_toxicity(texts: list[str], toxic: np.ndarray, params: ToxicityParams = ToxicityParams()) -> ToxicityModel:
     """Fit on a bounded list of labelled texts.
 
-    Without texts of both kinds there is nothing to tell apart: then every
+    Without texts of both kinds, or without words, there is nothing to tell apart: then every
     document gets the same score, next to 0, and no word is toxic.
     """
     size = 1 << params.bits
     if toxic.all() or not toxic.any():
         return ToxicityModel(params, np.zeros(size), -4.0, np.ones((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
-    # Of the words only their features stay in memory, and which of them are an eighth of all.
-    parts = [
-        (part.first, part.bounds, part.hashes % np.uint64(8) == 0, word_features(part, params))
-        for part in scan_words(pa.array(texts, pa.string()), word_bytes=LETTERS)
-    ]
+    # Of the words only their features stay in memory.
+    parts = [(part.first, part.bounds, word_features(part, params)) for part in scan_words(pa.array(texts, pa.string()), word_bytes=LETTERS)]
     counts = np.zeros((2, size))
-    for first, bounds, _, own in parts:
+    for first, bounds, own in parts:
         for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
             counts[int(toxic[first + i]), np.unique(own[:, a:b])] += 1
     shares = counts / np.maximum([[np.sum(~toxic)], [np.sum(toxic)]], 1)
@@ -145,34 +171,38 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, params: ToxicityParams = T
 
     # Word labels: telling words of toxic documents. Plain words repeat the same
     # few patterns, so those of toxic documents and some of the others suffice.
-    weights, bias, stay = np.zeros(size), -4.0, np.array([[1.0, 0.05], [0.8, 0.2]])
-    rows, marks = [], []
-    pairs = np.ones((2, 2))
-    for first, bounds, eighth, own in parts:
+    rows, marks, lengths = [], [], []
+    for first, bounds, own in parts:
+        if not own.shape[1]:
+            continue
         of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        bad = toxic[first + of]
-        mark = telling[own].any(0) & bad
-        same = of[1:] == of[:-1]
-        np.add.at(pairs, (mark[:-1][same].astype(int), mark[1:][same].astype(int)), 1)
-        keep = bad | telling[own].any(0) | eighth
-        rows.append(own[:, keep])
-        marks.append(mark[keep])
-    rows, marks = np.concatenate(rows, 1), np.concatenate(marks).astype(float)
-    stay = pairs / pairs.sum(1, keepdims=True)
-    # Moves are relative to how common the states are, which the words' own scores hold.
-    stay = stay / (pairs.sum(0) / pairs.sum())
-    squares = np.full(size, 1e-8)
-    bias_square = 1e-8
+        bad, known = toxic[first + of], telling[own].any(0)
+        starts = np.flatnonzero((np.arange(len(of)) - bounds[of]) % params.stretch == 0)
+        keep = np.logical_or.reduceat(bad | known, starts) | (np.arange(len(starts)) % 8 == 0)
+        long = np.diff(np.r_[starts, len(of)])
+        words = np.repeat(keep, long)
+        rows.append(own[:, words])
+        marks.append((known & bad)[words])
+        lengths.append(long[keep])
+    if not rows:
+        return ToxicityModel(params, np.zeros(size), -4.0, np.ones((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
+    rows, marks, bounds = np.concatenate(rows, 1), np.concatenate(marks).astype(float), np.r_[0, np.cumsum(np.concatenate(lengths))]
+    weights, bias, moves = np.zeros(size), -4.0, np.zeros((2, 2))
+    squares, bias_square, move_squares = np.full(size, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(params.epochs):
-        p = 1 / (1 + np.exp(-np.clip(sum(weights[row] for row in rows) + bias, -30, 30)))
-        gap = marks - p
+        scores = sum(weights[row] for row in rows) + bias
+        gap, move_gap = likelihood_slope(marks, scores, bounds, np.exp(moves))
         slope = sum(np.bincount(row, gap, size) for row in rows) - 0.05 * weights
+        move_gap = move_gap - 0.05 * moves
         squares += slope**2
         bias_square += gap.sum() ** 2
+        move_squares += move_gap**2
         weights += 0.5 * slope / np.sqrt(squares)
         bias += 0.5 * gap.sum() / np.sqrt(bias_square)
+        moves += 0.5 * move_gap / np.sqrt(move_squares)
+    stay = np.exp(moves)
     model = ToxicityModel(params, weights, bias, stay, np.zeros(4))
-    x = np.concatenate([_summary(model.marginals(own, bounds), bounds) for _, bounds, _, own in parts])
+    x = np.concatenate([_summary(model.marginals(own, bounds), bounds) for _, bounds, own in parts])
     model.document = _fit_logistic(x, toxic.astype(float))
     return model
 
