@@ -10,7 +10,6 @@ follow their domain. All these tables come from grouped counts over the pages.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -159,33 +158,39 @@ def identify_languages(
     })
     evidence = stored(evidence, "text-evidence")
 
-    a = params.smoothing
-    counts = {
-        keys: evidence.groupBy(*keys, "text_language").agg(F.count("*").alias("n_" + "_".join(keys or ("all",)))).withColumnRenamed("text_language", "language")
-        for keys in [(), ("declared",), ("suffix",), ("domain",), ("host",)]
-    }
-    totals = {
-        keys: evidence.groupBy(*keys).agg(F.count("*").alias(f"all_{keys[0]}")) for keys in [("domain",), ("host",)]
-    }
-    n_pages = evidence.count()
-    long = evidence.select("*", F.posexplode("text_evidence").alias("place", "likelihood")).drop("text_evidence")
-    long = long.withColumn("language", F.element_at(languages, F.col("place") + 1))
-    long = reduce(lambda df, keys: df.join(counts[keys], [*keys, "language"], "left"), counts, long)
-    long = reduce(lambda df, keys: df.join(totals[keys], list(keys)), totals, long)
-
-    def n(name):
-        return F.coalesce(F.col(f"n_{name}"), F.lit(0))
-
-    overall = (n("all") + 1) / (n_pages + len(names))
-    domain = (n("domain") + a * overall) / (F.col("all_domain") + a)
-    prior = (n("host") + a * domain) / (F.col("all_host") + a)
-    reliability = [(n(c) + 1) / (n("all") + a) for c in ("declared", "suffix")]
-    weight = F.col("likelihood") + F.log(prior) + sum(F.log(r) for r in reliability)
-    scored = long.select("row", "page_id", "language", "text_language", "declared", weight.alias("weight"))
-    top = scored.groupBy("row").agg(
-        F.first("page_id").alias("page_id"), F.max(F.struct("weight", "language")).alias("best"), F.collect_list("weight").alias("weights"),
-        F.first("text_language").alias("text_language"), F.first("declared").alias("declared"),
-    )
+    # One row for each host and for each declaration, with a weight for every language.
+    every = {r[0]: r[1] for r in evidence.groupBy("text_language").count().collect()}
+    n_pages = sum(every.values())
+    overall = F.array(*[F.lit((every.get(name, 0) + 1) / (n_pages + len(names))) for name in names])
+    found = F.array(*[F.lit(float(every.get(name, 0))) for name in names])
+    a = F.lit(params.smoothing)
+
+    def counts(keys, out):
+        """Pages of each value of the last key in all languages, in the order of ``names``."""
+        n = evidence.groupBy(*keys, "text_language").agg(F.count("*").cast("double").alias("n"))
+        known = n.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("text_language", "n"))).alias("known"))
+        return known.select(*keys, F.transform(languages, lambda name: F.coalesce(F.try_element_at("known", name), F.lit(0.0))).alias(out))
+
+    def smoothed(n, prior):
+        """Shares of the languages, drawn towards ``prior`` where there are few pages."""
+        total = F.aggregate(n, F.lit(0.0), lambda t, x: t + x)
+        return F.zip_with(n, prior, lambda x, p: (x + a * p) / (total + a))
+
+    def reliability(n):
+        return F.zip_with(n, found, lambda x, of: F.log((x + 1) / (of + a)))
+
+    domains = counts(["domain"], "n_domain").select("domain", smoothed(F.col("n_domain"), overall).alias("domain_prior"))
+    suffixes = counts(["suffix"], "n_suffix").select("suffix", reliability(F.col("n_suffix")).alias("suffix_weights"))
+    hosts = counts(["domain", "suffix", "host"], "n_host").join(domains, "domain").join(suffixes, "suffix")
+    prior = F.transform(smoothed(F.col("n_host"), F.col("domain_prior")), lambda p: F.log(p))
+    hosts = hosts.select("host", F.zip_with(prior, "suffix_weights", lambda x, y: x + y).alias("host_weights"))
+    declarations = counts(["declared"], "n_declared").select("declared", reliability(F.col("n_declared")).alias("declared_weights"))
+
+    scored = evidence.join(hosts, "host").join(declarations, "declared")
+    weights = F.zip_with(F.zip_with("text_evidence", "host_weights", lambda x, y: x + y), "declared_weights", lambda x, y: x + y)
+    scored = scored.select("page_id", "text_language", "declared", weights.alias("weights"))
+    best = F.array_max(F.zip_with("weights", languages, lambda w, name: F.struct(w.alias("weight"), name.alias("language"))))
+    top = scored.select("*", best.alias("best"))
     total = F.aggregate("weights", F.lit(0.0), lambda t, w: t + F.exp(w - F.col("best.weight")))
     return top.select("page_id", F.col("best.language").alias("language"), (1 / total).alias("probability"), "text_language", "declared")
 
