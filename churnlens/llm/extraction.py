@@ -14,7 +14,7 @@ attributes replaced by plain containers, so that the trees learn to do without.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -27,16 +27,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import fixed_choice, read_corpus_table, stored
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg iframe object select button textarea".split())
+HIDDEN = frozenset("script style noscript template head title svg iframe object select datalist button textarea".split())
+IN_HEAD = frozenset("title style script noscript template".split())
 INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd label mark q s small span strong sub sup time u var".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 OPENS_BLOCK = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header main nav ol pre section table ul".split())
 
-CONTENT_MARKS = re.compile(r"article|main|content|post|entry|story|body-text")
-# Whole words of names and attributes: "form" says something, "format" and "information" do not.
+# Whole words of names and attributes: "form" and "story" say something, "information" and "history" do not.
+CONTENT_MARKS = frozenset(
+    "article articles articlebody articletext main maincontent content contents contentbody post posts postbody postcontent"
+    " entry entrycontent story storybody bodytext hentry".split()
+)
 OTHER_MARKS = frozenset(
     "nav navs navbar navigation topnav subnav sidenav menu menus submenu menubar header headers masthead foot footer footers"
     " side sidebar sidebars aside asides widget widgets ad ads adsense advert adverts advertisement advertisements advertising"
@@ -51,7 +55,8 @@ BESIDE = frozenset(("nav", "aside", "footer"))
 @lru_cache(maxsize=10_000)
 def telling_marks(own: str) -> tuple[bool, bool]:
     """Whether an element's name and attributes speak for main text, and for anything else."""
-    return bool(CONTENT_MARKS.search(own)), not OTHER_MARKS.isdisjoint(re.split(r"[\s_-]+", own))
+    words = re.split(r"[\s_-]+", own)
+    return not CONTENT_MARKS.isdisjoint(words), not OTHER_MARKS.isdisjoint(words)
 
 
 @dataclass(slots=True)
@@ -63,6 +68,7 @@ class Node:
     depth: int
     content: bool = False
     other: bool = False
+    hidden: bool = False
     parts: list = field(default_factory=list)
     own: int = 0
     text: int = 0
@@ -79,6 +85,13 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("", None, 0)
         self.in_link = False
+        self.open = defaultdict(int)
+
+    def close_up_to(self, node: Node):
+        """Close every open element inside ``node``."""
+        while self.at is not node:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE or tag in VOID:
@@ -88,27 +101,30 @@ class PageReader(HTMLParser):
             return
         self.in_link = False
         if self.at.tag in CLOSES.get(tag, ("p",) if tag in OPENS_BLOCK else ()):
-            self.at = self.at.parent
+            self.close_up_to(self.at.parent)
+        elif self.at.tag == "head" and tag not in IN_HEAD:
+            self.close_up_to(self.at.parent)
         own = " ".join([tag, *[v for k, v in attrs if k in ("class", "id", "role") and v]]).lower()
         content, other = telling_marks(own) if tag not in ("html", "body") else (False, False)
         # An article is one whatever its categories are called.
         other = other and tag not in ("article", "main")
-        child = Node(tag, self.at, self.at.depth + 1, self.at.content or content, self.at.other or other)
+        child = Node(tag, self.at, self.at.depth + 1, self.at.content or content, self.at.other or other, self.at.hidden or tag in HIDDEN)
         self.at.parts.append(child)
         self.at = child
+        self.open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in INLINE:
             self.in_link = self.in_link and tag != "a"
             return
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag]:
+            node = self.at
+            while node.tag != tag:
+                node = node.parent
+            self.close_up_to(node.parent)
 
     def handle_data(self, data):
-        if self.at.tag not in HIDDEN:
+        if not self.at.hidden:
             self.at.parts.append(data)
             if self.in_link:
                 self.at.links += len(data.strip())
@@ -237,10 +253,12 @@ def training_label(node: Node) -> float | None:
     return None
 
 
-def fit_nodes(pages: DataFrame, html: str = "html", params: ExtractionParams = ExtractionParams()) -> BoostedTrees | None:
+def fit_nodes(
+    pages: DataFrame, page_id: str = "page_id", html: str = "html", params: ExtractionParams = ExtractionParams()
+) -> BoostedTrees | None:
     """Trees from a fixed choice of pages that mark an article; None if there is nothing to tell apart."""
-    marked = pages.where(F.col(html).rlike("(?i)<(article|main)\\b") & (F.length(html) <= params.longest)).select(html)
-    texts = marked.orderBy(F.xxhash64(html, F.lit(params.seed)), html).limit(params.pages).toPandas()[html]
+    marked = pages.where(F.col(html).rlike("(?i)<(article|main)\\b") & (F.length(html) <= params.longest)).select(page_id, html)
+    texts = fixed_choice(marked, params.pages, page_id, params.seed).toPandas()[html]
     rows = []
     for text in texts:
         nodes = read_page(text)

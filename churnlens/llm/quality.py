@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import fixed_choice, read_corpus_table, stored
 from churnlens.llm.words import scan_words, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -161,13 +161,8 @@ def judge_quality(
     rows = text_statistics(docs, doc_id, text).select("*", failed.alias("base_failed"), *_features())
     rows = stored(rows, "text-statistics")
     passed = rows.where("not base_failed")
-
-    def some(df, n):
-        """A fixed choice of at most ``n`` rows."""
-        return df.orderBy(F.xxhash64("doc_id", F.lit(params.seed)), "doc_id").limit(n)
-
     known = passed.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    known = some(known, params.labelled).select("quality", *FEATURES).toPandas().to_numpy()
+    known = fixed_choice(known, params.labelled, "doc_id", params.seed).select("quality", *FEATURES).toPandas().to_numpy()
     usual = known[known[:, 0] == 1, 1:]
     threshold, forest = 2.0, None
     if len(usual):

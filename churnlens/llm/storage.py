@@ -37,6 +37,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def fixed_choice(df: DataFrame, most_rows: int, key: str, seed: int) -> DataFrame:
+    """The ``most_rows`` rows whose hashed keys are lowest: the same rows in every run.
+
+    The number of rows tells below which hash about twice as many lie. Only
+    those are ordered, so tasks together hand over that many, however many there are.
+    """
+    place = F.xxhash64(key, F.lit(seed))
+    share = min(1.0, (2 * most_rows + 100) / max(df.count(), 1))
+    # Equal to all hashes where the share is 1.
+    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    return df.where(place <= F.lit(highest)).orderBy(place, key).limit(most_rows)
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark a table of a few numbers a row for a broadcast join, if its counted rows allow it.
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.storage import read_corpus_table, stored
+from churnlens.llm.storage import fixed_choice, read_corpus_table, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -100,8 +100,8 @@ def lexical_features(rows: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", params: UrlParams = UrlParams()) -> DataFrame:
     """``(page_id, host, path, rule, verdict, block_probability)`` for every input row.
 
-    A row without a rule gets the trees' verdict. An address without a host
-    fits no rule and is blocked, and so it is no example either. Where the
+    A row without a rule gets the trees' verdict, also where the address is
+    NULL or has no host; such a row fits no rule, so it is no example. Where the
     examples are all of one kind, the trees have nothing to learn and every
     other address gets that kind.
     """
@@ -126,7 +126,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", par
     if blocked and blocked < total:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         examples = rows.where("ruled is not null").withColumn("label", (F.col("ruled") == "block").cast("double"))
-        examples = examples.orderBy(F.xxhash64("url", F.lit(params.seed)), "page_id").limit(params.labelled)
+        examples = fixed_choice(examples, params.labelled, "page_id", params.seed)
         trees = GBTClassifier(maxIter=params.trees, maxDepth=params.depth, stepSize=0.3, seed=params.seed)
         model = trees.fit(stored(vectors.transform(examples).select("features", "label"), "url-examples"))
         rows = model.transform(vectors.transform(rows))
@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", par
     else:
         probability = F.lit(share)
     rows = rows.withColumn("block_probability", probability)
-    judged = F.when((F.col("host") == "") | (F.col("block_probability") >= 0.5), "block").otherwise("allow")
+    judged = F.when(F.col("block_probability") >= 0.5, "block").otherwise("allow")
     return rows.select("page_id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "block_probability")
 
 

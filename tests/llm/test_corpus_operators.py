@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.llm import extraction, language, mixing, neighbours, packing, quality, secrets, similarity, toxicity, urls
+from churnlens.llm.storage import fixed_choice
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, set_id long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -257,3 +259,125 @@ def test_every_language_of_the_documents_is_found(spark):
     pages = spark.createDataFrame([(i, None, f"<p>{text(i)}</p>") for i in (0, 99, 100, 129)], "page_id long, url string, html string")
     found = language.identify_languages(pages, docs).collect()
     assert {r.page_id: r.language for r in found} == {i: f"l{i:03}" for i in (0, 99, 100, 129)}
+
+
+def test_addresses_without_host_get_the_trees_verdict(spark):
+    rows = [(i, f"https://a{i}.org/{i}" if i % 4 else f"http://b{i}.com/de/{i}", "") for i in range(80)] + [(80, None, ""), (81, "nothing", "")]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("host = ''").collect()
+    assert [r.verdict for r in found] == ["block" if r.block_probability >= 0.5 else "allow" for r in found] and len(found) == 2
+
+
+def test_hidden_text_and_stray_end_tags():
+    hidden = "<noscript><p>Turn it on</p></noscript><select><option>Red</select><template><div>Later</div></template>"
+    page = f"<html><head><title>T</title><body><article><p>Kept {hidden}<p>too</article>"
+    nodes = extraction.read_page(page)
+    assert extraction.decode(nodes, np.ones(len(nodes)), 1.0) == "Kept too"
+    began = time.time()
+    nodes = extraction.read_page("<div>" * 10_000 + "text" + "</section>" * 10_000)
+    assert extraction.decode(nodes, np.ones(len(nodes)), 1.0) == "text" and time.time() - began < 5
+
+
+def test_content_marks_are_whole_words():
+    assert [extraction.telling_marks(own)[0] for own in ("div history", "div domain", "div compost", "div entry-content")] == [False] * 3 + [True]
+
+
+def test_fixed_choice_takes_the_lowest_hashes(spark):
+    rows = spark.range(5000)
+    every = [r.id for r in rows.orderBy(F.xxhash64("id", F.lit(3))).collect()]
+    assert [r.id for r in fixed_choice(rows, 100, "id", 3).collect()] == every[:100]
+    assert fixed_choice(rows, 9000, "id", 3).count() == 5000 and fixed_choice(rows.limit(0), 10, "id", 3).count() == 0
+
+
+def test_language_equals_plain_sums(spark):
+    """Priors and reliabilities of a few pages, worked out page by page."""
+    docs = spark.createDataFrame([("the cat and the dog ran home", "en"), ("le chat et le chien", "fr"), ("der hund und die katze", "de")], "text string, lang string")
+    bodies = ["the cat", "le chat et", "der hund", "", "the dog", "die katze und"]
+    rows = [(i, f"http://h{i % 3}.a{i % 2}.org/", f'<html lang="{("en", "fr")[i % 2]}"><p>{body}') for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame([*rows, (6, None, None)], "page_id long, url string, html string")
+    params = language.LanguageParams()
+    names, table = language.fit_text_model(docs, params=params)
+    keyed = pages.select(F.col("page_id").alias("row"), F.regexp_replace(F.coalesce("html", F.lit("")), "<[^>]*>", " ").alias("visible"))
+    evidence = {r.row: np.array(r.text_evidence) for r in language._text_evidence(keyed, names, table, params).collect()}
+    texts = {i: int(np.argmax(e)) for i, e in evidence.items()}
+    keys = {i: (f"h{i % 3}.a{i % 2}.org", f"a{i % 2}.org", "org", ("en", "fr")[i % 2]) for i in range(6)} | {6: ("", "", "", "")}
+
+    def counts(place, value):
+        return np.bincount([texts[i] for i in keys if place is None or keys[i][place] == value], minlength=len(names))
+
+    a, every = params.smoothing, counts(None, None)
+    found = {r.page_id: r for r in language.identify_languages(pages, docs).collect()}
+    for i, (host, domain, suffix, declared) in keys.items():
+        prior = (every + 1) / (len(keys) + len(names))
+        for place, value in ((1, domain), (0, host)):
+            prior = (counts(place, value) + a * prior) / (counts(place, value).sum() + a)
+        weights = evidence[i] + np.log(prior) + sum(np.log((counts(p, v) + 1) / (every + a)) for p, v in ((3, declared), (2, suffix)))
+        shares = np.exp(weights - weights.max())
+        assert found[i].probability == pytest.approx(1 / shares.sum()) and weights[names.index(found[i].language)] == pytest.approx(weights.max())
+
+
+def test_operators_on_empty_tables(spark):
+    docs, pages = documents(spark, []), spark.createDataFrame([], "page_id long, url string, html string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert secrets.find_secrets(docs).count() == secrets.redact_secrets(docs).count() == 0
+    assert quality.judge_quality(docs, labels).count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.train_on_corpus(docs, labels)).count() == 0
+    assert urls.judge_urls(pages).count() == language.identify_languages(pages, docs).count() == 0
+    assert extraction.fit_nodes(pages) is None and extraction.extract_text(pages, None).count() == 0
+    assert neighbours.nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def test_quality_forest_rejects_unusual_texts(spark):
+    """Texts made up for the test: plain ones with few symbols, and as many full of them, half of each labelled."""
+    draw = random.Random(8)
+    plain = [" ".join("abcdefgh"[: draw.randrange(2, 8)] + str(draw.randrange(99)) for _ in range(200)) + " &" * (i % 7) for i in range(200)]
+    texts = plain + [text.replace("a", "#|$%") for text in plain]
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(0, 400, 2)], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in quality.judge_quality(documents(spark, texts), labels).collect()}
+    assert np.mean([found[i] for i in range(1, 200, 2)]) > 0.9 and not any(found[i] for i in range(201, 400, 2))
+
+
+def test_base_findings_equal_patterns_in_plain_order():
+    """Text made up for the test, with credentials that never were any."""
+    draw = random.Random(2)
+    parts = ["password: hunter22", "API_key='ab.cd=ef'", "token=abc", "AKIA" + "Q7" * 9, "AKIAQ7", "0a" * 14, "0a" * 11, "secret token = x12345", "\n\n", "né"]
+    for _ in range(50):
+        text = " ".join(draw.choices(parts, k=12))
+        assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+        plain = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+        plain += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        plain += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert secrets.base_spans(text) == [(("assign", "access", "hex")[k], a, b) for a, k, b in sorted(plain)]
+
+
+def test_field_equals_sums_over_all_labellings():
+    """Marginals and the gradient of the likelihood, against every way to label three short texts."""
+    draw = np.random.default_rng(3)
+    bounds = np.array([0, 4, 4, 5, 8])
+    scores, moves, marks = draw.normal(size=8), draw.normal(size=(2, 2)), np.array([0, 1, 1, 0, 1, 0, 0, 1.0])
+
+    def weight(y, a, scores, moves):
+        return sum(scores[a + i] * s for i, s in enumerate(y)) + sum(moves[s, t] for s, t in zip(y, y[1:]))
+
+    def likelihood(scores, moves):
+        total = 0.0
+        for a, b in zip(bounds, bounds[1:]):
+            every = [weight(y, a, scores, moves) for y in itertools.product((0, 1), repeat=b - a)]
+            total += weight(marks[a:b].astype(int), a, scores, moves) - np.log(np.exp(every).sum())
+        return total
+
+    def numeric(values, of):
+        found = np.zeros(values.shape)
+        for i in np.ndindex(values.shape):
+            step = np.zeros(values.shape)
+            step[i] = 1e-5
+            found[i] = (of(values + step) - of(values - step)) / 2e-5
+        return found
+
+    by_score, by_move = toxicity.likelihood_slope(marks, scores, bounds, np.exp(moves))
+    assert np.allclose(by_score, numeric(scores, lambda x: likelihood(x, moves)), atol=1e-6)
+    assert np.allclose(by_move, numeric(moves, lambda x: likelihood(scores, x)), atol=1e-6)
+    for a, b in zip(bounds, bounds[1:]):
+        odds = {y: np.exp(weight(y, a, scores, moves)) for y in itertools.product((0, 1), repeat=b - a)}
+        plain = [sum(v for y, v in odds.items() if y[i]) / sum(odds.values()) for i in range(b - a)]
+        assert np.allclose(toxicity.marginals(scores, bounds, np.exp(moves))[a:b], plain)
