@@ -3,10 +3,13 @@
 Vectors get one more component that makes all of them equally long. The inner
 product with a query then falls as the Euclidean distance grows, so a metric
 tree finds the largest products. The vectors are dealt into shards of bounded
-size, and each shard has its own tree: a node splits its vectors by their
-distance to a vantage point. A query skips a side if the triangle inequality
-says that it can't hold anything nearer than what was found. The bound is
-multiplied by ``factor``: at 1 nothing is missed, above it more is skipped.
+size, and each shard has its own tree: a node deals its vectors to the nearest
+of several vantage points and keeps how near and how far they lie from it. A
+query skips a side if the triangle inequality says that it can't hold anything
+nearer than what was found. The bound is multiplied by a factor: at 1 nothing is
+missed, above it more is skipped. How much a factor misses depends on the
+vectors, so by default each shard takes the largest one that finds a given share
+of the neighbours of a few queries, which are compared with the whole shard.
 """
 
 from __future__ import annotations
@@ -23,44 +26,95 @@ from churnlens.llm.storage import read_corpus_table, stored
 
 @dataclass(frozen=True)
 class SearchParams:
-    """``shard_rows`` and ``query_rows`` bound what one task holds."""
+    """``shard_rows`` and ``query_rows`` bound what one task holds.
+
+    ``factor`` relaxes the pruning; 1 is exact. Without one, it is chosen for
+    each shard so that ``recall`` of the nearest are found for ``probes`` queries.
+    """
 
     neighbours: int = 20
-    factor: float = 1.1
+    factor: float | None = None
+    recall: float = 0.92
+    probes: int = 64
     shard_rows: int = 30_000
     query_rows: int = 30_000
-    leaf_rows: int = 512
+    leaf_rows: int = 64
+    vantage_points: int = 32
     seed: int = 11
 
 
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    squares = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", others, others)
+    return np.sqrt(np.maximum(squares - 2 * points @ others.T, 0))
+
+
 class VantagePointTree:
     """One shard's vectors, ordered so that every node is a slice of them."""
 
-    def __init__(self, points: np.ndarray, leaf_rows: int, seed: int):
+    def __init__(self, points: np.ndarray, leaf_rows: int, vantage_points: int, seed: int):
         self.order = np.arange(len(points))
         self._points = points
         self._rng = np.random.default_rng(seed)
         self._leaf_rows = leaf_rows
+        self._most_sides = vantage_points
+        # Distances are differences of rounded squares; this covers their error.
+        self._slack = 1e-6 * np.sqrt(np.einsum("ij,ij->i", points, points).max(initial=0))
         self.root = self._build(0, len(points))
-        self.points = points[self.order]
 
     def _build(self, a: int, b: int):
-        """``(from, to)`` of a leaf, or the vantage point, the ranges of both sides' distances, and the sides."""
+        """``(from, to)`` of a leaf, or the vantage points, the range of distances of each one's side, and the sides."""
         if b - a <= self._leaf_rows:
             return (a, b)
-        own = self.order[a:b]
-        vantage = self._points[self._rng.choice(own)]
-        distance = np.linalg.norm(self._points[own] - vantage, axis=1)
-        split = np.argsort(distance, kind="stable")
-        self.order[a:b], distance = own[split], distance[split]
-        half = (b - a) // 2
-        ranges = (distance[0], distance[half - 1]), (distance[half], distance[-1])
-        return vantage, ranges, (self._build(a, a + half), self._build(a + half, b))
-
-    def search(self, queries: np.ndarray, k: int, factor: float, visit) -> None:
-        """Call ``visit(query_rows, from, to)`` for the leaves that each query needs.
-
-        ``visit`` returns the distance of each query's k-th nearest so far.
+        points = self._points[self.order[a:b]]
+        sides = min(self._most_sides, -(-2 * len(points) // self._leaf_rows))
+        vantage = points[self._rng.choice(len(points), sides, replace=False)]
+        # Vantage points in the middle of their sides keep the sides narrow.
+        for _ in range(5):
+            side = _distances(points, vantage).argmin(1)
+            vantage = np.array([points[side == i].mean(0) if (side == i).any() else vantage[i] for i in range(sides)])
+        distance = _distances(points, vantage)
+        side = distance.argmin(1)
+        if np.bincount(side).max() > 0.9 * len(points):
+            # Copies of one vector can't be told apart, so they are cut into equal parts.
+            side = np.arange(len(points)) * sides // len(points)
+        self.order[a:b] = self.order[a:b][np.argsort(side, kind="stable")]
+        used, counts = np.unique(side, return_counts=True)
+        own = [distance[side == i, i] for i in used]
+        ranges = np.array([(d.min() - self._slack, d.max() + self._slack) for d in own])
+        ends = a + np.cumsum(counts)
+        return vantage[used], ranges, [self._build(end - n, end) for end, n in zip(ends, counts)]
+
+    def _gaps(self, node, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least distances of a node's vectors from each query by the triangle inequality."""
+        vantage, ranges, _ = node
+        distance = _distances(queries, vantage)
+        return distance, np.maximum(np.maximum(ranges[:, 0] - distance, distance - ranges[:, 1]), 0)
+
+    def factor_for(self, queries: np.ndarray, neighbours: np.ndarray, nearest: np.ndarray, recall: float) -> float:
+        """The largest factor that keeps ``recall`` of the known neighbours, given as places in the tree's order.
+
+        ``nearest`` holds the distance of each query's last neighbour.
+        """
+        starts, gaps = [], []
+
+        def go(node, gap):
+            if len(node) == 2:
+                starts.append(node[0])
+                gaps.append(gap)
+                return
+            own = self._gaps(node, queries)[1]
+            for i, side in enumerate(node[2]):
+                go(side, np.maximum(gap, own[:, i]))
+
+        go(self.root, np.zeros(len(queries)))
+        leaf = np.searchsorted(starts, neighbours, side="right") - 1
+        needed = np.take_along_axis(np.column_stack(gaps), leaf, 1) / np.maximum(nearest, self._slack)[:, None]
+        return float(1 / np.clip(np.quantile(needed, recall, method="higher"), 1e-3, 1))
+
+    def search(self, queries: np.ndarray, rows: np.ndarray, factor: float, visit) -> None:
+        """For ``rows`` of the queries, call ``visit(query_rows, from, to)`` for the leaves that each query needs.
+
+        ``visit`` returns the distance of each query's last wanted neighbour so far.
         """
         nearest = np.full(len(queries), np.inf)
 
@@ -68,21 +122,19 @@ class VantagePointTree:
             if len(node) == 2:
                 nearest[rows] = visit(rows, *node)
                 return
-            vantage, ranges, sides = node
-            distance = np.linalg.norm(queries[rows] - vantage, axis=1)
-            inner_first = distance <= (ranges[0][1] + ranges[1][0]) / 2
-            # Each query takes its own side first, which tightens its bound for the other.
-            for first in (True, False):
-                for side in (0, 1):
-                    low, high = ranges[side]
-                    gap = np.maximum(np.maximum(low - distance, distance - high), 0)
-                    turn = (inner_first if side == 0 else ~inner_first) == first
-                    chosen = rows[turn & (factor * gap <= nearest[rows])]
+            sides = node[2]
+            distance, gap = self._gaps(node, queries[rows])
+            # Each query takes its nearest sides first, which tightens its bound for the others.
+            fourth = min(3, len(sides) - 1)
+            close = distance <= np.partition(distance, fourth, axis=1)[:, [fourth]]
+            for turn in (close, ~close):
+                for i, side in enumerate(sides):
+                    chosen = rows[turn[:, i] & (factor * gap[:, i] <= nearest[rows])]
                     if len(chosen):
-                        go(sides[side], chosen)
+                        go(side, chosen)
 
-        if len(self.points):
-            go(self.root, np.arange(len(queries)))
+        if len(rows):
+            go(self.root, rows)
 
 
 def _search_shard(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, params: SearchParams) -> pd.DataFrame:
@@ -95,7 +147,7 @@ def _search_shard(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, par
     # A query's own length doesn't change its order, so all are brought to one length.
     norms = np.linalg.norm(asked, axis=1, keepdims=True)
     at = np.column_stack([asked / norms * np.sqrt(longest), np.zeros(len(asked))])
-    tree = VantagePointTree(lifted, params.leaf_rows, params.seed)
+    tree = VantagePointTree(lifted, params.leaf_rows, params.vantage_points, params.seed)
     vectors, ids = vectors[tree.order], ids[tree.order]
     k = params.neighbours
     scores, found = np.full((len(own), k), -np.inf), np.full((len(own), k), np.iinfo(np.int64).max)
@@ -104,6 +156,8 @@ def _search_shard(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, par
         for part in np.array_split(asking, len(asking) // 2048 + 1):
             product = asked[part] @ vectors[a:b].T
             product[own[part][:, None] == ids[None, a:b]] = -np.inf
+            better = product.max(axis=1) >= scores[part, -1]
+            part, product = part[better], product[better]
             both = np.column_stack([scores[part], product])
             names = np.column_stack([found[part], np.broadcast_to(ids[a:b], product.shape)])
             best = np.lexsort((names, -both), axis=1)[:, :k]
@@ -112,7 +166,17 @@ def _search_shard(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, par
         worst = scores[asking, -1] / norms[asking, 0] * np.sqrt(longest)
         return np.sqrt(np.maximum(2 * longest - 2 * worst, 0))
 
-    tree.search(at, k, params.factor, visit)
+    factor, rest = params.factor, np.arange(len(own))
+    if factor is None:
+        # The probes' answers are exact, so the search leaves them out.
+        probes, rest = np.split(np.argsort(own, kind="stable")[np.random.default_rng(params.seed).permutation(len(own))], [params.probes])
+        for a in range(0, len(ids), 4096):
+            last = visit(probes, a, min(a + 4096, len(ids)))
+        full = np.isfinite(scores[probes, -1])
+        by_id = np.argsort(ids, kind="stable")
+        places = by_id[np.searchsorted(ids, found[probes[full]], sorter=by_id)]
+        factor = tree.factor_for(at[probes[full]], places, last[full], params.recall) if len(rest) and full.any() else 1.0
+    tree.search(at, rest, factor, visit)
     kept = np.isfinite(scores)
     return pd.DataFrame({"query_id": np.repeat(own, kept.sum(1)), "vec_id": found[kept], "score": scores[kept]})
 

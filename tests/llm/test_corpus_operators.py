@@ -141,6 +141,34 @@ def test_neighbours_equal_brute_force(spark):
     assert found["query_id"].nunique() == 40
 
 
+def test_neighbours_are_found_with_little_work(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(60, 24))[draw.integers(0, 60, 6000)] + 0.5 * draw.normal(size=(6000, 24))
+    vectors[:700] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    params = neighbours.SearchParams(shard_rows=3000)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, params=params).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    last = np.sort(scores, axis=1)[:, -20]
+    assert len(found) == 300 * 20
+    assert (found["score"] >= last[found["query_id"] // 20] - 1e-9).mean() >= 0.9
+
+    tree = neighbours.VantagePointTree(vectors, params.leaf_rows, params.vantage_points, params.seed)
+    nearest, compared = np.full((300, 20), np.inf), []
+
+    def visit(rows, a, b):
+        compared.append(len(rows) * (b - a))
+        distance = np.linalg.norm(vectors[::20][rows][:, None] - vectors[tree.order[a:b]], axis=2)
+        nearest[rows] = np.sort(np.column_stack([nearest[rows], distance]), axis=1)[:, :20]
+        return nearest[rows, -1]
+
+    tree.search(vectors[::20], np.arange(300), 1.0, visit)
+    whole = np.linalg.norm(vectors[::20][:, None] - vectors, axis=2)
+    assert np.allclose(nearest, np.sort(whole, axis=1)[:, :20], atol=1e-6)
+    assert sum(compared) < 0.5 * 300 * 6000
+
+
 def test_secrets_and_their_links():
     # Credentials made up for the test.
     text = "password: token: abcdefgh\napi_key='Zz9+/x_y' AKIA" + "A1" * 10 + " " + "0a" * 12
