@@ -1,7 +1,7 @@
 """Coverage over time: active customers per month, cohort retention, spells and gaps.
 
 A subscription row covers the days from its start to its coverage end (its end
-date when the coverage end is unknown). Nothing here groups all rows of a
+date when the coverage end is unknown). Nothing here groups all subscriptions of a
 customer into one task: customers owning a large share of the subscriptions
 would make such a task unbounded. Instead:
 
@@ -13,18 +13,20 @@ would make such a task unbounded. Instead:
   (customer, day), computed with ``running_totals``, whose range partitioning
   splits even one customer's events across many tasks. Because a customer's
   events sum to zero, the global running sum is that customer's coverage.
+* gaps look from each spell to the customer's next; spells are apart by at least
+  a day, so even a customer with very many subscriptions has few.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions import MONEY_TYPE, quarter_start, safe_ratio
-from churnlens.operators.ordered import global_rank, running_totals
+from churnlens.operators.ordered import running_totals
 from churnlens.sources.store import reliable_checkpoint
 
 ACTIVITY_FIRST_MONTH = dt.date(2014, 1, 1)
@@ -153,21 +155,12 @@ def subscription_spells(facts: DataFrame) -> DataFrame:
 def coverage_gap_stats(spells: DataFrame) -> DataFrame:
     """Per customer: spells, breaks between them, the longest break and the covered days.
 
-    Consecutive spells are paired by a global rank in (customer, start) order
-    and an equi-join on rank + 1, so no customer's spells are gathered in one
-    task.
+    A customer's spells never touch, so the days of the calendar bound how many
+    one window holds.
     """
-    ranked = global_rank(spells, ["customer_id", "spell_start"], name="_rank")
-    following = ranked.select(
-        (F.col("_rank") - 1).alias("_rank"),
-        F.col("customer_id").alias("_next_customer"),
-        F.col("spell_start").alias("_next_start"),
-    )
-    paired = ranked.join(following, "_rank", "left")
-    gap = F.when(
-        F.col("_next_customer") == F.col("customer_id"),
-        F.datediff("_next_start", "spell_end") - 1,
-    )
+    following = F.lead("spell_start").over(Window.partitionBy("customer_id").orderBy("spell_start"))
+    paired = spells.withColumn("_next_start", following)
+    gap = F.datediff("_next_start", "spell_end") - 1
     return paired.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_spells"),
         (F.count(F.lit(1)) - 1).alias("n_gaps"),
