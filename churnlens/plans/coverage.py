@@ -5,8 +5,8 @@ date when the coverage end is unknown). Nothing here groups all subscriptions of
 customer into one task: customers owning a large share of the subscriptions
 would make such a task unbounded. Instead:
 
-* monthly activity explodes each row into the (at most 66) months it touches
-  and counts distinct ids per month with Spark's two-phase distinct count;
+* monthly activity keeps one bit per month for each customer and subscription,
+  so a task holds one short row per id instead of one per id and month;
 * retention joins each row to its customer's first start (a grouped
   aggregate) and folds per customer with partial aggregation;
 * spells are a sweep over +1/-1 coverage events in one global order
@@ -32,6 +32,7 @@ from churnlens.sources.store import reliable_checkpoint
 ACTIVITY_FIRST_MONTH = dt.date(2014, 1, 1)
 ACTIVITY_LAST_MONTH = dt.date(2019, 6, 1)
 RETENTION_MONTHS = (0, 3, 6, 12, 24)
+MONTHS_PER_WORD = 62
 
 
 def coverage_interval(facts: DataFrame, *keep: str) -> DataFrame:
@@ -49,18 +50,33 @@ def month_calendar(spark, first: dt.date = ACTIVITY_FIRST_MONTH, last: dt.date =
     return spark.range(n).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("month"))
 
 
+def _month_bits(lo: F.Column, hi: F.Column, word: int) -> F.Column:
+    """A 64-bit number with one bit set for each month from ``lo`` to ``hi`` that belongs to this word."""
+    start = F.greatest(lo - word * MONTHS_PER_WORD, F.lit(0))
+    end = F.least(hi - word * MONTHS_PER_WORD, F.lit(MONTHS_PER_WORD - 1)) + 1
+    bits = F.call_function("shiftleft", F.lit(1).cast("long"), end) - F.call_function("shiftleft", F.lit(1).cast("long"), start)
+    return F.when(start < end, bits).otherwise(F.lit(0).cast("long"))
+
+
 def monthly_active_subscribers(
     facts: DataFrame, first: dt.date = ACTIVITY_FIRST_MONTH, last: dt.date = ACTIVITY_LAST_MONTH
 ) -> DataFrame:
     """Distinct customers and subscriptions with any covered day, per calendar month."""
     rows = coverage_interval(facts)
-    lo = F.greatest(F.trunc("cover_from", "month"), F.lit(first))
-    hi = F.least(F.trunc("cover_to", "month"), F.lit(last))
-    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
-    touched = rows.select("customer_id", "subscription_id", F.explode(months).alias("month"))
-    counts = touched.groupBy("month").agg(
-        F.countDistinct("customer_id").alias("active_customers"),
-        F.countDistinct("subscription_id").alias("active_subscriptions"),
+    month_no = lambda day: (F.year(day) - first.year) * 12 + F.month(day) - first.month
+    n_months = (last.year - first.year) * 12 + last.month - first.month + 1
+    words = [f"_months_{i}" for i in range(-(-n_months // MONTHS_PER_WORD))]
+    ids = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("id")) for c in ("customer_id", "subscription_id")])
+    touched = rows.select(
+        F.inline(ids), *[_month_bits(month_no("cover_from"), month_no("cover_to"), i).alias(w) for i, w in enumerate(words)]
+    )
+    per_id = touched.where(F.col("id").isNotNull()).groupBy("kind", "id").agg(*[F.bit_or(w).alias(w) for w in words])
+    is_active = [F.getbit(F.col(words[m // MONTHS_PER_WORD]), F.lit(m % MONTHS_PER_WORD)) == 1 for m in range(n_months)]
+    # Two rows, one per kind of id, with a count for each month.
+    per_kind = per_id.groupBy("kind").agg(*[F.count_if(on).alias(f"_{m}") for m, on in enumerate(is_active)])
+    months = [F.struct(F.add_months(F.lit(first), m).alias("month"), F.col(f"_{m}").alias("n")) for m in range(n_months)]
+    counts = per_kind.select("kind", F.inline(F.array(*months))).groupBy("month").agg(
+        *[F.sum(F.when(F.col("kind") == f"{one}_id", F.col("n"))).alias(f"active_{one}s") for one in ("customer", "subscription")]
     )
     # The calendar has one row per reported month: a fixed, small table.
     calendar = month_calendar(facts.sparkSession, first, last)
