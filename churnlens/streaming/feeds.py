@@ -1,9 +1,11 @@
 """Streaming jobs over the delivery, complaint and subscription feeds.
 
-Every job reads a folder of Parquet files as a stream (files are taken in
-arrival order, ``max_files_per_trigger`` per micro-batch) and runs with an
+Every job reads a folder of Parquet files as a stream and runs with an
 ``availableNow`` trigger: it consumes what is there and stops, and the next run
-resumes from the checkpoint. Progress is durable in two places that agree:
+resumes from the checkpoint. All files that wait form one micro-batch, unless
+``max_files_per_trigger`` says otherwise: a batch touches most keys however few
+files it holds, so many small batches would write the whole state and table
+again for each. Progress is durable in two places that agree:
 Spark's checkpoint (source offsets and operator state) and the change-log
 commit markers of ``churnlens.streaming.sink``.
 
@@ -34,13 +36,12 @@ ON_TIME_DAYS = 4
 ALERT_THRESHOLD = 3
 
 
-def read_feed(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table's folder of Parquet files as a stream, with the table's declared schema."""
-    return (
-        spark.readStream.schema(FEED_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(FEED_SCHEMAS[table])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def run_stream(stream: DataFrame, checkpoint_dir: str, mode: str, sink: Callable | None = None,
@@ -105,7 +106,7 @@ def read_clean_feed(spark: SparkSession, clean_dir: str, table: str) -> DataFram
 
 
 def dedupe_feed(spark: SparkSession, source_dir: str, table: str, out_dir: str, checkpoint_dir: str,
-                max_files_per_trigger: int = 1, horizon: str | None = None) -> None:
+                max_files_per_trigger: int | None = None, horizon: str | None = None) -> None:
     """Write the feed without repeated rows to ``out_dir`` (an exactly-once file sink)."""
     stream = distinct_rows_stream(read_feed(spark, source_dir, table, max_files_per_trigger), horizon)
     run_stream(stream, checkpoint_dir, "append", path=out_dir)
@@ -115,7 +116,7 @@ def dedupe_feed(spark: SparkSession, source_dir: str, table: str, out_dir: str,
 
 
 def stream_delivery_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           years=config.DEFAULT_YEARS, max_files_per_trigger: int = 1) -> DataFrame:
+                           years=config.DEFAULT_YEARS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the twelve delivery counts per subscription current as the feed streams in.
 
     The counts are a stateful streaming aggregation with no watermark, so a

@@ -70,6 +70,17 @@ def test_stream_stopped_behind_its_marker_goes_on(spark, odd_dir):
     assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
 
 
+def test_waiting_files_make_one_batch_with_the_counts_of_many(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="batches-test-")
+    deliveries = read_table(spark, odd_dir, "deliveries")
+    deliveries.repartition(5).write.parquet(f"{root}/feed")
+    whole = stream_delivery_counts(spark, f"{root}/feed", f"{root}/table", f"{root}/checkpoint")
+    small = stream_delivery_counts(spark, f"{root}/feed", f"{root}/table_2", f"{root}/checkpoint_2", max_files_per_trigger=2)
+    batches = [len(glob.glob(f"{root}/{c}/counts/commits/[0-9]*")) for c in ("checkpoint", "checkpoint_2")]
+    assert batches == [1, 3]
+    assert whole.exceptAll(small).count() == 0 and small.exceptAll(whole).count() == 0
+
+
 def test_new_checkpoint_loses_no_rows(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="reset-test-")
     subscriptions = read_table(spark, odd_dir, "subscriptions")
