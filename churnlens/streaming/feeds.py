@@ -135,7 +135,7 @@ def delivery_timeliness(stream: DataFrame, on_time_days: int = ON_TIME_DAYS) ->
 
 
 def stream_daily_delivery_health(spark: SparkSession, source_dir: str, table_dir: str, late_dir: str,
-                                 checkpoint_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                                 checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily on-time delivery counts by class, with late rows counted and written aside.
 
     A row's timeliness depends only on its own two times. The per-day state is
