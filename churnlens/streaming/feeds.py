@@ -182,7 +182,7 @@ def stream_complaint_features(spark: SparkSession, source_dir: str, work_dir: st
 
 
 def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
-                            threshold: int = ALERT_THRESHOLD, max_files_per_trigger: int = 1) -> DataFrame:
+                            threshold: int = ALERT_THRESHOLD, max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert on customers with ``threshold`` or more complaints in one calendar month.
 
     Complaints are counted per (customer, month of complaint date) after
