@@ -164,7 +164,7 @@ def stream_daily_delivery_health(spark: SparkSession, source_dir: str, table_dir
 
 def stream_complaint_features(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
                               as_of: dt.date = DEFAULT_PARAMS.as_of, params: ChurnParams = DEFAULT_PARAMS,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the per-customer complaint features from the complaint stream.
 
     Two chained queries, one stateful operator each: the first writes the
