@@ -44,7 +44,7 @@ def stream_base_table_upsert(
     work_dir: str,
     checkpoint_dir: str,
     params: ChurnParams = DEFAULT_PARAMS,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge newly recorded deliveries and complaints into the stored base table."""
     counts = stream_delivery_counts(

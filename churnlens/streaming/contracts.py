@@ -179,7 +179,7 @@ def contract_versions(changes: DataFrame) -> DataFrame:
 
 
 def stream_subscription_history(
-    spark: SparkSession, changes_source: str, work_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, changes_source: str, work_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep every version of each contract, with all its columns, as the change stream arrives.
 
