@@ -34,6 +34,7 @@ from churnlens.streaming.sink import ChangeLog, stream_labels
 
 ON_TIME_DAYS = 4
 ALERT_THRESHOLD = 3
+MERGE_PARTS = 16
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -222,23 +223,27 @@ def stream_complaint_alerts(spark: SparkSession, source_dir: str, work_dir: str,
 
 
 def stream_subscription_merge(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the subscription export, read as a stream, into a table keyed by subscription.
 
-    Within a batch one row per id is kept (the greatest row, a deterministic
-    choice); across batches the newest committed row of an id wins. Repeats
-    that differ only in volatile export columns therefore collapse to one row.
+    The newest file that names an id wins, in a batch as across batches, and
+    within a file the greatest row, a deterministic choice. Repeats that differ
+    only in volatile export columns therefore collapse to one row.
     """
     columns = [f.name for f in SCHEMAS["subscriptions"].fields]
     stream = read_feed(spark, source_dir, "subscriptions", max_files_per_trigger)
+    stream = stream.select("*", F.col("_metadata.file_modification_time").alias("_written"))
 
     table = ChangeLog(spark, table_dir, ("subscription_id",))
     label = stream_labels(spark, checkpoint_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rest = [c for c in columns if c != "subscription_id"]
-        one_per_id = batch.groupBy("subscription_id").agg(F.max(F.struct(*rest)).alias("_row")).select(
-            "subscription_id", "_row.*"
+        # Rows are compared by sorting, so they are dealt into small parts first. The parts of an id
+        # differ by where its rows were read: one with very many copies does not fill a single task.
+        parts = batch.withColumn("_part", F.spark_partition_id() % MERGE_PARTS).repartition("subscription_id", "_part")
+        one_per_id = parts.groupBy("subscription_id").agg(F.max(F.struct("_written", *rest)).alias("_row")).select(
+            "subscription_id", *[f"_row.{c}" for c in rest]
         )
         table.commit(one_per_id, label(batch_id))
 

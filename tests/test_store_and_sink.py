@@ -6,6 +6,8 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from churnlens.plans.features import delivery_features
 from churnlens.sources.raw import read_table
 from churnlens.sources.store import latest_version, publish_table, read_latest
@@ -81,6 +83,24 @@ def test_waiting_files_make_one_batch_with_the_counts_of_many(spark, odd_dir):
     assert whole.exceptAll(small).count() == 0 and small.exceptAll(whole).count() == 0
 
 
+def test_whole_rows_are_compared_only_in_shuffled_parts(spark):
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="sink-test-") + "/log", ("k",))
+    log.commit(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), "a")
+    plan = log.current()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
+def test_newest_file_of_a_batch_wins(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="newest-test-")
+    one = read_table(spark, odd_dir, "subscriptions").where("subscription_id is not null").limit(1)
+    for i, name in enumerate(("z", "a")):
+        one.withColumn("product_name", F.lit(name)).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        for path in set(glob.glob(f"{root}/feed/*.parquet")) if i == 0 else ():
+            os.utime(path, (1_500_000_000, 1_500_000_000))
+    merged = stream_subscription_merge(spark, f"{root}/feed", f"{root}/table", f"{root}/checkpoint")
+    assert [row["product_name"] for row in merged.collect()] == ["a"]
+
+
 def test_new_checkpoint_loses_no_rows(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="reset-test-")
     subscriptions = read_table(spark, odd_dir, "subscriptions")
