@@ -21,7 +21,7 @@ def test_copies_in_later_files_are_dropped(spark, odd_dir, horizon):
     # The second file repeats every early row as well: copies arriving a batch later.
     early.coalesce(1).write.parquet(f"{root}/src")
     late.unionByName(early).coalesce(1).write.mode("append").parquet(f"{root}/src")
-    dedupe_feed(spark, f"{root}/src", "complaints", f"{root}/out", f"{root}/checkpoint", horizon=horizon)
+    dedupe_feed(spark, f"{root}/src", "complaints", f"{root}/out", f"{root}/checkpoint", 1, horizon)
     out = spark.read.schema(SCHEMAS["complaints"]).parquet(f"{root}/out")
     assert out.count() == complaints.distinct().count()
     assert out.exceptAll(complaints.distinct()).count() == 0
