@@ -107,3 +107,19 @@ def test_feature_vectors_positions(spark, sf_small):
     assert long.count() == model.count() * len(feats)
     pos = {r["feature"]: r["position"] for r in long.select("feature", "position").distinct().collect()}
     assert pos == {f: i for i, f in enumerate(feats)}
+
+
+def test_searches_share_vectors_assembled_once(spark, monkeypatch):
+    searched = []
+
+    class Recorded(modeling.CrossValidator):
+        def fit(self, dataset, params=None):
+            searched.append((set(dataset.columns), dataset.storageLevel.useMemory))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(modeling, "CrossValidator", Recorded)
+    table = modeling.materialize(planted_model_table(spark))
+    tuned = modeling.logistic_regression_cv(table)
+    assert searched == [({"fold", "label", "features"}, True)]
+    # The model still starts from whole rows.
+    assert modeling.positive_probability(tuned.model, table).where("churn_probability between 0 and 1").count() == 1200
