@@ -154,11 +154,15 @@ def base_table_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def contract_change_report(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """What all consumed contract changes did to the first base table; reads only the customers concerned."""
     first, base, consumed = _tables(spark, work_dir)
-    before, after, newest = read_latest(spark, first), base.current(), consumed.current()
+    before, newest = read_latest(spark, first), consumed.current()
     if newest is None:
-        return base_table_differences(before.limit(0), after.limit(0))
+        return base_table_differences(before.limit(0), base.current().limit(0))
     customers = reliable_checkpoint(concerned_customers(read_table(spark, data_dir, "subscriptions"), newest))
-    return base_table_differences(*[t.join(customers, "customer_id", "left_semi") for t in (before, after)])
+
+    def own(table: DataFrame) -> DataFrame:
+        return table.join(customers, "customer_id", "left_semi")
+
+    return base_table_differences(own(before), base.current(own))
 
 
 # --- history ----------------------------------------------------------------------------

@@ -40,6 +40,15 @@ def test_replayed_commit_is_not_counted_twice(spark):
     assert sorted(map(tuple, log.current().collect())) == [(1, 11), (2, 21), (4, 40)]
 
 
+def test_other_keys_are_left_out_before_rows_are_compared(spark):
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="sink-test-") + "/log", ("k",))
+    log.commit(spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k long, n long"), "a")
+    log.commit(spark.createDataFrame([(2, 21, False), (3, 30, True)], "k long, n long, _removed boolean"), "b")
+    seen = []
+    found = log.current(lambda rows: seen.append(rows.count()) or rows.where("k > 1"))
+    assert seen == [5] and list(map(tuple, found.collect())) == [(2, 21)]
+
+
 def test_snapshots_bound_what_readers_open(spark):
     log = ChangeLog(spark, tempfile.mkdtemp(prefix="sink-test-") + "/log", ("k",), snapshot_every=3)
     for i in range(8):
