@@ -123,3 +123,10 @@ def test_searches_share_vectors_assembled_once(spark, monkeypatch):
     assert searched == [({"fold", "label", "features"}, True)]
     # The model still starts from whole rows.
     assert modeling.positive_probability(tuned.model, table).where("churn_probability between 0 and 1").count() == 1200
+
+
+def test_comparison_assembles_test_vectors_once(spark, capsys):
+    scores, _ = modeling.comparison_scores(modeling.materialize(planted_model_table(spark)))
+    capsys.readouterr()
+    scores.explain()
+    assert capsys.readouterr().out.count("UDF(struct(") == 1
