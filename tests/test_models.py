@@ -130,3 +130,11 @@ def test_comparison_assembles_test_vectors_once(spark, capsys):
     capsys.readouterr()
     scores.explain()
     assert capsys.readouterr().out.count("UDF(struct(") == 1
+
+
+def test_risk_report_writes_the_wide_rows_once(spark, sf_small, monkeypatch):
+    written, checkpoint = [], jobs.reliable_checkpoint
+    for place in (jobs, modeling):
+        monkeypatch.setattr(place, "reliable_checkpoint", lambda df: written.append(len(df.columns)) or checkpoint(df))
+    jobs.build_risk_report(spark, sf_small)
+    assert len([n for n in written if n > 50]) == 1
