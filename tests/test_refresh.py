@@ -39,3 +39,15 @@ def test_fingerprint_follows_the_input_files(spark, sf_small):
     assert refresh.input_fingerprint(spark, copy) == before
     shutil.copyfile(f"{sf_small}/subscribers.parquet", f"{copy}/meal_plans.parquet")
     assert refresh.input_fingerprint(spark, copy) != before
+
+
+def test_refresh_tunes_each_half_once(spark, sf_small, monkeypatch):
+    tuned, tune = [], modeling.logistic_regression_cv
+    monkeypatch.setattr(modeling, "logistic_regression_cv", lambda train: tuned.append(train.count()) or tune(train))
+    root = tempfile.mkdtemp(prefix="refresh-test-")
+    refresh.nightly_churn_refresh(spark, sf_small, root, "run1")
+    stored = spark.read.parquet(f"{root}/run1/scores/v=*")
+    assert len(tuned) == 2 and sum(tuned) == stored.count()
+    again = modeling.cross_fit_scores(jobs.build_model_table(spark, sf_small))
+    both = stored.join(again.withColumnRenamed("churn_probability", "again"), "customer_id")
+    assert both.where("abs(churn_probability - again) < 1e-6").count() == stored.count()
